@@ -25,7 +25,7 @@ from claimkit.functions.standardize import (
     trim_text,
 )
 from claimkit.operators import profiling, reports, rows
-from claimkit.plans import build, layers, quality
+from claimkit.plans import build, layers, materialize, quality
 from claimkit.sources import broker_csv, inference, tables
 
 
@@ -36,12 +36,13 @@ def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers.stage_claims(raw_claims(spark, data_dir))
+    """Staged claims of the current feed (read from its committed build)."""
+    return materialize.staged_table(spark, data_dir)
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean claims derived lazily from the landed feed."""
-    return layers.clean_claims(staged_claims(spark, data_dir))
+    """Clean claims of the current feed (read from its committed build)."""
+    return materialize.clean_table(spark, data_dir)
 
 
 def _raw_to_value(raw: DataFrame, field: str, fn) -> DataFrame:
@@ -66,20 +67,22 @@ def _distinct_texts(raw: DataFrame, fields) -> DataFrame:
 def stage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged table (one standardised row per raw row) and return it."""
     out = build.new_run_dir(spark, "stage_claims", data_dir)
-    return spark.read.parquet(build.build_staged(spark, raw_claims(spark, data_dir), out))
+    raw = tables.spread(raw_claims(spark, data_dir))
+    return spark.read.parquet(build.build_staged(spark, raw, out))
 
 
 def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the clean table with audits before and after; return the clean rows."""
-    out = build.new_run_dir(spark, "clean_claims", data_dir)
-    built = build.build_clean(spark, raw_claims(spark, data_dir), out)
+    """Build the clean table of the current feed with audits before and after,
+    commit it as the version reports read, and return the clean rows."""
+    built = materialize.build_clean_version(spark, data_dir)
     return spark.read.parquet(built.clean)
 
 
 def rejected_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the quarantine of distinct staged rows failing validation."""
     out = build.new_run_dir(spark, "rejected_claims", data_dir)
-    return spark.read.parquet(build.build_rejected(spark, raw_claims(spark, data_dir), out))
+    staged = staged_claims(spark, data_dir)
+    return spark.read.parquet(build.write_table(layers.rejected_claims(staged), f"{out}/rejected"))
 
 
 def audit_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,19 +213,19 @@ def unknown_customer_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unparsed_values(raw_claims(spark, data_dir))
+    return quality.unparsed_values(tables.spread(raw_claims(spark, data_dir)))
 
 
 def unmapped_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unmapped_categories(raw_claims(spark, data_dir))
+    return quality.unmapped_categories(tables.spread(raw_claims(spark, data_dir)))
 
 
 def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.file_load_summary(raw_claims(spark, data_dir))
+    return quality.file_load_summary(tables.spread(raw_claims(spark, data_dir)))
 
 
 def late_claim_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.late_claim_arrivals(raw_claims(spark, data_dir))
+    return quality.late_claim_arrivals(tables.spread(raw_claims(spark, data_dir)))
 
 
 # --- claims reports ---------------------------------------------------------

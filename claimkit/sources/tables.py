@@ -32,3 +32,16 @@ def read_claim_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup from a lower-case province spelling to a province name."""
     return read_table(spark, data_dir, PROVINCE_ALIASES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over the cluster before heavy per-row work.
+
+    A large input already scans as thousands of splits and is returned as
+    it is.  A small one (a single file with one row group scans as one task)
+    is redistributed round-robin over the default parallelism so the
+    parsing of its rows does not run on one core."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
