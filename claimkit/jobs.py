@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimkit.config import job_dir
 from claimkit.functions import rules
 from claimkit.functions.parse import parse_date, parse_int, parse_money
 from claimkit.functions.standardize import (
@@ -27,6 +28,7 @@ from claimkit.functions.standardize import (
 from claimkit.operators import profiling, reports, rows
 from claimkit.plans import build, layers, materialize, quality
 from claimkit.sources import broker_csv, inference, tables
+from claimkit.streaming import claims as stream
 
 
 # --- shared inputs --------------------------------------------------------
@@ -363,7 +365,7 @@ def ingest_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse broker lines by each file's header, write the quarantine of
     malformed lines and the raw claims table, and return the raw rows."""
     out = build.new_run_dir(spark, "ingest_claim_files", data_dir)
-    classified = broker_csv.classify_lines(tables.read_claim_feed_lines(spark, data_dir))
+    classified = broker_csv.classify_lines(tables.spread(tables.read_claim_feed_lines(spark, data_dir)))
     classified_path = build.write_table(classified.drop("tokens"), f"{out}/classified")
     lines = spark.read.parquet(classified_path)
     build.write_table(lines.filter(F.col("reason").isNotNull())
@@ -375,7 +377,7 @@ def ingest_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broker_csv.quarantine_lines(tables.read_claim_feed_lines(spark, data_dir))
+    return broker_csv.quarantine_lines(tables.spread(tables.read_claim_feed_lines(spark, data_dir)))
 
 
 def read_claims_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,5 +387,51 @@ def read_claims_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_claims_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker rows mapped by header, with each claim field cast to the type
     all its values read as (raw claim text is dirty, so most stay text)."""
-    raw = broker_csv.ingest_lines(tables.read_claim_feed_lines(spark, data_dir))
+    lines = tables.spread(tables.read_claim_feed_lines(spark, data_dir))
+    # Inference reads the rows once and the cast reads them again: parse
+    # once into a written table and read that twice.
+    out = build.new_run_dir(spark, "read_claims_inferred", data_dir)
+    raw = spark.read.parquet(build.write_table(broker_csv.ingest_lines(lines), f"{out}/raw_text"))
     return inference.with_inferred_types(raw, list(rules.CLAIM_FIELDS))
+
+
+# --- streaming ------------------------------------------------------------------
+
+def _feed_stream(spark: SparkSession, data_dir: str):
+    path = tables.table_path(data_dir, tables.CLAIM_FEED)
+    return stream.claim_stream(spark, path)
+
+
+def stream_clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the feed as a stream into an append-only clean table."""
+    out = job_dir(spark, "stream_clean_claims", data_dir)
+    cleaned = stream.clean_stream(_feed_stream(spark, data_dir))
+    stream.run_available(cleaned, f"{out}/checkpoint", sink_path=f"{out}/clean")
+    return spark.read.schema(cleaned.schema).parquet(f"{out}/clean")
+
+
+def _stream_aggregate(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, keys) -> DataFrame:
+    out = job_dir(spark, job, data_dir)
+    stream.run_available(agg, f"{out}/checkpoint", foreach_batch=stream.append_changes(f"{out}/changes"),
+                         output_mode="update")
+    return stream.latest(spark, f"{out}/changes", agg.schema, keys)
+
+
+def stream_claims_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims and value per province, kept current as files stream in."""
+    agg = stream.province_totals(stream.clean_stream(_feed_stream(spark, data_dir)))
+    return _stream_aggregate(spark, data_dir, "stream_claims_by_province", agg, ["Province"])
+
+
+def stream_monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean claims per claim month, late arrivals counted in their month."""
+    agg = stream.month_counts(stream.clean_stream(_feed_stream(spark, data_dir)))
+    return _stream_aggregate(spark, data_dir, "stream_monthly_claims", agg, ["claim_month"])
+
+
+def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, rows and late rows per load day, kept current as files land."""
+    agg = stream.file_day_counts(_feed_stream(spark, data_dir))
+    per_file = _stream_aggregate(spark, data_dir, "stream_daily_load_counts", agg,
+                                 ["load_date", "source_file"])
+    return stream.daily_from_files(per_file)
