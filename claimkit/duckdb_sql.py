@@ -376,3 +376,25 @@ POLICY_CLAIM_SUMMARY_SQL = _on_clean(
     f"{_SUM} AS total_claim_amount, count(*) FILTER (WHERE {_FRAUD}) AS fraud_claims, "
     f"min(Claim_Date) AS first_claim_date FROM clean "
     f"WHERE Policy_ID IS NOT NULL AND Policy_ID <> '' GROUP BY 1")
+
+# Clean rows with the first load (smallest loaded_at, then source_file) of
+# the feed rows that stage to each.
+INCREMENTAL_CLEAN_LOAD_SQL = (
+    f"WITH s AS (SELECT {_STAGED_COLUMNS}, loaded_at, source_file FROM claim_feed), "
+    f"v AS (SELECT * FROM s WHERE {_VALID}) "
+    "SELECT * EXCLUDE (rn) FROM (SELECT Policy_ID, Claim_ID, Age, Customer_ID, Gender, Province, "
+    "Policy_Type, Policy_Status, Claim_Status, Claim_Date, Join_Date, Claim_Amount, Monthly_Income, "
+    "Premium_Amount, Fraud_Flag, loaded_at AS first_loaded_at, source_file AS first_source_file, "
+    "row_number() OVER (PARTITION BY Policy_ID, Claim_ID, Age, Customer_ID, Gender, Province, Policy_Type, "
+    "Policy_Status, Claim_Status, Claim_Date, Join_Date, Claim_Amount, Monthly_Income, Premium_Amount, "
+    "Fraud_Flag ORDER BY loaded_at, source_file) AS rn FROM v) WHERE rn = 1")
+
+# Streaming jobs end with the same results as their batch counterparts.
+STREAM_CLEAN_CLAIMS_SQL = CLEAN_CLAIMS_SQL
+STREAM_CLAIMS_BY_PROVINCE_SQL = CLAIMS_BY_PROVINCE_SQL
+STREAM_MONTHLY_CLAIMS_SQL = MONTHLY_CLAIM_TREND_SQL
+STREAM_DAILY_LOAD_COUNTS_SQL = (
+    f"WITH r AS (SELECT CAST(loaded_at AS DATE) AS load_date, source_file, "
+    f"CAST(loaded_at AS DATE) - {_date('Claim_Date')} AS lag FROM claim_feed) "
+    "SELECT load_date, count(DISTINCT source_file) AS files, count(*) AS raw_rows, "
+    "count(*) FILTER (WHERE lag > 30) AS late_rows FROM r GROUP BY load_date")

@@ -26,7 +26,7 @@ from claimkit.functions.standardize import (
     trim_text,
 )
 from claimkit.operators import profiling, reports, rows
-from claimkit.plans import build, layers, materialize, quality
+from claimkit.plans import build, incremental, layers, materialize, quality
 from claimkit.sources import broker_csv, inference, tables
 from claimkit.streaming import claims as stream
 
@@ -435,3 +435,12 @@ def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = _stream_aggregate(spark, data_dir, "stream_daily_load_counts", agg,
                                  ["load_date", "source_file"])
     return stream.daily_from_files(per_file)
+
+
+# --- incremental load -------------------------------------------------------------
+
+def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed's files not loaded yet to the incremental clean table
+    (each row keeps its first load) and return the whole table."""
+    table_dir = job_dir(spark, "incremental_clean_load", data_dir)
+    return incremental.load_all(spark, raw_claims(spark, data_dir), table_dir)
