@@ -25,8 +25,8 @@ from claimkit.functions.standardize import (
     standardize_title,
     trim_text,
 )
-from claimkit.operators import profiling, reports, rows
-from claimkit.plans import build, incremental, layers, materialize, quality
+from claimkit.operators import graph, models, profiling, reports, rows, sketches
+from claimkit.plans import build, incremental, layers, materialize, publish, quality
 from claimkit.sources import broker_csv, inference, tables
 from claimkit.streaming import claims as stream
 
@@ -444,3 +444,59 @@ def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     (each row keeps its first load) and return the whole table."""
     table_dir = job_dir(spark, "incremental_clean_load", data_dir)
     return incremental.load_all(spark, raw_claims(spark, data_dir), table_dir)
+
+
+def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every dashboard report table from the clean table; return the
+    list of tables written with their row counts."""
+    out = build.new_run_dir(spark, "publish_report_tables", data_dir)
+    return publish.publish_reports(spark, clean(spark, data_dir), out)
+
+
+# --- networks, sketches, samples and models ------------------------------------------
+
+def customer_policy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers grouped by shared policies, with each group's smallest
+    customer id and size."""
+    rows = clean(spark, data_dir)
+    known = F.col("Customer_ID").isNotNull() & ~F.col("Customer_ID").isin("", rules.UNKNOWN_CUSTOMER)
+    nodes = rows.filter(known).select(F.col("Customer_ID").alias("node"))
+    edges = (rows.filter(known & F.col("Policy_ID").isNotNull() & (F.col("Policy_ID") != ""))
+             .select(F.col("Customer_ID").alias("node"), F.col("Policy_ID").alias("hub")))
+    work = build.new_run_dir(spark, "customer_policy_components", data_dir)
+    comps = graph.with_component_sizes(graph.connected_components(spark, edges, nodes, work))
+    return comps.select(F.col("node").alias("Customer_ID"), "component", "component_size")
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct(clean(spark, data_dir), "Province", "Customer_ID", "est_customers")
+
+
+def approx_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_quantiles(clean(spark, data_dir), "Policy_Type", "Claim_Amount",
+                                     {"p50": 0.5, "p90": 0.9, "p99": 0.99}, cast="decimal(18,2)")
+
+
+def approx_top_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies holding at least 1% of all clean claims."""
+    rows = clean(spark, data_dir)
+    real = F.col("Policy_ID").isNotNull() & (F.col("Policy_ID") != "")
+    return sketches.heavy_hitters(rows, "Policy_ID", 0.01, "est_claims", keep=real)
+
+
+def sample_claims_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.review_sample(clean(spark, data_dir), 0.01, seed=42)
+
+
+def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on claims flagged Yes or No; score the claims flagged Unknown."""
+    rows = clean(spark, data_dir)
+    return models.score_unflagged(models.train_fraud_model(rows), rows)
+
+
+def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.anomaly_scores(clean(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.segment_customers(clean(spark, data_dir))
