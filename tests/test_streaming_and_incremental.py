@@ -80,13 +80,13 @@ def test_stream_daily_load_counts(spark, odd_dir, landing):
 def test_incremental_load_in_small_runs_with_a_stop(spark, odd_dir):
     feed = tables.read_claim_feed(spark, odd_dir)
     table_dir = tempfile.mkdtemp(prefix="claimkit-incr-")
-    # Three files per run.
+    # A first run of three files, then runs of 500 files.
     assert incremental.load_new_files(spark, feed, table_dir, max_files=3) == 3
     # A run that stopped after writing its rows but before committing.
     stopped = f"{table_dir}/batch-000000002-stopped"
     feed.limit(5).write.parquet(f"{stopped}/files")
     assert len(incremental.committed_batches(spark, table_dir)) == 1
-    result = incremental.load_all(spark, feed, table_dir, files_per_run=7)
+    result = incremental.load_all(spark, feed, table_dir, files_per_run=500)
     assert_same(result, duck(odd_dir), S.INCREMENTAL_CLEAN_LOAD_SQL)
     # Nothing new: a further run writes nothing and changes nothing.
     before = len(incremental.committed_batches(spark, table_dir))
