@@ -76,3 +76,15 @@ def hash_sample(df: DataFrame, fraction: float, seed: int, columns: Sequence[str
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     u = (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / float(1 << 53)
     return df.filter(u < F.lit(fraction))
+
+
+def sort_report(df: DataFrame, by: str, descending: bool = True, ties: Sequence[str] = (),
+                position: str | None = "position") -> DataFrame:
+    """A small report sorted by one measure, ties broken by `ties`, with a
+    1-based position column so the order survives any later shuffle.  The
+    position window is un-partitioned: use it on aggregated results only."""
+    key = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_first()
+    order = [key, *[F.col(t).asc_nulls_first() for t in ties]]
+    if position is None:
+        return df.orderBy(*order)
+    return df.select(F.row_number().over(Window.orderBy(*order)).alias(position), *df.columns)

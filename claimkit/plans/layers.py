@@ -107,3 +107,14 @@ def rejected_claims(staged: DataFrame) -> DataFrame:
     checks = validity_rules()
     distinct = dedupe(staged.select(*rules.CLAIM_FIELDS).filter(~is_valid()))
     return distinct.select(*rules.CLAIM_FIELDS, *[c.alias(n) for n, c in checks.items()])
+
+
+def register_views(raw: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
+    """Create or replace session views `<prefix>raw`, `<prefix>staged` and
+    `<prefix>clean` so the layers can be queried with spark.sql.  Views are
+    lazy: each query re-plans from the raw source."""
+    staged = stage_claims(raw)
+    layers = {"raw": raw, "staged": staged, "clean": clean_claims(staged)}
+    for name, df in layers.items():
+        df.createOrReplaceTempView(f"{prefix}{name}")
+    return layers
