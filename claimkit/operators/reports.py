@@ -139,9 +139,11 @@ def monthly_claims(clean: DataFrame) -> DataFrame:
 
 
 def ranked_claim_totals(clean: DataFrame, by: str = "Policy_Type") -> DataFrame:
-    """Claim count and value per group, each ranked (ties share a rank)."""
+    """Claim count and value per group, each ranked (ties share a rank).
+
+    For low-cardinality keys such as the policy type (a fixed list after
+    staging): the rank windows see one row per group, in one task."""
     totals = claim_totals(clean, by)
-    # One row per group: the un-partitioned windows run over a handful of rows.
     return totals.select(
         by, "Claim_Count", "Total_Claim_Amount",
         F.rank().over(Window.orderBy(F.col("Claim_Count").desc())).alias("count_rank"),
@@ -157,18 +159,22 @@ def age_band_risk(clean: DataFrame) -> DataFrame:
 
 
 def fraud_exposure(clean: DataFrame, by: str) -> DataFrame:
-    """Fraud count, value, rate and share of all fraud per group."""
+    """Fraud count, value, rate and share of all fraud per group.
+
+    The share's denominator is one number (all fraud claims), computed by
+    its own global aggregate before the report is planned.  A window over
+    all groups would put every group in one task, and free-text province
+    notes make the number of groups grow with the data."""
+    all_fraud = clean.agg(F.count_if(fraud())).first()[0]
     per = clean.groupBy(by).agg(
         F.count(F.lit(1)).alias("num_claims"),
         F.count_if(fraud()).alias("fraud_claims"),
         total_where(fraud()).alias("fraud_amount"),
     )
-    # The share window runs over the aggregated groups only.
-    all_fraud = F.sum("fraud_claims").over(Window.partitionBy())
     return per.select(
         by, "num_claims", "fraud_claims", "fraud_amount",
         rate(F.col("fraud_claims"), F.col("num_claims")).alias("fraud_rate"),
-        rate(F.col("fraud_claims"), all_fraud).alias("fraud_share"),
+        rate(F.col("fraud_claims"), F.lit(all_fraud)).alias("fraud_share"),
     )
 
 

@@ -1,5 +1,6 @@
 """Edge cases of the column standardisers and of broker CSV parsing, on
-small literal inputs."""
+small literal inputs.  Every value here is made up for the tests, dirt
+included."""
 
 import datetime
 from decimal import Decimal

@@ -21,6 +21,7 @@ def test_register_views_queryable(spark, small_dir):
 
 
 def test_sort_report_positions(spark):
+    # Made-up rows.
     df = spark.createDataFrame([("a", 3), ("b", 5), ("c", 3)], "k string, n int")
     got = [(r.position, r.k) for r in rows.sort_report(df, "n", ties=["k"]).collect()]
     assert sorted(got) == [(1, "b"), (2, "a"), (3, "c")]
@@ -29,6 +30,7 @@ def test_sort_report_positions(spark):
 
 
 def test_dedupe_with_order_keeps_first(spark):
+    # Made-up rows with a repeated key and NULL keys.
     df = spark.createDataFrame([("x", 2), ("x", 1), ("y", 5), (None, 1), (None, 0)], "k string, v int")
     got = sorted(map(tuple, rows.dedupe(df, ["k"], [F.col("v").asc()]).collect()), key=str)
     assert got == sorted([("x", 1), ("y", 5), (None, 0)], key=str)
