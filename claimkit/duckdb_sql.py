@@ -398,3 +398,25 @@ STREAM_DAILY_LOAD_COUNTS_SQL = (
     f"CAST(loaded_at AS DATE) - {_date('Claim_Date')} AS lag FROM claim_feed) "
     "SELECT load_date, count(DISTINCT source_file) AS files, count(*) AS raw_rows, "
     "count(*) FILTER (WHERE lag > 30) AS late_rows FROM r GROUP BY load_date")
+
+CLAIMS_BY_BRANCH_SQL = (
+    f"WITH s AS (SELECT regexp_extract(source_file, '_([^_/]+)\\.[A-Za-z]+$', 1) AS branch, source_file, "
+    f"loaded_at, Claim_Date AS raw_claim_date, {_STAGED_COLUMNS} FROM claim_feed) "
+    "SELECT branch, count(DISTINCT source_file) AS files, count(*) AS raw_rows, "
+    f"count(*) FILTER (WHERE coalesce({_VALID}, false)) AS valid_rows, "
+    "count(*) FILTER (WHERE raw_claim_date IS NOT NULL AND trim(raw_claim_date, ' ') <> '' "
+    "AND Claim_Date IS NULL) AS unparsed_claim_dates, "
+    "count(*) FILTER (WHERE CAST(loaded_at AS DATE) - Claim_Date > 30) AS late_rows, "
+    "CAST(count(*) FILTER (WHERE coalesce(" + _VALID + ", false)) AS DOUBLE) / count(*) AS valid_share "
+    "FROM s GROUP BY branch")
+
+RESENT_CLAIM_CHANGES_SQL = (
+    f"WITH l AS ({INCREMENTAL_CLEAN_LOAD_SQL}), "
+    "o AS (SELECT *, row_number() OVER (PARTITION BY Claim_ID ORDER BY first_loaded_at, first_source_file, "
+    "Claim_Status, Claim_Amount) AS a, row_number() OVER (PARTITION BY Claim_ID ORDER BY first_loaded_at DESC, "
+    "first_source_file DESC, Claim_Status DESC, Claim_Amount DESC) AS z, count(*) OVER (PARTITION BY Claim_ID) AS n "
+    "FROM l WHERE Claim_ID IS NOT NULL AND Claim_ID <> '') "
+    "SELECT f.Claim_ID, f.n AS versions, f.first_loaded_at, t.first_loaded_at AS last_loaded_at, "
+    "f.Claim_Status AS first_status, t.Claim_Status AS last_status, f.Claim_Amount AS first_amount, "
+    "t.Claim_Amount AS last_amount, CAST(CAST(t.first_loaded_at AS DATE) - CAST(f.first_loaded_at AS DATE) AS INTEGER) "
+    "AS days_between FROM o f JOIN o t ON f.Claim_ID = t.Claim_ID AND f.a = 1 AND t.z = 1 WHERE f.n >= 2")

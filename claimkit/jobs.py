@@ -501,3 +501,16 @@ def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.segment_customers(clean(spark, data_dir))
+
+
+# --- further reports ------------------------------------------------------------------
+
+def claims_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data quality per sending branch (the code at the end of file names)."""
+    return quality.branch_quality(tables.spread(raw_claims(spark, data_dir)))
+
+
+def resent_claim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims re-sent with another status or amount: first and latest version."""
+    loads = incremental.first_loads(tables.spread(raw_claims(spark, data_dir)))
+    return reports.resent_claim_changes(loads)

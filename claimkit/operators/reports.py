@@ -288,3 +288,30 @@ def duplicate_claim_ids(clean: DataFrame) -> DataFrame:
                 F.count_distinct("Claim_Amount").alias("n_amounts"),
                 F.count_distinct("Claim_Status").alias("n_statuses"))
             .filter(F.col("n_rows") >= 2))
+
+
+def resent_claim_changes(loads: DataFrame) -> DataFrame:
+    """Claims that exist in more than one clean version, comparing the first
+    and the latest version by first load.
+
+    `loads` holds clean rows with `first_loaded_at` and `first_source_file`
+    (see plans.incremental.first_loads).  Grouping is by Claim_ID, whose
+    versions are few, and the first and last version are picked with
+    min_by/max_by, so no per-claim list is built."""
+    order = F.struct("first_loaded_at", "first_source_file", "Claim_Status", "Claim_Amount")
+    version = F.struct("first_loaded_at", "Claim_Status", "Claim_Amount")
+    return (loads.filter(F.col("Claim_ID").isNotNull() & (F.col("Claim_ID") != ""))
+            .groupBy("Claim_ID").agg(
+                F.count(F.lit(1)).alias("versions"),
+                F.min_by(version, order).alias("_first"),
+                F.max_by(version, order).alias("_last"))
+            .filter(F.col("versions") >= 2)
+            .select("Claim_ID", "versions",
+                    F.col("_first.first_loaded_at").alias("first_loaded_at"),
+                    F.col("_last.first_loaded_at").alias("last_loaded_at"),
+                    F.col("_first.Claim_Status").alias("first_status"),
+                    F.col("_last.Claim_Status").alias("last_status"),
+                    F.col("_first.Claim_Amount").alias("first_amount"),
+                    F.col("_last.Claim_Amount").alias("last_amount"),
+                    F.datediff(F.to_date(F.col("_last.first_loaded_at")),
+                               F.to_date(F.col("_first.first_loaded_at"))).alias("days_between")))

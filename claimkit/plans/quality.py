@@ -112,3 +112,23 @@ def unmapped_categories(raw: DataFrame) -> DataFrame:
 def raw_profile(raw: DataFrame) -> DataFrame:
     """(field, exact raw value, rows) for all fifteen claim fields."""
     return field_value_counts(raw, rules.CLAIM_FIELDS)
+
+
+def branch_code(source_file: str = "source_file") -> Column:
+    """The sending branch: the code after the last '_' of the file name."""
+    return F.regexp_extract(F.col(source_file), r"_([^_/]+)\.[A-Za-z]+\z", 1)
+
+
+def branch_quality(raw: DataFrame, threshold_days: int = 30) -> DataFrame:
+    """Per sending branch: files, rows, rows passing validation, rows with
+    a present but unreadable claim date, and rows loaded late."""
+    staged = stage_claims(raw, keep=("source_file", "loaded_at",
+                                     F.col("Claim_Date").alias("_raw_claim_date")))
+    lag = F.datediff(F.to_date("loaded_at"), F.col("Claim_Date"))
+    return staged.groupBy(branch_code().alias("branch")).agg(
+        F.count_distinct("source_file").alias("files"),
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(is_valid()).alias("valid_rows"),
+        F.count_if(~is_blank("_raw_claim_date") & F.col("Claim_Date").isNull()).alias("unparsed_claim_dates"),
+        F.count_if(lag > threshold_days).alias("late_rows"),
+    ).withColumn("valid_share", F.col("valid_rows") / F.col("raw_rows"))

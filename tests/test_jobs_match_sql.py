@@ -76,6 +76,8 @@ CASES = {
     "customer_claim_history": (jobs.customer_claim_history, S.CUSTOMER_CLAIM_HISTORY_SQL),
     "frequent_claimants": (jobs.frequent_claimants, S.FREQUENT_CLAIMANTS_SQL),
     "policy_claim_summary": (jobs.policy_claim_summary, S.POLICY_CLAIM_SUMMARY_SQL),
+    "claims_by_branch": (jobs.claims_by_branch, S.CLAIMS_BY_BRANCH_SQL),
+    "resent_claim_changes": (jobs.resent_claim_changes, S.RESENT_CLAIM_CHANGES_SQL),
 }
 
 
