@@ -9,6 +9,7 @@ disturbed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,12 +47,19 @@ REPORT_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def publish_reports(spark: SparkSession, clean: DataFrame, out_dir: str) -> DataFrame:
+def _write_report(spark: SparkSession, clean: DataFrame, name: str, out_dir: str) -> tuple[str, str, int]:
+    path = f"{out_dir}/{name}"
+    REPORT_TABLES[name](clean).write.mode("errorifexists").parquet(path)
+    return name, path, spark.read.parquet(path).count()
+
+
+def publish_reports(spark: SparkSession, clean: DataFrame, out_dir: str, parallel: int = 8) -> DataFrame:
     """Write every report table under `out_dir`; return one row per table
-    with its location and row count."""
-    written = []
-    for name, report in REPORT_TABLES.items():
-        path = f"{out_dir}/{name}"
-        report(clean).write.mode("errorifexists").parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
+    with its location and row count.
+
+    The reports are independent small jobs over the same clean table, so
+    they are submitted from several threads at once and share the cluster
+    instead of queueing one behind another."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(lambda n: _write_report(spark, clean, n, out_dir), REPORT_TABLES))
     return spark.createDataFrame(written, "table_name string, path string, num_rows bigint")
