@@ -96,9 +96,9 @@ def audit_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_clean_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column position, name and SQL type of the clean table, taken from the
-    analysed plan over the feed (no data is read)."""
-    schema = layers.clean_claims(layers.stage_claims(raw_claims(spark, data_dir))).schema
+    """Column position, name and SQL type of the clean table (from the
+    footer of the committed clean build; no rows are read)."""
+    schema = clean(spark, data_dir).schema
     data = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(data, "position int, col_name string, data_type string")
 
