@@ -398,9 +398,12 @@ def read_claims_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------
 
-def _feed_stream(spark: SparkSession, data_dir: str):
+def _feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1000):
+    """The feed as a stream; a backlog is taken `files_per_batch` files per
+    micro-batch so a first run over years of files stays a series of
+    bounded batches."""
     path = tables.table_path(data_dir, tables.CLAIM_FEED)
-    return stream.claim_stream(spark, path)
+    return stream.claim_stream(spark, path, max_files_per_trigger=files_per_batch)
 
 
 def stream_clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:

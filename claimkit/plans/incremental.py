@@ -8,14 +8,19 @@ The table is a folder of batches.  A run:
 3. stages and validates them and collapses them to distinct rows, keeping
    for each row its first load (smallest loaded_at, then source_file);
 4. drops rows already in the table (a null-safe anti-join over all fifteen
-   columns), so a re-sent claim keeps its first load;
-5. writes the new rows and the list of files it loaded into a fresh batch
-   folder, and only then writes the batch's commit marker.
-
-A run that stops part way leaves an uncommitted folder that no reader
-looks at; the next run loads the same files again into a new folder.
-Nothing is ever overwritten or deleted, and a run with no new files
-writes nothing.
+   columns), so a re-sent claim keeps its first load.  Rows are stored by
+   claim month and equal rows share a claim date, so only the months the
+   new rows fall in are read for this check: the cost of a run follows the
+   size of what arrived, not of the whole history;
+5. appends the new rows to the table under a new batch id (the table is
+   partitioned by claim month and batch), writes the list of files it
+   loaded into the batch's folder, and only then writes the batch's commit
+   marker.
+
+Readers take only committed batches (a partition filter on the batch id),
+so a run that stops part way leaves rows no reader sees; the next run loads
+the same files again under a new batch id.  Nothing is ever overwritten or
+deleted, and a run with no new files writes nothing.
 """
 
 from __future__ import annotations
@@ -24,12 +29,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from claimkit.functions import rules
 from claimkit.plans.layers import keep_valid, stage_claims
 
 COMMITTED = "_COMMITTED"
-LOAD_COLUMNS = ("first_loaded_at", "first_source_file")
+MONTH = "claim_month"
+BATCH = "batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,30 +47,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Committed batch folders in batch order."""
+    """Ids of committed batches, in batch order."""
     fs, jvm = _fs(spark, table_dir)
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    root = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches")
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if (st.isDirectory() and name.startswith("batch-")
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED))):
-            out.append(st.getPath().toString())
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
+            out.append(st.getPath().getName())
     return sorted(out)
 
 
-def _read_all(spark: SparkSession, batches: list[str], part: str) -> DataFrame | None:
-    if not batches:
-        return None
-    return spark.read.parquet(*[f"{b}/{part}" for b in batches])
-
-
-def _null_safe_match(left: DataFrame, right: DataFrame, columns) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in columns]
-
-
 def first_loads(feed: DataFrame) -> DataFrame:
     """Distinct valid staged rows of `feed`, each with its first load."""
     staged = keep_valid(stage_claims(feed, keep=("loaded_at", "source_file")))
@@ -73,30 +68,63 @@ def first_loads(feed: DataFrame) -> DataFrame:
                     F.col("_first.source_file").alias("first_source_file")))
 
 
+def _stored_schema(feed: DataFrame) -> StructType:
+    return StructType(first_loads(feed).schema.fields
+                      + [StructField(MONTH, StringType()), StructField(BATCH, StringType())])
+
+
+def _rows(spark: SparkSession, table_dir: str, feed: DataFrame, batches: list[str]) -> DataFrame:
+    """Committed rows, with their claim_month and batch partition columns."""
+    return (spark.read.schema(_stored_schema(feed)).parquet(f"{table_dir}/rows")
+            .filter(F.col(BATCH).isin(batches)))
+
+
+def _loaded_files(spark: SparkSession, table_dir: str, batches: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{table_dir}/batches/{b}/files" for b in batches])
+
+
 def load_new_files(spark: SparkSession, feed: DataFrame, table_dir: str,
                    max_files: int | None = None) -> int:
     """Run one load; return the number of files it loaded (0 when none)."""
+    table_dir = table_dir.rstrip("/")
     batches = committed_batches(spark, table_dir)
-    loaded = _read_all(spark, batches, "files")
-    pending = feed if loaded is None else feed.join(loaded.select("source_file"), "source_file", "left_anti")
+    pending = feed
+    if batches:
+        loaded = _loaded_files(spark, table_dir, batches).select("source_file")
+        pending = feed.join(loaded, "source_file", "left_anti")
     files = pending.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
     if max_files is not None:
         files = files.orderBy("loaded_at", "source_file").limit(max_files)
     if files.isEmpty():
         return 0
-    batch = f"{table_dir.rstrip('/')}/batch-{len(batches) + 1:09d}-{uuid.uuid4().hex[:8]}"
-    files.write.mode("errorifexists").parquet(f"{batch}/files")
-    files = spark.read.parquet(f"{batch}/files")
-    n_files = files.count()
-    new_rows = first_loads(pending.join(files.select("source_file"), "source_file", "left_semi"))
-    existing = _read_all(spark, batches, "rows")
-    if existing is not None:
-        old = existing.select(*rules.CLAIM_FIELDS)
-        new_rows = new_rows.join(old, _null_safe_match(new_rows, old, rules.CLAIM_FIELDS), "left_anti")
-    new_rows.write.mode("errorifexists").parquet(f"{batch}/rows")
-    fs, jvm = _fs(spark, batch)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{batch}/{COMMITTED}"), False).close()
-    return n_files
+    batch = f"{len(batches) + 1:09d}-{uuid.uuid4().hex[:8]}"
+    files_path = f"{table_dir}/batches/{batch}/files"
+    files.write.mode("errorifexists").parquet(files_path)
+    files = spark.read.parquet(files_path)
+    new_rows = (first_loads(pending.join(files.select("source_file"), "source_file", "left_semi"))
+                .withColumn(MONTH, F.date_format("Claim_Date", "yyyy-MM")))
+    if batches:
+        # At most one value per calendar month (and NULL) reaches the driver.
+        months = [r[0] for r in new_rows.select(MONTH).distinct().collect()]
+        touched = F.col(MONTH).isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | F.col(MONTH).isNull()
+        old = _rows(spark, table_dir, feed, batches).filter(touched).select(MONTH, *rules.CLAIM_FIELDS)
+        keys = (MONTH, *rules.CLAIM_FIELDS)
+        new_rows = new_rows.join(old, [new_rows[c].eqNullSafe(old[c]) for c in keys], "left_anti")
+    (new_rows.withColumn(BATCH, F.lit(batch)).write.mode("append")
+     .partitionBy(MONTH, BATCH).parquet(f"{table_dir}/rows"))
+    fs, jvm = _fs(spark, files_path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches/{batch}/{COMMITTED}"), False).close()
+    return files.count()
+
+
+def read_table(spark: SparkSession, table_dir: str, feed: DataFrame) -> DataFrame:
+    """The committed rows of the incremental clean table."""
+    batches = committed_batches(spark, table_dir.rstrip("/"))
+    if not batches:
+        return spark.createDataFrame([], first_loads(feed).schema)
+    return _rows(spark, table_dir.rstrip("/"), feed, batches).drop(MONTH, BATCH)
 
 
 def load_all(spark: SparkSession, feed: DataFrame, table_dir: str,
@@ -105,10 +133,4 @@ def load_all(spark: SparkSession, feed: DataFrame, table_dir: str,
     while load_new_files(spark, feed, table_dir, files_per_run):
         if files_per_run is None:
             break
-    return read_table(spark, table_dir, first_loads(feed).schema)
-
-
-def read_table(spark: SparkSession, table_dir: str, schema) -> DataFrame:
-    """The committed rows of the incremental clean table."""
-    rows = _read_all(spark, committed_batches(spark, table_dir), "rows")
-    return rows if rows is not None else spark.createDataFrame([], schema)
+    return read_table(spark, table_dir, feed)

@@ -83,8 +83,11 @@ def test_incremental_load_in_small_runs_with_a_stop(spark, odd_dir):
     # A first run of three files, then runs of 500 files.
     assert incremental.load_new_files(spark, feed, table_dir, max_files=3) == 3
     # A run that stopped after writing its rows but before committing.
-    stopped = f"{table_dir}/batch-000000002-stopped"
-    feed.limit(5).write.parquet(f"{stopped}/files")
+    stopped = f"{table_dir}/batches/000000002-stopped"
+    feed.limit(5).select("source_file", "loaded_at").write.parquet(f"{stopped}/files")
+    stray = incremental.first_loads(feed.limit(50)).withColumn("claim_month", F.lit("2023-01"))
+    stray.withColumn("batch", F.lit("000000002-stopped")).write.mode("append") \
+        .partitionBy("claim_month", "batch").parquet(f"{table_dir}/rows")
     assert len(incremental.committed_batches(spark, table_dir)) == 1
     result = incremental.load_all(spark, feed, table_dir, files_per_run=500)
     assert_same(result, duck(odd_dir), S.INCREMENTAL_CLEAN_LOAD_SQL)
