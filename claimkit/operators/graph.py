@@ -11,10 +11,12 @@ customer id of its component.
 Each half-step is one join and one grouped min; a group policy with
 hundreds of thousands of members stays a single grouped min fed by
 map-side partial aggregates, and no step ever forms customer pairs.
+Each round also jumps labels: a node whose label is another node takes
+that node's label when smaller, which halves label chains, so the number of
+rounds grows with the logarithm of a component's diameter.
 Labels are written to the shared checkpoint folder after every round, which
 keeps the lineage one round long so a lost executor recomputes only the
-last round.  Rounds continue until no label changes; the number of rounds
-grows with the component diameter, not with the data size.
+last round.  Rounds continue until no label changes.
 """
 
 from __future__ import annotations
@@ -39,9 +41,15 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
     for rnd in range(max_rounds):
         hub_label = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         via_hubs = (edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("new")))
-        updated = (labels.join(via_hubs, "node", "left")
+        stepped = (labels.join(via_hubs, "node", "left")
                    .select("node", "label",
-                           F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("next")))
+                           F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("step")))
+        # Pointer jump: the label's own current label, joined on the label
+        # (a component's label is a hot key; adaptive execution splits it).
+        hop = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
+        updated = (stepped.join(hop, "step", "left")
+                   .select("node", "label",
+                           F.least(F.col("step"), F.coalesce(F.col("hop"), F.col("step"))).alias("next")))
         out = f"{work_dir}/round-{rnd:05d}"
         updated.write.mode("errorifexists").parquet(out)
         written = spark.read.parquet(out)

@@ -66,6 +66,18 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got["lonely"] == ("lonely", 1)
 
 
+def test_components_of_a_long_chain(spark):
+    # Made-up chain c00-c01-...-c59 where neighbours share a policy, listed
+    # so the smallest id sits in the middle.
+    ids = [f"c{i:02d}" for i in range(60)]
+    order = ids[30:] + ids[:30]
+    edges = [(order[i], f"p{i}") for i in range(59)] + [(order[i + 1], f"p{i}") for i in range(59)]
+    e = spark.createDataFrame(edges, "node string, hub string")
+    n = spark.createDataFrame([(x,) for x in ids], "node string")
+    out = graph.with_component_sizes(graph.connected_components(spark, e, n, tempfile.mkdtemp()))
+    assert {(r.component, r.component_size) for r in out.collect()} == {("c00", 60)}
+
+
 def test_approx_distinct_within_five_percent(spark, small_dir, clean_rows):
     exact = {r.Province: r.n for r in clean_rows.groupBy("Province")
              .agg(F.count_distinct("Customer_ID").alias("n")).collect()}

@@ -123,3 +123,15 @@ def test_long_quoted_field(spark, n):
     rows = [("a.csv", 1, f'a,"{note}",b')]
     got = broker_csv.headerless_fields(lines_df(spark, rows)).first().fields
     assert got == ["a", note, "b"]
+
+
+def test_strict_parsing_fails_on_malformed_values(spark):
+    ok = spark.createDataFrame([(" 42 ",), (None,), ("",)], "raw string")
+    assert [r[0] for r in ok.select(parse.parse_int("raw", strict=True)).collect()] == [42, None, None]
+    bad = spark.createDataFrame([("42.0",)], "raw string")
+    with pytest.raises(Exception, match="not a valid whole number"):
+        bad.select(parse.parse_int("raw", strict=True)).collect()
+    with pytest.raises(Exception, match="not a valid amount"):
+        spark.createDataFrame([("r100",)], "raw string").select(parse.parse_money("raw", strict=True)).collect()
+    with pytest.raises(Exception, match="not a valid date"):
+        spark.createDataFrame([(" 2023-01-01",)], "raw string").select(parse.parse_date("raw", strict=True)).collect()
