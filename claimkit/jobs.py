@@ -38,8 +38,9 @@ def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged claims of the current feed (read from its committed build)."""
-    return materialize.staged_table(spark, data_dir)
+    """Staged claims of the current feed, derived lazily; callers that need
+    few columns read only those from the feed."""
+    return layers.stage_claims(tables.spread(raw_claims(spark, data_dir)))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:

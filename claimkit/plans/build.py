@@ -35,7 +35,6 @@ def write_table(df: DataFrame, path: str) -> str:
 @dataclass
 class CleanBuild:
     """Locations of one clean-table build."""
-    staged: str
     audit_staged: str
     clean: str
     audit_clean: str
@@ -47,14 +46,17 @@ def build_staged(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:
 
 
 def build_clean(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleanBuild:
-    """Stage every raw row, audit it, de-duplicate and validate, audit again
-    and write each result.  The audits read the written tables."""
-    staged_path = build_staged(spark, raw, out_dir)
-    staged = spark.read.parquet(staged_path)
-    audit_staged = write_table(audit_layer(staged), f"{out_dir}/audit_staged")
-    clean_path = write_table(clean_claims(staged), f"{out_dir}/clean")
+    """Stage every raw row and audit it, de-duplicate and validate, audit
+    the result, and write each of them.
+
+    The staged rows are not written: the staged audit reads only the six
+    raw fields its rules need (the scan prunes the rest), and the clean table
+    is built from the raw rows in one pass, so no full copy of the input is
+    written and read back.  The clean audit reads the written clean table."""
+    audit_staged = write_table(audit_layer(stage_claims(raw)), f"{out_dir}/audit_staged")
+    clean_path = write_table(clean_claims(stage_claims(raw)), f"{out_dir}/clean")
     audit_clean = write_table(audit_layer(spark.read.parquet(clean_path)), f"{out_dir}/audit_clean")
-    return CleanBuild(staged_path, audit_staged, clean_path, audit_clean)
+    return CleanBuild(audit_staged, clean_path, audit_clean)
 
 
 def build_rejected(spark: SparkSession, raw: DataFrame, out_dir: str) -> str:

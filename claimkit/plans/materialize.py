@@ -80,10 +80,3 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = _committed_runs(spark, _clean_base(spark, data_dir))
     path = f"{runs[-1]}/clean" if runs else build_clean_version(spark, data_dir).clean
     return spark.read.parquet(path)
-
-
-def staged_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged claims of the current feed, from the same committed build."""
-    runs = _committed_runs(spark, _clean_base(spark, data_dir))
-    path = f"{runs[-1]}/staged" if runs else build_clean_version(spark, data_dir).staged
-    return spark.read.parquet(path)
