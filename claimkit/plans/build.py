@@ -54,7 +54,11 @@ def build_clean(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleanBuild
     is built from the raw rows in one pass, so no full copy of the input is
     written and read back.  The clean audit reads the written clean table."""
     audit_staged = write_table(audit_layer(stage_claims(raw)), f"{out_dir}/audit_staged")
-    clean_path = write_table(clean_claims(stage_claims(raw)), f"{out_dir}/clean")
+    # Sorting each output partition by claim date (no shuffle) gives row
+    # groups narrow date ranges, so period filters of reports skip most of
+    # them through the Parquet statistics.
+    clean = clean_claims(stage_claims(raw)).sortWithinPartitions("Claim_Date")
+    clean_path = write_table(clean, f"{out_dir}/clean")
     audit_clean = write_table(audit_layer(spark.read.parquet(clean_path)), f"{out_dir}/audit_clean")
     return CleanBuild(audit_staged, clean_path, audit_clean)
 
