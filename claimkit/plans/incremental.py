@@ -112,7 +112,10 @@ def load_new_files(spark: SparkSession, feed: DataFrame, table_dir: str,
         old = _rows(spark, table_dir, feed, batches).filter(touched).select(MONTH, *rules.CLAIM_FIELDS)
         keys = (MONTH, *rules.CLAIM_FIELDS)
         new_rows = new_rows.join(old, [new_rows[c].eqNullSafe(old[c]) for c in keys], "left_anti")
-    (new_rows.withColumn(BATCH, F.lit(batch)).write.mode("append")
+    # Range-partition by (month, claim) so each task writes one or two month
+    # folders instead of a small file in every month it holds; a large
+    # month still spreads over several tasks.
+    (new_rows.repartitionByRange(MONTH, "Claim_ID").withColumn(BATCH, F.lit(batch)).write.mode("append")
      .partitionBy(MONTH, BATCH).parquet(f"{table_dir}/rows"))
     fs, jvm = _fs(spark, files_path)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches/{batch}/{COMMITTED}"), False).close()
