@@ -409,14 +409,14 @@ def _feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1000
 
 def stream_clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the feed as a stream into an append-only clean table."""
-    out = job_dir(spark, "stream_clean_claims", data_dir)
+    out = job_dir(spark, f"stream_clean_claims-v{stream.STATE_VERSION}", data_dir)
     cleaned = stream.clean_stream(_feed_stream(spark, data_dir))
     stream.run_available(cleaned, f"{out}/checkpoint", sink_path=f"{out}/clean")
     return spark.read.schema(cleaned.schema).parquet(f"{out}/clean")
 
 
 def _stream_aggregate(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, keys) -> DataFrame:
-    out = job_dir(spark, job, data_dir)
+    out = job_dir(spark, f"{job}-v{stream.STATE_VERSION}", data_dir)
     stream.run_available(agg, f"{out}/checkpoint", foreach_batch=stream.append_changes(f"{out}/changes"),
                          output_mode="update")
     return stream.latest(spark, f"{out}/changes", agg.schema, keys)
@@ -447,7 +447,7 @@ def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's files not loaded yet to the incremental clean table
     (each row keeps its first load) and return the whole table."""
-    table_dir = job_dir(spark, "incremental_clean_load", data_dir)
+    table_dir = job_dir(spark, f"incremental_clean_load-v{incremental.LAYOUT_VERSION}", data_dir)
     return incremental.load_all(spark, raw_claims(spark, data_dir), table_dir)
 
 

@@ -35,6 +35,9 @@ from claimkit.functions import rules
 from claimkit.plans.layers import keep_valid, stage_claims
 
 COMMITTED = "_COMMITTED"
+# Version of the table layout; a table written under another layout lives
+# in another folder.
+LAYOUT_VERSION = 2
 MONTH = "claim_month"
 BATCH = "batch"
 

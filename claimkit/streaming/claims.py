@@ -33,6 +33,10 @@ from claimkit.operators.reports import MONEY_SUM, claim_month
 from claimkit.plans.layers import keep_valid, stage_claims
 
 BATCH = "_batch_id"
+# Version of the state layout of these queries.  Checkpointed state only
+# restores into the same stateful plan, so a change to a query's stateful
+# operators must raise this to start from fresh state folders.
+STATE_VERSION = 2
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
