@@ -38,3 +38,11 @@ def source_key(path: str) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one job's written tables over one input location."""
     return f"{checkpoint_root(spark)}/claimkit/{job}/{source_key(source)}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """(FileSystem, Path, jvm) for a location, through the session's Hadoop
+    configuration, for listing folders and writing marker files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from claimkit.config import hadoop_path
 from claimkit.functions import rules
 from claimkit.plans.layers import keep_valid, stage_claims
 
@@ -42,16 +43,9 @@ MONTH = "claim_month"
 BATCH = "batch"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), jvm
-
-
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
     """Ids of committed batches, in batch order."""
-    fs, jvm = _fs(spark, table_dir)
+    fs, _, jvm = hadoop_path(spark, table_dir)
     root = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches")
     if not fs.exists(root):
         return []
@@ -120,7 +114,7 @@ def load_new_files(spark: SparkSession, feed: DataFrame, table_dir: str,
     # month still spreads over several tasks.
     (new_rows.repartitionByRange(MONTH, "Claim_ID").withColumn(BATCH, F.lit(batch)).write.mode("append")
      .partitionBy(MONTH, BATCH).parquet(f"{table_dir}/rows"))
-    fs, jvm = _fs(spark, files_path)
+    fs, _, jvm = hadoop_path(spark, files_path)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches/{batch}/{COMMITTED}"), False).close()
     return files.count()
 

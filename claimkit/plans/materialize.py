@@ -18,23 +18,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimkit.config import job_dir
+from claimkit.config import hadoop_path, job_dir
 from claimkit.plans import build
 from claimkit.sources import tables
 
 COMMITTED = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
-
-
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """Hash of every file under `path` with its size and modification time."""
-    fs, root, _ = _fs(spark, path)
+    fs, root, _ = hadoop_path(spark, path)
     entries = []
     it = fs.listFiles(root, True)
     while it.hasNext():
@@ -44,7 +37,7 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def _committed_runs(spark: SparkSession, base: str) -> list[str]:
-    fs, root, jvm = _fs(spark, base)
+    fs, root, jvm = hadoop_path(spark, base)
     if not fs.exists(root):
         return []
     runs = []
@@ -55,7 +48,7 @@ def _committed_runs(spark: SparkSession, base: str) -> list[str]:
 
 
 def _commit(spark: SparkSession, run: str) -> None:
-    fs, _, jvm = _fs(spark, run)
+    fs, _, jvm = hadoop_path(spark, run)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{run}/{COMMITTED}"), False).close()
 
 

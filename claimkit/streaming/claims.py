@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from claimkit.config import hadoop_path
 from claimkit.functions import rules
 from claimkit.functions.parse import parse_date
 from claimkit.operators.reports import MONEY_SUM, claim_month
@@ -40,10 +41,8 @@ STATE_VERSION = 2
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).getFileStatus(p).isFile()
+    fs, p, _ = hadoop_path(spark, path)
+    return fs.getFileStatus(p).isFile()
 
 
 def claim_stream(spark: SparkSession, path: str, schema: StructType | None = None,
