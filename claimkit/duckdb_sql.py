@@ -420,3 +420,10 @@ RESENT_CLAIM_CHANGES_SQL = (
     "f.Claim_Status AS first_status, t.Claim_Status AS last_status, f.Claim_Amount AS first_amount, "
     "t.Claim_Amount AS last_amount, CAST(CAST(t.first_loaded_at AS DATE) - CAST(f.first_loaded_at AS DATE) AS INTEGER) "
     "AS days_between FROM o f JOIN o t ON f.Claim_ID = t.Claim_ID AND f.a = 1 AND t.z = 1 WHERE f.n >= 2")
+
+PREMIUM_TO_CLAIM_RATIO_SQL = _on_clean(
+    "SELECT Policy_Type, Province, count(*) AS num_claims, "
+    "CAST(sum(Premium_Amount) AS DECIMAL(28,2)) AS total_premium, "
+    f"{_SUM} AS total_claim_amount, "
+    "CAST(sum(Premium_Amount) AS DOUBLE) / nullif(CAST(sum(Claim_Amount) AS DOUBLE), 0) AS premium_to_claim "
+    "FROM clean GROUP BY 1, 2")

@@ -518,3 +518,14 @@ def resent_claim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims re-sent with another status or amount: first and latest version."""
     loads = incremental.first_loads(tables.spread(raw_claims(spark, data_dir)))
     return reports.resent_claim_changes(loads)
+
+
+def premium_to_claim_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premiums against claim value per policy type and province."""
+    return reports.premium_to_claim(clean(spark, data_dir))
+
+
+def claim_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of days from claim date to first load per branch and policy type."""
+    loads = incremental.first_loads(tables.spread(raw_claims(spark, data_dir)))
+    return quality.claim_lag_distribution(loads)

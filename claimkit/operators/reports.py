@@ -315,3 +315,14 @@ def resent_claim_changes(loads: DataFrame) -> DataFrame:
                     F.col("_last.Claim_Amount").alias("last_amount"),
                     F.datediff(F.to_date(F.col("_last.first_loaded_at")),
                                F.to_date(F.col("_first.first_loaded_at"))).alias("days_between")))
+
+
+def premium_to_claim(clean: DataFrame) -> DataFrame:
+    """Premiums against claim value per policy type and province: the sum of
+    the premium on each clean claim (a policy's monthly premium counted once
+    per claim, as the claim rows carry it) over the sum of claim amounts."""
+    per = clean.groupBy("Policy_Type", "Province").agg(
+        F.count(F.lit(1)).alias("num_claims"),
+        total("Premium_Amount").alias("total_premium"),
+        total().alias("total_claim_amount"))
+    return per.withColumn("premium_to_claim", rate(F.col("total_premium"), F.col("total_claim_amount")))

@@ -132,3 +132,22 @@ def branch_quality(raw: DataFrame, threshold_days: int = 30) -> DataFrame:
         F.count_if(~is_blank("_raw_claim_date") & F.col("Claim_Date").isNull()).alias("unparsed_claim_dates"),
         F.count_if(lag > threshold_days).alias("late_rows"),
     ).withColumn("valid_share", F.col("valid_rows") / F.col("raw_rows"))
+
+
+def claim_lag_distribution(first_loads: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from claim date to first load per sending branch and policy type:
+    rows, approximate median, 90th and 99th percentile and the maximum.
+
+    `first_loads` are clean rows with their first load (see
+    plans.incremental.first_loads); rows without a claim date are left out.
+    The quantiles are mergeable sketches, so a branch or type holding most
+    rows costs no more than any other."""
+    lag = F.datediff(F.to_date("first_loaded_at"), F.col("Claim_Date"))
+    rows = (first_loads.filter(F.col("Claim_Date").isNotNull())
+            .select(branch_code("first_source_file").alias("branch"), "Policy_Type", lag.alias("lag_days")))
+    q = F.percentile_approx("lag_days", [0.5, 0.9, 0.99], accuracy)
+    return (rows.groupBy("branch", "Policy_Type")
+            .agg(F.count(F.lit(1)).alias("dated_claims"), q.alias("_q"), F.max("lag_days").alias("max_lag_days"))
+            .select("branch", "Policy_Type", "dated_claims",
+                    F.col("_q")[0].alias("p50_lag_days"), F.col("_q")[1].alias("p90_lag_days"),
+                    F.col("_q")[2].alias("p99_lag_days"), "max_lag_days"))

@@ -171,3 +171,24 @@ def test_segments_cover_known_customers(spark, small_dir, clean_rows):
     per = {r.segment: r.v for r in seg.groupBy("segment").agg(F.avg("claim_value").alias("v")).collect()}
     assert sorted(per) == list(range(len(per)))
     assert [per[k] for k in sorted(per)] == sorted(per.values())
+
+
+def test_claim_lag_quantile_ranks(spark, small_dir):
+    from claimkit.plans import incremental
+    from claimkit.plans.quality import branch_code
+    from claimkit.sources import tables
+    loads = incremental.first_loads(tables.read_claim_feed(spark, small_dir))
+    lags = defaultdict(list)
+    for r in loads.filter("Claim_Date IS NOT NULL").select(
+            branch_code("first_source_file").alias("b"), "Policy_Type",
+            F.datediff(F.to_date("first_loaded_at"), F.col("Claim_Date")).alias("lag")).collect():
+        lags[(r.b, r.Policy_Type)].append(r.lag)
+    got = jobs.claim_lag_distribution(spark, small_dir).collect()
+    assert {(r.branch, r.Policy_Type) for r in got} == set(lags)
+    for r in got:
+        xs = sorted(lags[(r.branch, r.Policy_Type)])
+        n = len(xs)
+        assert r.dated_claims == n and r.max_lag_days == xs[-1]
+        for q, v in ((0.5, r.p50_lag_days), (0.9, r.p90_lag_days), (0.99, r.p99_lag_days)):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1

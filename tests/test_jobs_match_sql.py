@@ -78,6 +78,7 @@ CASES = {
     "policy_claim_summary": (jobs.policy_claim_summary, S.POLICY_CLAIM_SUMMARY_SQL),
     "claims_by_branch": (jobs.claims_by_branch, S.CLAIMS_BY_BRANCH_SQL),
     "resent_claim_changes": (jobs.resent_claim_changes, S.RESENT_CLAIM_CHANGES_SQL),
+    "premium_to_claim_ratio": (jobs.premium_to_claim_ratio, S.PREMIUM_TO_CLAIM_RATIO_SQL),
 }
 
 
