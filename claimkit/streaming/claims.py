@@ -1,7 +1,8 @@
 """Structured Streaming versions of the cleaning and the running reports.
 
 Claim files are read as a file stream.  Cleaning keeps de-duplication state
-over all fifteen staged columns with no watermark, because a claim may be
+for every distinct staged row (as a fingerprint of its fifteen columns) with
+no watermark, because a claim may be
 re-sent months later and must still count once; nothing is dropped for
 lateness.  For large feeds run these queries with the RocksDB state store
 (`spark.sql.streaming.stateStore.providerClass`), which keeps that state on
@@ -37,7 +38,7 @@ BATCH = "_batch_id"
 # Version of the state layout of these queries.  Checkpointed state only
 # restores into the same stateful plan, so a change to a query's stateful
 # operators must raise this to start from fresh state folders.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -62,10 +63,28 @@ def claim_stream(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit fingerprint of a row: two independently seeded 64-bit
+    hashes plus a bitmask of which columns are NULL (Spark's multi-column
+    hashes skip NULLs, so without the mask ('a', NULL) and (NULL, 'a')
+    would hash alike)."""
+    cols = [F.col(c) for c in columns]
+    nulls = sum((F.col(c).isNull().cast("long") * (1 << i) for i, c in enumerate(columns)), F.lit(0))
+    return F.struct(F.xxhash64(F.lit(0x5DEECE66), nulls, *cols).alias("h1"),
+                    F.xxhash64(F.lit(0x2545F491), nulls, *cols).alias("h2"))
+
+
 def clean_stream(raw: DataFrame) -> DataFrame:
-    """Distinct valid staged rows of a raw claim stream; state keeps every
-    row seen so a repeat in any later batch is not emitted again."""
-    return keep_valid(stage_claims(raw)).dropDuplicates(list(rules.CLAIM_FIELDS))
+    """Distinct valid staged rows of a raw claim stream; a row seen in any
+    earlier batch is not emitted again.
+
+    The de-duplication state keeps a 16-byte fingerprint per distinct row
+    rather than its fifteen values (about twelve times less state); two
+    different rows share a fingerprint with probability about n^2 / 2^129,
+    around 1e-17 for a hundred billion rows."""
+    staged = keep_valid(stage_claims(raw))
+    return (staged.withColumn("_fp", row_fingerprint(rules.CLAIM_FIELDS))
+            .dropDuplicates(["_fp"]).drop("_fp"))
 
 
 def run_available(query_df: DataFrame, checkpoint: str, sink_path: str | None = None,

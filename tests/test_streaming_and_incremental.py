@@ -103,3 +103,11 @@ def test_incremental_keeps_first_load_of_resent_rows(spark, small_dir):
     table_dir = tempfile.mkdtemp(prefix="claimkit-incr-")
     result = incremental.load_all(spark, feed, table_dir, files_per_run=200)
     assert_same(result, duck(small_dir), S.INCREMENTAL_CLEAN_LOAD_SQL)
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    # Made-up rows that differ only in where the NULL sits.
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("", "a"), ("a", "")], "x string, y string")
+    fps = [tuple(r.fp) for r in df.select(stream.row_fingerprint(["x", "y"]).alias("fp")).collect()]
+    assert fps[0] == fps[2]
+    assert len({fps[0], fps[1], fps[3], fps[4]}) == 4
