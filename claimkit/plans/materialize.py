@@ -23,6 +23,10 @@ from claimkit.plans import build
 from claimkit.sources import tables
 
 COMMITTED = "_COMMITTED"
+# Version of the cleaning rules and build layout.  Builds are keyed by it as
+# well as by the input, so a change to the rules must raise it; reports then
+# never read a table made by other rules.
+BUILD_VERSION = 1
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
@@ -54,7 +58,7 @@ def _commit(spark: SparkSession, run: str) -> None:
 
 def _clean_base(spark: SparkSession, data_dir: str) -> str:
     feed = tables.table_path(data_dir, tables.CLAIM_FEED)
-    return f"{job_dir(spark, 'clean', data_dir)}/{input_fingerprint(spark, feed)}"
+    return f"{job_dir(spark, f'clean-v{BUILD_VERSION}', data_dir)}/{input_fingerprint(spark, feed)}"
 
 
 def build_clean_version(spark: SparkSession, data_dir: str) -> build.CleanBuild:
