@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimkit.functions import rules
+from claimkit.operators.rows import top_k
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -258,9 +259,7 @@ def frequent_claimants(clean: DataFrame, k: int = 20) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("num_claims"), total().alias("total_claim_amount")))
     order = [F.col("num_claims").desc(), F.col("total_claim_amount").desc_nulls_last(),
              F.col("Customer_ID").asc()]
-    best = per.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"),
-                       "Customer_ID", "num_claims", "total_claim_amount")
+    return top_k(per, order, k, ["Customer_ID", "num_claims", "total_claim_amount"])
 
 
 def policy_summary(clean: DataFrame) -> DataFrame:
@@ -276,9 +275,7 @@ def policy_summary(clean: DataFrame) -> DataFrame:
 def top_claims(clean: DataFrame, k: int = 5) -> DataFrame:
     order = [F.col("Claim_Amount").desc_nulls_last(), F.col("Claim_ID").asc_nulls_last(),
              F.col("Policy_ID").asc_nulls_last()]
-    cols = ["Claim_ID", "Policy_ID", "Claim_Amount"]
-    best = clean.select(*cols).orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)
+    return top_k(clean, order, k, ["Claim_ID", "Policy_ID", "Claim_Amount"])
 
 
 def duplicate_claim_ids(clean: DataFrame) -> DataFrame:

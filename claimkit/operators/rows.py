@@ -62,7 +62,7 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, columns: Sequence[s
     best = df.select(*columns).orderBy(*order_by).limit(k)
     # The window below sees at most k rows.
     w = Window.orderBy(*order_by)
-    return best.select(F.row_number().over(w).alias(rank_name), *columns)
+    return best.select(F.row_number().over(w).cast("int").alias(rank_name), *columns)
 
 
 def hash_sample(df: DataFrame, fraction: float, seed: int, columns: Sequence[str] | None = None) -> DataFrame:
