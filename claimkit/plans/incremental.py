@@ -101,6 +101,11 @@ def load_new_files(spark: SparkSession, feed: DataFrame, table_dir: str,
     new_rows = (first_loads(pending.join(files.select("source_file"), "source_file", "left_semi"))
                 .withColumn(MONTH, F.date_format("Claim_Date", "yyyy-MM")))
     if batches:
+        # The candidates are read twice (their months, then the check), so
+        # they are written once into the batch folder rather than recomputed.
+        candidates_path = f"{table_dir}/batches/{batch}/candidates"
+        new_rows.write.mode("errorifexists").parquet(candidates_path)
+        new_rows = spark.read.parquet(candidates_path)
         # At most one value per calendar month (and NULL) reaches the driver.
         months = [r[0] for r in new_rows.select(MONTH).distinct().collect()]
         touched = F.col(MONTH).isin([m for m in months if m is not None])
