@@ -192,3 +192,16 @@ def test_claim_lag_quantile_ranks(spark, small_dir):
         for q, v in ((0.5, r.p50_lag_days), (0.9, r.p90_lag_days), (0.99, r.p99_lag_days)):
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    # Made-up rows: one policy holds a third of them, the rest are spread.
+    rows = [("HOT", f"c{i % 50}") for i in range(3000)] + [(f"p{i}", f"c{i % 50}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "Policy_ID string, Customer_ID string").repartition(7)
+    hits = {r.Policy_ID: r.n for r in sketches.heavy_hitters(df, "Policy_ID", 0.01, "n").collect()}
+    assert hits == {"HOT": 3000.0}
+    from claimkit.operators import profiling
+    counts = {r.Policy_ID: r.cnt for r in profiling.value_counts(df, "Policy_ID").collect()}
+    assert counts["HOT"] == 3000 and sum(counts.values()) == 9000
+    per = {r.Policy_ID: r.k for r in df.groupBy("Policy_ID").agg(F.count_distinct("Customer_ID").alias("k")).collect()}
+    assert per["HOT"] == 50
