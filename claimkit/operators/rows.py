@@ -88,3 +88,16 @@ def sort_report(df: DataFrame, by: str, descending: bool = True, ties: Sequence[
     if position is None:
         return df.orderBy(*order)
     return df.select(F.row_number().over(Window.orderBy(*order)).alias(position), *df.columns)
+
+
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit fingerprint of a row: two independently seeded 64-bit
+    hashes plus a bitmask of which columns are NULL (Spark's multi-column
+    hashes skip NULLs, so without the mask ('a', NULL) and (NULL, 'a')
+    would hash alike).  Two different rows share a fingerprint with
+    probability about n^2 / 2^129 over n rows, around 1e-17 for a hundred
+    billion rows."""
+    cols = [F.col(c) for c in columns]
+    nulls = sum((F.col(c).isNull().cast("long") * (1 << i) for i, c in enumerate(columns)), F.lit(0))
+    return F.struct(F.xxhash64(F.lit(0x5DEECE66), nulls, *cols).alias("h1"),
+                    F.xxhash64(F.lit(0x2545F491), nulls, *cols).alias("h2"))

@@ -18,6 +18,7 @@ from claimkit.functions.standardize import (
     standardize_province,
 )
 from claimkit.operators.profiling import audit, field_value_counts
+from claimkit.operators.rows import row_fingerprint
 from claimkit.plans.layers import is_valid, stage_claims
 
 
@@ -54,16 +55,15 @@ def file_load_summary(raw: DataFrame) -> DataFrame:
     """Per landed file: rows, distinct rows, rows passing validation and the
     parsed claim-date range.
 
-    One aggregation keyed by file.  The distinct count is exact over the
-    fifteen raw fields (a struct compares NULL equal to NULL); Spark plans it
-    as a partial de-duplication of (file, row) before the shuffle."""
-    staged = stage_claims(raw, keep=("source_file", "load_id", "loaded_at", *[
-        F.col(c).alias(f"_raw_{c}") for c in rules.CLAIM_FIELDS]))
-    raw_row = F.struct(*[F.col(f"_raw_{c}").alias(c) for c in rules.CLAIM_FIELDS])
+    One aggregation keyed by file.  Distinct rows are counted on a 128-bit
+    fingerprint of the fifteen raw fields (NULL positions included), so the
+    distinct step shuffles 16 bytes per row instead of the rows themselves."""
+    staged = stage_claims(raw, keep=("source_file", "load_id", "loaded_at",
+                                     row_fingerprint(rules.CLAIM_FIELDS).alias("_fp")))
     return (staged.groupBy("source_file").agg(
         F.min("load_id").alias("load_id"), F.min("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct(raw_row).alias("distinct_rows"),
+        F.count_distinct("_fp").alias("distinct_rows"),
         F.count_if(is_valid()).alias("valid_rows"),
         F.min("Claim_Date").alias("min_claim_date"), F.max("Claim_Date").alias("max_claim_date")))
 

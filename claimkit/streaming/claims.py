@@ -32,6 +32,7 @@ from claimkit.config import hadoop_path
 from claimkit.functions import rules
 from claimkit.functions.parse import parse_date
 from claimkit.operators.reports import MONEY_SUM, claim_month
+from claimkit.operators.rows import row_fingerprint
 from claimkit.plans.layers import keep_valid, stage_claims
 
 BATCH = "_batch_id"
@@ -63,17 +64,6 @@ def claim_stream(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 128-bit fingerprint of a row: two independently seeded 64-bit
-    hashes plus a bitmask of which columns are NULL (Spark's multi-column
-    hashes skip NULLs, so without the mask ('a', NULL) and (NULL, 'a')
-    would hash alike)."""
-    cols = [F.col(c) for c in columns]
-    nulls = sum((F.col(c).isNull().cast("long") * (1 << i) for i, c in enumerate(columns)), F.lit(0))
-    return F.struct(F.xxhash64(F.lit(0x5DEECE66), nulls, *cols).alias("h1"),
-                    F.xxhash64(F.lit(0x2545F491), nulls, *cols).alias("h2"))
-
-
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Distinct valid staged rows of a raw claim stream; a row seen in any
     earlier batch is not emitted again.

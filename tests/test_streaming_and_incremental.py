@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimkit import duckdb_sql as S
+from claimkit.operators.rows import row_fingerprint
 from claimkit.plans import incremental
 from claimkit.sources import tables
 from claimkit.streaming import claims as stream
@@ -108,6 +109,6 @@ def test_incremental_keeps_first_load_of_resent_rows(spark, small_dir):
 def test_fingerprint_tells_null_positions_apart(spark):
     # Made-up rows that differ only in where the NULL sits.
     df = spark.createDataFrame([("a", None), (None, "a"), ("a", None), ("", "a"), ("a", "")], "x string, y string")
-    fps = [tuple(r.fp) for r in df.select(stream.row_fingerprint(["x", "y"]).alias("fp")).collect()]
+    fps = [tuple(r.fp) for r in df.select(row_fingerprint(["x", "y"]).alias("fp")).collect()]
     assert fps[0] == fps[2]
     assert len({fps[0], fps[1], fps[3], fps[4]}) == 4
