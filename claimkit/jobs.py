@@ -469,7 +469,7 @@ def customer_policy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = (rows.filter(known & F.col("Policy_ID").isNotNull() & (F.col("Policy_ID") != ""))
              .select(F.col("Customer_ID").alias("node"), F.col("Policy_ID").alias("hub")))
     work = build.new_run_dir(spark, "customer_policy_components", data_dir)
-    comps = graph.with_component_sizes(graph.connected_components(spark, edges, nodes, work))
+    comps = graph.with_component_sizes(graph.connected_components(spark, edges, nodes, work), work)
     return comps.select(F.col("node").alias("Customer_ID"), "component", "component_size")
 
 

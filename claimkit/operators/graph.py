@@ -8,61 +8,61 @@ customer the smallest label among its policies.  Labels start as the
 customer ids, so on convergence each customer's label is the smallest
 customer id of its component.
 
-Each half-step is one join and one grouped min; a group policy with
-hundreds of thousands of members stays a single grouped min fed by
-map-side partial aggregates, and no step ever forms customer pairs.
+A group policy with hundreds of thousands of members, or the component it
+forms, is a hot key of every join below.  Each join therefore reads both of
+its sides from written tables: only between two plain shuffles can adaptive
+execution split a hot key over several tasks.  Grouped minima are partly
+aggregated before their shuffle, and no step forms customer pairs.
+
 Each round also jumps labels: a node whose label is another node takes
 that node's label when smaller, which halves label chains, so the number of
-rounds grows with the logarithm of a component's diameter.
-Labels are written to the shared checkpoint folder after every round, which
-keeps the lineage one round long so a lost executor recomputes only the
-last round.  Rounds continue until no label changes.
+rounds grows with the logarithm of a component's diameter.  The written
+tables lie in the shared checkpoint folder and keep the lineage one step
+long.  Labels only ever fall, so the rounds end by themselves.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, work_dir: str,
-                         max_rounds: int = 1000) -> DataFrame:
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, work_dir: str) -> DataFrame:
     """(node, component) for every node.
 
     edges: (node, hub) pairs linking nodes through hubs; nodes: (node) of
     every node, linked or not.  The component is the smallest node id
-    reachable through shared hubs.  Raises if `max_rounds` pass without
-    convergence rather than returning a partial answer."""
-    edges = edges.select("node", "hub").distinct()
-    path = f"{work_dir}/edges"
-    edges.write.mode("errorifexists").parquet(path)
-    edges = spark.read.parquet(path)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    for rnd in range(max_rounds):
-        hub_label = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
-        via_hubs = (edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("new")))
-        stepped = (labels.join(via_hubs, "node", "left")
-                   .select("node", "label",
-                           F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("step")))
-        # Pointer jump: the label's own current label, joined on the label
-        # (a component's label is a hot key; adaptive execution splits it).
-        hop = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
-        updated = (stepped.join(hop, "step", "left")
-                   .select("node", "label",
-                           F.least(F.col("step"), F.coalesce(F.col("hop"), F.col("step"))).alias("next")))
+    reachable through shared hubs."""
+    edges = _written(edges.select("node", "hub").distinct(), f"{work_dir}/edges")
+    labels = _written(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work_dir}/nodes")
+    for rnd in count():
         out = f"{work_dir}/round-{rnd:05d}"
-        updated.write.mode("errorifexists").parquet(out)
-        written = spark.read.parquet(out)
-        changed = written.filter(F.col("next") < F.col("label")).limit(1).count()
-        labels = written.select("node", F.col("next").alias("label"))
-        if changed == 0:
+        hub_label = _written(edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")),
+                             f"{out}/hubs")
+        via_hubs = _written(edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("new")),
+                            f"{out}/via")
+        stepped = _written(labels.join(via_hubs, "node", "left")
+                           .select("node", "label", F.least("label", F.coalesce("new", "label")).alias("step")),
+                           f"{out}/stepped")
+        hop = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
+        updated = _written(stepped.join(hop, "step", "left")
+                           .select("node", "label", F.least("step", F.coalesce("hop", "step")).alias("next")),
+                           f"{out}/labels")
+        labels = updated.select("node", F.col("next").alias("label"))
+        if updated.filter(F.col("next") < F.col("label")).isEmpty():
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
-def with_component_sizes(components: DataFrame) -> DataFrame:
-    """Add component_size.  Sizes are counted with map-side partial counts,
-    so a giant component is one pre-aggregated group, and joined back on the
-    component id (adaptive execution splits a skewed join partition)."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+def with_component_sizes(components: DataFrame, work_dir: str) -> DataFrame:
+    """Add component_size.  Sizes are counted with map-side partial counts
+    and written, so that the join back on the component id can be split."""
+    sizes = _written(components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")),
+                     f"{work_dir}/sizes")
     return components.join(sizes, "component").select("node", "component", "component_size")

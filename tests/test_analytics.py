@@ -59,7 +59,8 @@ def test_components_of_a_chain_and_a_star(spark):
     nodes = [(n,) for n, _ in edges] + [("lonely",)]
     e = spark.createDataFrame(edges, "node string, hub string")
     n = spark.createDataFrame(nodes, "node string")
-    out = graph.with_component_sizes(graph.connected_components(spark, e, n, tempfile.mkdtemp()))
+    work = tempfile.mkdtemp()
+    out = graph.with_component_sizes(graph.connected_components(spark, e, n, work), work)
     got = {r.node: (r.component, r.component_size) for r in out.collect()}
     assert got["d"] == ("a", 4) and got["a"] == ("a", 4)
     assert got["s29"] == ("s00", 30)
@@ -74,7 +75,8 @@ def test_components_of_a_long_chain(spark):
     edges = [(order[i], f"p{i}") for i in range(59)] + [(order[i + 1], f"p{i}") for i in range(59)]
     e = spark.createDataFrame(edges, "node string, hub string")
     n = spark.createDataFrame([(x,) for x in ids], "node string")
-    out = graph.with_component_sizes(graph.connected_components(spark, e, n, tempfile.mkdtemp()))
+    work = tempfile.mkdtemp()
+    out = graph.with_component_sizes(graph.connected_components(spark, e, n, work), work)
     assert {(r.component, r.component_size) for r in out.collect()} == {("c00", 60)}
 
 
