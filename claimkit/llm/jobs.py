@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimkit.llm import packing
+from claimkit.llm import packing, simhash
 from claimkit.llm.shared import documents
 
 
@@ -19,3 +20,10 @@ def vocabulary_path() -> str:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     return packing.pack(documents(spark, data_dir), vocabulary_path(), limit=1024, end_id=2)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint over three-word shingles and its
+    group of near-duplicates."""
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir), words=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
