@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimkit.llm import packing, simhash
+from claimkit.llm import language, lines, packing, simhash
 from claimkit.llm.shared import documents
 
 
@@ -17,6 +17,25 @@ def vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def fold(parts: int):
+    """Which of `parts` equal folds a document falls in, by a checksum of its
+    id; -1 for documents without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three of four folds."""
+    held_out = fold(4) == 2
+    found = language.predict_languages(documents(spark, data_dir).select("doc_id", "text", "lang"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def remove_cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that ten or more sites carry."""
+    found = lines.remove_boilerplate(documents(spark, data_dir).select("doc_id", "text", "source"), min_sites=10)
+    return found.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     return packing.pack(documents(spark, data_dir), vocabulary_path(), limit=1024, end_id=2)
