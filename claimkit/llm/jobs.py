@@ -8,8 +8,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimkit.llm import language, lines, packing, simhash
+from claimkit.llm import benchmark, language, lines, packing, simhash
 from claimkit.llm.shared import documents
+from claimkit.sources.tables import read_table
 
 
 def vocabulary_path() -> str:
@@ -30,6 +31,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, also with other values."""
+    leaks = benchmark.find_leaks(documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return leaks.select("doc_id", "item_id", "start", "copies", "similarity")
+
+
 def remove_cross_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that ten or more sites carry."""
     found = lines.remove_boilerplate(documents(spark, data_dir).select("doc_id", "text", "source"), min_sites=10)
