@@ -4,12 +4,13 @@ over the whole table it is meant for."""
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimkit.llm import benchmark, language, lines, packing, simhash
-from claimkit.llm.shared import documents
+from claimkit.llm import benchmark, exact, language, lines, packing, simhash, toxicity, warc
+from claimkit.llm.shared import documents, run_folder
 from claimkit.sources.tables import read_table
 
 
@@ -24,6 +25,18 @@ def fold(parts: int):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of exact duplicates and whether it stays."""
+    return exact.duplicate_groups(documents(spark, data_dir))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and read every record back."""
+    path = f"{run_folder(spark, 'warc')}/archive"
+    warc.write_archive(read_table(spark, data_dir, "pages"), path, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from three of four folds."""
     held_out = fold(4) == 2
@@ -53,3 +66,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     group of near-duplicates."""
     groups = simhash.near_duplicate_groups(documents(spark, data_dir), words=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four of five
+    folds; one of the four sets the threshold."""
+    part = fold(5)
+    scores = toxicity.score_toxicity(documents(spark, data_dir), read_table(spark, data_dir, "labels"),
+                                     learn_from=part.isin(1, 2, 3), calibrate_on=part == 4)
+    return scores.select("doc_id", (part == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -59,7 +59,7 @@ def slots(codes: np.ndarray) -> list[np.ndarray]:
     return [(mixed >> np.uint64(64 - 20 * (i + 1)) & np.uint64(SLOTS - 1)).astype(np.int64) for i in range(PROBES)]
 
 
-def _count_grams(batches):
+def count_grams(batches):
     """(lang, gram, n) of blocks of texts; rows (lang, text)."""
     schema = pa.schema([("lang", pa.string()), ("gram", pa.int64()), ("n", pa.int64())])
     held: dict[str, list[np.ndarray]] = {}
@@ -121,7 +121,7 @@ def fit(texts: DataFrame) -> LanguageFilter:
     spark = texts.sparkSession
     folder = run_folder(spark, "language")
     counts = written(texts.filter("lang is not null").select(F.col("lang").cast("string"), F.col("text").cast("string"))
-                     .mapInArrow(_count_grams, "lang string, gram long, n long")
+                     .mapInArrow(count_grams, "lang string, gram long, n long")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), f"{folder}/counts")
     # One row per language.
     totals = sorted((r.lang, number, r.n) for number, r in
