@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimkit.llm import benchmark, exact, language, lines, packing, simhash, toxicity, warc
+from claimkit.llm import benchmark, exact, language, lines, packing, secrets, simhash, toxicity, warc
 from claimkit.llm.shared import documents, run_folder
 from claimkit.sources.tables import read_table
 
@@ -25,6 +25,18 @@ def fold(parts: int):
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(-1))
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts of the known kinds, and all spans."""
+    found = secrets.scan(documents(spark, data_dir))
+
+    def count(kind: str):
+        return F.array_size(F.filter("known", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.span_list("known"), 256).alias("base_sha256"),
+                        secrets.span_list("spans").alias("spans"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of exact duplicates and whether it stays."""
     return exact.duplicate_groups(documents(spark, data_dir))
