@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimkit.llm import benchmark, exact, language, lines, packing, secrets, simhash, toxicity, warc
+from claimkit.llm import benchmark, exact, language, lines, packing, secrets, simhash, substrings, toxicity, warc
 from claimkit.llm.shared import documents, run_folder
 from claimkit.sources.tables import read_table
 
@@ -73,6 +73,13 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(documents(spark, data_dir), vocabulary_path(), limit=1024, end_id=2)
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without passages of 35 words or more
+    that occur elsewhere, and the checksum of what is left."""
+    left = substrings.remove_repeats(documents(spark, data_dir), least=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint over three-word shingles and its
     group of near-duplicates."""
