@@ -53,13 +53,17 @@ def _category(x: str) -> str:
 
 
 def _province(x: str) -> str:
-    groups = [
-        ("western cape', 'wc", "Western Cape"), ("eastern cape', 'ec", "Eastern Cape"),
-        ("free state', 'fs", "Free State"), ("gauteng', 'gp", "Gauteng"),
-        ("kwazulu-natal', 'kwazulu natal', 'kzn", "KwaZulu-Natal"), ("limpopo', 'lp", "Limpopo"),
-        ("mpumalanga', 'mp", "Mpumalanga"), ("north west', 'nw", "North West"),
-    ]
-    whens = " ".join(f"WHEN lower({_t(x)}) IN ('{a}') THEN '{p}'" for a, p in groups)
+    spellings = {
+        "Western Cape": ("western cape", "wc"),
+        "Eastern Cape": ("eastern cape", "ec"),
+        "Free State": ("free state", "fs"),
+        "Gauteng": ("gauteng", "gp"),
+        "KwaZulu-Natal": ("kwazulu-natal", "kwazulu natal", "kzn"),
+        "Limpopo": ("limpopo", "lp"),
+        "Mpumalanga": ("mpumalanga", "mp"),
+        "North West": ("north west", "nw"),
+    }
+    whens = " ".join(f"WHEN lower({_t(x)}) IN {texts} THEN '{name}'" for name, texts in spellings.items())
     return f"CASE WHEN {x} IS NULL OR {_t(x)} = '' THEN 'Unknown' {whens} ELSE {_title(_t(x))} END"
 
 
@@ -352,6 +356,23 @@ CLAIMS_ROLLUP_SQL = _on_clean(
     f"SELECT 'province', Province, NULL, count(*), {_SUM} FROM clean GROUP BY 2 UNION ALL "
     f"SELECT 'type', NULL, Policy_Type, count(*), {_SUM} FROM clean GROUP BY 3 UNION ALL "
     f"SELECT 'all', NULL, NULL, count(*), {_SUM} FROM clean")
+RISK_RANKING_SQL = _on_clean(
+    "SELECT dimension, segment, num_claims, total_claim_amount, fraud_claims, " + ", ".join(
+        f"CAST(rank() OVER (PARTITION BY dimension ORDER BY {by} DESC) AS INTEGER) AS {name}" for name, by in (
+            ("claims_position", "num_claims"), ("value_position", "total_claim_amount"), ("fraud_position", "fraud_claims")))
+    + " FROM (" + " UNION ALL ".join(
+        f"SELECT '{name}' AS dimension, {key} AS segment, count(*) AS num_claims, {_SUM} AS total_claim_amount, "
+        f"count(*) FILTER (WHERE {_FRAUD}) AS fraud_claims FROM clean GROUP BY 2" for name, key in (
+            ("Policy_Type", "Policy_Type"), ("Province", "Province"), ("age_band", _band()), ("Gender", "Gender"))) + ")")
+PROVINCE_CLAIM_SURGES_SQL = _on_clean(
+    f"SELECT Province, claim_month, num_claims, total_claim_amount, baseline_claims, "
+    f"num_claims / nullif(baseline_claims, 0) AS surge_ratio FROM ("
+    f"SELECT p.*, CASE WHEN claim_month >= strftime((SELECT min(Claim_Date) FROM clean f WHERE f.Province = p.Province) "
+    f"+ INTERVAL 12 MONTH, '%Y-%m') THEN (SELECT count(*) FROM clean c WHERE c.Province = p.Province "
+    f"AND date_trunc('month', c.Claim_Date) >= strptime(p.claim_month || '-01', '%Y-%m-%d') - INTERVAL 12 MONTH "
+    f"AND date_trunc('month', c.Claim_Date) < strptime(p.claim_month || '-01', '%Y-%m-%d')) / 12.0::DOUBLE END AS baseline_claims "
+    f"FROM (SELECT Province, {_month()} AS claim_month, count(*) AS num_claims, {_SUM} AS total_claim_amount "
+    f"FROM clean WHERE Claim_Date IS NOT NULL GROUP BY 1, 2) p)")
 FRAUD_MATRIX_SQL = _on_clean(
     f"SELECT Province, Policy_Type, count(*) AS num_claims, count(*) FILTER (WHERE {_FRAUD}) AS fraud_claims, "
     f"CAST(count(*) FILTER (WHERE {_FRAUD}) AS DOUBLE) / count(*) AS fraud_rate FROM clean GROUP BY 1, 2")

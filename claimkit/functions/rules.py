@@ -41,6 +41,17 @@ PROVINCE_ALIASES = {
     "north west": "North West", "nw": "North West",
 }
 
+# Standardised labels that claims are expected to carry.  Staging keeps other
+# text as written; models treat it as one label of its own.
+LISTED = {
+    "Gender": ("Male", "Female", "Unknown"),
+    "Province": ("Western Cape", "Eastern Cape", "Northern Cape", "Free State", "Gauteng", "KwaZulu-Natal",
+                 "Limpopo", "Mpumalanga", "North West", "Unknown"),
+    "Policy_Type": ("Health", "Life", "Home", "Property", "Motor Vehicle", "Funeral", "Unknown"),
+    "Policy_Status": ("Active", "Lapsed", "Cancelled", "Canceled", "Suspended", "Unknown"),
+    "Claim_Status": ("Approved", "Rejected", "Declined", "Pending", "Under Review", "Unknown"),
+}
+
 # Fraud flag spellings, compared lower-cased after trimming spaces.
 FRAUD_FLAG_ALIASES = {
     "yes": "Yes", "y": "Yes", "1": "Yes",

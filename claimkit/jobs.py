@@ -40,7 +40,7 @@ def raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged claims of the current feed, derived lazily; callers that need
     few columns read only those from the feed."""
-    return layers.stage_claims(tables.spread(raw_claims(spark, data_dir)))
+    return layers.stage_claims(raw_claims(spark, data_dir))
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def _distinct_texts(raw: DataFrame, fields) -> DataFrame:
 def stage_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged table (one standardised row per raw row) and return it."""
     out = build.new_run_dir(spark, "stage_claims", data_dir)
-    raw = tables.spread(raw_claims(spark, data_dir))
+    raw = raw_claims(spark, data_dir)
     return spark.read.parquet(build.build_staged(spark, raw, out))
 
 
@@ -78,7 +78,7 @@ def clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean table of the current feed with audits before and after,
     commit it as the version reports read, and return the clean rows."""
     built = materialize.build_clean_version(spark, data_dir)
-    return spark.read.parquet(built.clean)
+    return spark.read.parquet(built.clean).select(*rules.CLAIM_FIELDS)
 
 
 def rejected_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,9 @@ def audit_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_clean_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column position, name and SQL type of the clean table (from the
-    footer of the committed clean build; no rows are read)."""
-    schema = clean(spark, data_dir).schema
+    """Column position, name and SQL type of the clean table (from its plan;
+    no rows are read)."""
+    schema = layers.clean_claims(layers.stage_claims(raw_claims(spark, data_dir))).schema
     data = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(data, "position int, col_name string, data_type string")
 
@@ -167,6 +167,20 @@ def raw_dates_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.preview(raw_claims(spark, data_dir), 50, columns=list(rules.DATE_FIELDS))
 
 
+def _preview_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
+    """Twenty rows of a layer, read through the SQL views of the layers."""
+    layers.register_views(raw_claims(spark, data_dir), prefix="claims_")
+    return spark.sql(f"SELECT * FROM claims_{layer} LIMIT 20")
+
+
+def preview_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _preview_layer(spark, data_dir, "staged")
+
+
+def preview_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _preview_layer(spark, data_dir, "clean")
+
+
 def profile_raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.raw_profile(raw_claims(spark, data_dir))
 
@@ -217,19 +231,19 @@ def unknown_customer_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unparsed_values(tables.spread(raw_claims(spark, data_dir)))
+    return quality.unparsed_values(raw_claims(spark, data_dir))
 
 
 def unmapped_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unmapped_categories(tables.spread(raw_claims(spark, data_dir)))
+    return quality.unmapped_categories(raw_claims(spark, data_dir))
 
 
 def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.file_load_summary(tables.spread(raw_claims(spark, data_dir)))
+    return quality.file_load_summary(raw_claims(spark, data_dir))
 
 
 def late_claim_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.late_claim_arrivals(tables.spread(raw_claims(spark, data_dir)))
+    return quality.late_claim_arrivals(raw_claims(spark, data_dir))
 
 
 # --- claims reports ---------------------------------------------------------
@@ -341,6 +355,14 @@ def claims_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.claims_rollup(clean(spark, data_dir))
 
 
+def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.risk_ranking(clean(spark, data_dir))
+
+
+def province_claim_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.province_surges(clean(spark, data_dir))
+
+
 def fraud_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fraud_matrix(clean(spark, data_dir))
 
@@ -367,19 +389,12 @@ def ingest_claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse broker lines by each file's header, write the quarantine of
     malformed lines and the raw claims table, and return the raw rows."""
     out = build.new_run_dir(spark, "ingest_claim_files", data_dir)
-    classified = broker_csv.classify_lines(tables.spread(tables.read_claim_feed_lines(spark, data_dir)))
-    classified_path = build.write_table(classified.drop("tokens"), f"{out}/classified")
-    lines = spark.read.parquet(classified_path)
-    build.write_table(lines.filter(F.col("reason").isNotNull())
-                      .select("source_file", "line_no", "line", "reason"), f"{out}/quarantine")
-    raw = (lines.filter(F.col("reason").isNull())
-           .select("source_file", "line_no", "loaded_at",
-                   *broker_csv.map_by_header(F.col("fields"), F.col("header"))))
-    return spark.read.parquet(build.write_table(raw, f"{out}/raw_claims"))
+    raw, _ = broker_csv.write_ingested(tables.read_claim_feed_lines(spark, data_dir), out)
+    return raw
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broker_csv.quarantine_lines(tables.spread(tables.read_claim_feed_lines(spark, data_dir)))
+    return broker_csv.quarantine_lines(tables.read_claim_feed_lines(spark, data_dir))
 
 
 def read_claims_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +404,7 @@ def read_claims_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_claims_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broker rows mapped by header, with each claim field cast to the type
     all its values read as (raw claim text is dirty, so most stay text)."""
-    lines = tables.spread(tables.read_claim_feed_lines(spark, data_dir))
+    lines = tables.read_claim_feed_lines(spark, data_dir)
     # Inference reads the rows once and the cast reads them again: parse
     # once into a written table and read that twice.
     out = build.new_run_dir(spark, "read_claims_inferred", data_dir)
@@ -410,9 +425,7 @@ def _feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1000
 def stream_clean_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the feed as a stream into an append-only clean table."""
     out = job_dir(spark, f"stream_clean_claims-v{stream.STATE_VERSION}", data_dir)
-    cleaned = stream.clean_stream(_feed_stream(spark, data_dir))
-    stream.run_available(cleaned, f"{out}/checkpoint", sink_path=f"{out}/clean")
-    return spark.read.schema(cleaned.schema).parquet(f"{out}/clean")
+    return stream.clean_available(_feed_stream(spark, data_dir), out)
 
 
 def _stream_aggregate(spark: SparkSession, data_dir: str, job: str, agg: DataFrame, keys) -> DataFrame:
@@ -422,15 +435,23 @@ def _stream_aggregate(spark: SparkSession, data_dir: str, job: str, agg: DataFra
     return stream.latest(spark, f"{out}/changes", agg.schema, keys)
 
 
+def _clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean stream's table, brought up to date, as a stream: claims are
+    cleaned and de-duplicated once for every report that follows them."""
+    out = job_dir(spark, f"stream_clean_claims-v{stream.STATE_VERSION}", data_dir)
+    cleaned = stream_clean_claims(spark, data_dir)
+    return spark.readStream.schema(cleaned.schema).parquet(f"{out}/clean")
+
+
 def stream_claims_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and value per province, kept current as files stream in."""
-    agg = stream.province_totals(stream.clean_stream(_feed_stream(spark, data_dir)))
+    agg = stream.province_totals(_clean_stream(spark, data_dir))
     return _stream_aggregate(spark, data_dir, "stream_claims_by_province", agg, ["Province"])
 
 
 def stream_monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean claims per claim month, late arrivals counted in their month."""
-    agg = stream.month_counts(stream.clean_stream(_feed_stream(spark, data_dir)))
+    agg = stream.month_counts(_clean_stream(spark, data_dir))
     return _stream_aggregate(spark, data_dir, "stream_monthly_claims", agg, ["claim_month"])
 
 
@@ -500,24 +521,23 @@ def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.anomaly_scores(clean(spark, data_dir))
+    return models.anomaly_scores(clean(spark, data_dir), build.new_run_dir(spark, "claim_anomaly_scores", data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.segment_customers(clean(spark, data_dir))
+    return models.segment_customers(clean(spark, data_dir), build.new_run_dir(spark, "customer_segments", data_dir))
 
 
 # --- further reports ------------------------------------------------------------------
 
 def claims_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data quality per sending branch (the code at the end of file names)."""
-    return quality.branch_quality(tables.spread(raw_claims(spark, data_dir)))
+    return quality.branch_quality(raw_claims(spark, data_dir))
 
 
 def resent_claim_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims re-sent with another status or amount: first and latest version."""
-    loads = incremental.first_loads(tables.spread(raw_claims(spark, data_dir)))
-    return reports.resent_claim_changes(loads)
+    return reports.resent_claim_changes(materialize.clean_loads(spark, data_dir))
 
 
 def premium_to_claim_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,5 +547,4 @@ def premium_to_claim_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of days from claim date to first load per branch and policy type."""
-    loads = incremental.first_loads(tables.spread(raw_claims(spark, data_dir)))
-    return quality.claim_lag_distribution(loads)
+    return quality.claim_lag_distribution(materialize.clean_loads(spark, data_dir))

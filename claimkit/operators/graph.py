@@ -34,6 +34,18 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def labels_through_hubs(edges: DataFrame, hub_label: DataFrame) -> DataFrame:
+    """(node, new): the smallest label among each node's hubs."""
+    return edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("new"))
+
+
+def jump(stepped: DataFrame) -> DataFrame:
+    """(node, label, next): each node takes its label's own label if smaller."""
+    hop = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
+    return (stepped.join(hop, "step", "left")
+            .select("node", "label", F.least("step", F.coalesce("hop", "step")).alias("next")))
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame, work_dir: str) -> DataFrame:
     """(node, component) for every node.
 
@@ -46,15 +58,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
         out = f"{work_dir}/round-{rnd:05d}"
         hub_label = _written(edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")),
                              f"{out}/hubs")
-        via_hubs = _written(edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("new")),
-                            f"{out}/via")
+        via_hubs = _written(labels_through_hubs(edges, hub_label), f"{out}/via")
         stepped = _written(labels.join(via_hubs, "node", "left")
                            .select("node", "label", F.least("label", F.coalesce("new", "label")).alias("step")),
                            f"{out}/stepped")
-        hop = stepped.select(F.col("node").alias("step"), F.col("step").alias("hop"))
-        updated = _written(stepped.join(hop, "step", "left")
-                           .select("node", "label", F.least("step", F.coalesce("hop", "step")).alias("next")),
-                           f"{out}/labels")
+        updated = _written(jump(stepped), f"{out}/labels")
         labels = updated.select("node", F.col("next").alias("label"))
         if updated.filter(F.col("next") < F.col("label")).isEmpty():
             return labels.withColumnRenamed("label", "component")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimkit.functions import rules
-from claimkit.operators.rows import top_k
+from claimkit.operators.rows import positions, top_k
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -213,18 +213,54 @@ def dashboard_facts(clean: DataFrame) -> DataFrame:
 
 def claims_rollup(clean: DataFrame) -> DataFrame:
     """Counts and values per (Province, Policy_Type), per Province, per
-    Policy_Type and overall, from one CUBE over the two keys (its four grouping sets are exactly
-    these levels).
-
-    Staged Province and Policy_Type are never NULL, so a NULL key only marks
-    a subtotal; `grouping_id` names the level."""
-    agg = clean.cube("Province", "Policy_Type").agg(
-        F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("num_claims"),
-        total().alias("total_claim_amount"))
-    level = (F.when(F.col("_g") == 0, "province_type").when(F.col("_g") == 1, "province")
-             .when(F.col("_g") == 2, "type").otherwise("all"))
-    return agg.select(level.alias("level"), "Province", "Policy_Type", "num_claims", "total_claim_amount")
+    Policy_Type and overall.
+
+    Claims are first summed per pair, so that the grouping sets repeat a few
+    sums and not every claim.  The overall row comes from a global
+    aggregate, which gives one row also when there are no claims.  Staged
+    Province and Policy_Type are never NULL, so a NULL key only marks a
+    subtotal; `grouping_id` names the level."""
+    pairs = clean.groupBy("Province", "Policy_Type").agg(F.count(F.lit(1)).alias("n"), total().alias("amount"))
+    sums = [F.coalesce(F.sum("n"), F.lit(0)).alias("num_claims"), total("amount").alias("total_claim_amount")]
+    level = F.when(F.col("_g") == 0, "province_type").when(F.col("_g") == 1, "province").otherwise("type")
+    parts = (pairs.cube("Province", "Policy_Type").agg(F.grouping_id().alias("_g"), *sums).filter("_g < 3")
+             .select(level.alias("level"), "Province", "Policy_Type", "num_claims", "total_claim_amount"))
+    nothing = F.lit(None).cast("string")
+    return parts.unionByName(pairs.agg(*sums).select(
+        F.lit("all").alias("level"), nothing.alias("Province"), nothing.alias("Policy_Type"),
+        "num_claims", "total_claim_amount"))
+
+
+def risk_ranking(clean: DataFrame) -> DataFrame:
+    """Every policy type, province, age band and gender with its position in
+    its dimension by claims, value and fraud; ties share a position.
+
+    One aggregate over all four keys together feeds the four dimensions, so
+    claims are read once; the positions are ranked over the few segments."""
+    keys = {"Policy_Type": F.col("Policy_Type"), "Province": F.col("Province"), "age_band": age_band(), "Gender": F.col("Gender")}
+    cells = clean.groupBy(*[k.alias(n) for n, k in keys.items()]).agg(
+        F.count(F.lit(1)).alias("n"), total().alias("amount"), F.count_if(fraud()).alias("frauds"))
+    each = F.inline(F.array(*[F.struct(F.lit(n).alias("dimension"), F.col(n).alias("segment")) for n in keys]))
+    segments = cells.select("n", "amount", "frauds", each).groupBy("dimension", "segment").agg(
+        F.sum("n").alias("num_claims"), total("amount").alias("total_claim_amount"), F.sum("frauds").alias("fraud_claims"))
+    return positions(segments, "dimension", {
+        "claims_position": "num_claims", "value_position": "total_claim_amount", "fraud_position": "fraud_claims"})
+
+
+def province_surges(clean: DataFrame, months: int = 12) -> DataFrame:
+    """Claims per province and month against the monthly mean of the `months`
+    calendar months before, to find surges such as those after floods."""
+    dated = clean.filter(F.col("Claim_Date").isNotNull())
+    number = (F.year("Claim_Date") * 12 + F.month("Claim_Date")).alias("month_no")
+    per = dated.groupBy("Province", claim_month().alias("claim_month"), number).agg(
+        F.count(F.lit(1)).alias("num_claims"), total().alias("total_claim_amount"))
+    by = Window.partitionBy("Province").orderBy("month_no")
+    before = F.coalesce(F.sum("num_claims").over(by.rangeBetween(-months, -1)), F.lit(0))
+    first = F.min("month_no").over(Window.partitionBy("Province"))
+    baseline = F.when(F.col("month_no") - first >= months, before.cast("double") / months)
+    return (per.withColumn("baseline_claims", baseline)
+            .select("Province", "claim_month", "num_claims", "total_claim_amount", "baseline_claims",
+                    rate(F.col("num_claims"), F.col("baseline_claims")).alias("surge_ratio")))
 
 
 def fraud_matrix(clean: DataFrame) -> DataFrame:

@@ -78,16 +78,12 @@ def hash_sample(df: DataFrame, fraction: float, seed: int, columns: Sequence[str
     return df.filter(u < F.lit(fraction))
 
 
-def sort_report(df: DataFrame, by: str, descending: bool = True, ties: Sequence[str] = (),
-                position: str | None = "position") -> DataFrame:
-    """A small report sorted by one measure, ties broken by `ties`, with a
-    1-based position column so the order survives any later shuffle.  The
-    position window is un-partitioned: use it on aggregated results only."""
-    key = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_first()
-    order = [key, *[F.col(t).asc_nulls_first() for t in ties]]
-    if position is None:
-        return df.orderBy(*order)
-    return df.select(F.row_number().over(Window.orderBy(*order)).alias(position), *df.columns)
+def positions(df: DataFrame, within: str, measures: dict[str, str]) -> DataFrame:
+    """A report with the position of each row among those that share `within`:
+    one column for each measure, largest first.  Ties share a position, and
+    the next one is skipped."""
+    return df.select("*", *[F.rank().over(Window.partitionBy(within).orderBy(F.col(by).desc_nulls_last())).alias(name)
+                            for name, by in measures.items()])
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimkit.config import job_dir
-from claimkit.plans.layers import clean_claims, rejected_claims, stage_claims
+from claimkit.plans.layers import first_loads, rejected_claims, stage_claims
 from claimkit.plans.quality import audit_layer
 
 
@@ -52,12 +52,14 @@ def build_clean(spark: SparkSession, raw: DataFrame, out_dir: str) -> CleanBuild
     The staged rows are not written: the staged audit reads only the six
     raw fields its rules need (the scan prunes the rest), and the clean table
     is built from the raw rows in one pass, so no full copy of the input is
-    written and read back.  The clean audit reads the written clean table."""
+    written and read back.  The clean audit reads the written clean table.
+    Each clean row carries its first load, which the same de-duplication
+    shuffle finds; reports that do not need it never read those columns."""
     audit_staged = write_table(audit_layer(stage_claims(raw)), f"{out_dir}/audit_staged")
     # Sorting each output partition by claim date (no shuffle) gives row
     # groups narrow date ranges, so period filters of reports skip most of
     # them through the Parquet statistics.
-    clean = clean_claims(stage_claims(raw)).sortWithinPartitions("Claim_Date")
+    clean = first_loads(raw).sortWithinPartitions("Claim_Date")
     clean_path = write_table(clean, f"{out_dir}/clean")
     audit_clean = write_table(audit_layer(spark.read.parquet(clean_path)), f"{out_dir}/audit_clean")
     return CleanBuild(audit_staged, clean_path, audit_clean)

@@ -2,9 +2,11 @@
 
 The table is a folder of batches.  A run:
 
-1. reads the files already loaded, from the file lists of committed batches;
-2. takes the feed rows of files not loaded yet (optionally only the first
-   `max_files` of them in loaded_at, source_file order);
+1. reads the files already loaded, from the file lists of committed batches,
+   and finds the feed's other files from its load columns alone (optionally
+   only the first `max_files` of them in loaded_at, source_file order);
+2. takes those files' rows.  Their smallest load time bounds the scan of the
+   wide rows, so what was loaded long before is skipped by its statistics;
 3. stages and validates them and collapses them to distinct rows, keeping
    for each row its first load (smallest loaded_at, then source_file);
 4. drops rows already in the table (a null-safe anti-join over all fifteen
@@ -21,6 +23,10 @@ Readers take only committed batches (a partition filter on the batch id),
 so a run that stops part way leaves rows no reader sees; the next run loads
 the same files again under a new batch id.  Nothing is ever overwritten or
 deleted, and a run with no new files writes nothing.
+
+Every batch adds small files to the months it touches.  After `MERGE_AFTER`
+batches their rows and file lists are written once more as one merged batch,
+which readers take in place of all before it.
 """
 
 from __future__ import annotations
@@ -33,9 +39,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from claimkit.config import hadoop_path
 from claimkit.functions import rules
-from claimkit.plans.layers import keep_valid, stage_claims
+from claimkit.plans.layers import first_loads
 
 COMMITTED = "_COMMITTED"
+MERGED = "_MERGED"
+MERGE_AFTER = 50
 # Version of the table layout; a table written under another layout lives
 # in another folder.
 LAYOUT_VERSION = 2
@@ -44,25 +52,48 @@ BATCH = "batch"
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Ids of committed batches, in batch order."""
+    """Ids of the committed batches that make up the table, in batch order:
+    the last merged one and those after it."""
     fs, _, jvm = hadoop_path(spark, table_dir)
     root = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches")
     if not fs.exists(root):
         return []
     out = []
-    for st in fs.listStatus(root):
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMITTED)):
-            out.append(st.getPath().getName())
-    return sorted(out)
+    for path in sorted((st.getPath() for st in fs.listStatus(root)), key=lambda p: p.getName(), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, COMMITTED)):
+            out.append(path.getName())
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, MERGED)):
+                break
+    return out[::-1]
+
 
+def _new_batch(batches: list[str]) -> str:
+    last = int(batches[-1].split("-")[0]) if batches else 0
+    return f"{last + 1:09d}-{uuid.uuid4().hex[:8]}"
 
-def first_loads(feed: DataFrame) -> DataFrame:
-    """Distinct valid staged rows of `feed`, each with its first load."""
-    staged = keep_valid(stage_claims(feed, keep=("loaded_at", "source_file")))
-    first = F.min(F.struct("loaded_at", "source_file")).alias("_first")
-    return (staged.groupBy(*rules.CLAIM_FIELDS).agg(first)
-            .select(*rules.CLAIM_FIELDS, F.col("_first.loaded_at").alias("first_loaded_at"),
-                    F.col("_first.source_file").alias("first_source_file")))
+
+def _mark(spark: SparkSession, table_dir: str, batch: str, *markers: str) -> None:
+    fs, _, jvm = hadoop_path(spark, table_dir)
+    for marker in markers:
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches/{batch}/{marker}"), False).close()
+
+
+def _append(rows: DataFrame, table_dir: str, batch: str) -> None:
+    """Write a batch's rows.  They are range-partitioned by (month, claim), so
+    each task writes one or two month folders instead of a small file in every
+    month it holds; a large month still spreads over several tasks."""
+    (rows.repartitionByRange(MONTH, "Claim_ID").withColumn(BATCH, F.lit(batch)).write.mode("append")
+     .partitionBy(MONTH, BATCH).parquet(f"{table_dir}/rows"))
+
+
+def merge_batches(spark: SparkSession, feed: DataFrame, table_dir: str) -> None:
+    """Write the table's batches as one and commit it in their place.  A merge
+    that stops part way changes nothing."""
+    batches = committed_batches(spark, table_dir)
+    batch = _new_batch(batches)
+    _loaded_files(spark, table_dir, batches).write.parquet(f"{table_dir}/batches/{batch}/files")
+    _append(_rows(spark, table_dir, feed, batches).drop(BATCH), table_dir, batch)
+    _mark(spark, table_dir, batch, MERGED, COMMITTED)
 
 
 def _stored_schema(feed: DataFrame) -> StructType:
@@ -80,26 +111,35 @@ def _loaded_files(spark: SparkSession, table_dir: str, batches: list[str]) -> Da
     return spark.read.parquet(*[f"{table_dir}/batches/{b}/files" for b in batches])
 
 
+def rows_of(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """The feed's rows of some files (source_file, loaded_at).  Their smallest
+    load time is a plain value in the filter, which the scan can use."""
+    kind = feed.schema["loaded_at"].dataType
+    since = files.agg(F.min("loaded_at").cast("string")).first()[0]
+    return (feed.filter(F.col("loaded_at") >= F.lit(since).cast(kind))
+            .join(files.select("source_file"), "source_file", "left_semi"))
+
+
 def load_new_files(spark: SparkSession, feed: DataFrame, table_dir: str,
                    max_files: int | None = None) -> int:
     """Run one load; return the number of files it loaded (0 when none)."""
     table_dir = table_dir.rstrip("/")
     batches = committed_batches(spark, table_dir)
-    pending = feed
+    if len(batches) >= MERGE_AFTER:
+        merge_batches(spark, feed, table_dir)
+        batches = committed_batches(spark, table_dir)
+    files = feed.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
     if batches:
-        loaded = _loaded_files(spark, table_dir, batches).select("source_file")
-        pending = feed.join(loaded, "source_file", "left_anti")
-    files = pending.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
+        files = files.join(_loaded_files(spark, table_dir, batches).select("source_file"), "source_file", "left_anti")
     if max_files is not None:
         files = files.orderBy("loaded_at", "source_file").limit(max_files)
     if files.isEmpty():
         return 0
-    batch = f"{len(batches) + 1:09d}-{uuid.uuid4().hex[:8]}"
+    batch = _new_batch(batches)
     files_path = f"{table_dir}/batches/{batch}/files"
     files.write.mode("errorifexists").parquet(files_path)
     files = spark.read.parquet(files_path)
-    new_rows = (first_loads(pending.join(files.select("source_file"), "source_file", "left_semi"))
-                .withColumn(MONTH, F.date_format("Claim_Date", "yyyy-MM")))
+    new_rows = (first_loads(rows_of(feed, files)).withColumn(MONTH, F.date_format("Claim_Date", "yyyy-MM")))
     if batches:
         # The candidates are read twice (their months, then the check), so
         # they are written once into the batch folder rather than recomputed.
@@ -114,13 +154,8 @@ def load_new_files(spark: SparkSession, feed: DataFrame, table_dir: str,
         old = _rows(spark, table_dir, feed, batches).filter(touched).select(MONTH, *rules.CLAIM_FIELDS)
         keys = (MONTH, *rules.CLAIM_FIELDS)
         new_rows = new_rows.join(old, [new_rows[c].eqNullSafe(old[c]) for c in keys], "left_anti")
-    # Range-partition by (month, claim) so each task writes one or two month
-    # folders instead of a small file in every month it holds; a large
-    # month still spreads over several tasks.
-    (new_rows.repartitionByRange(MONTH, "Claim_ID").withColumn(BATCH, F.lit(batch)).write.mode("append")
-     .partitionBy(MONTH, BATCH).parquet(f"{table_dir}/rows"))
-    fs, _, jvm = hadoop_path(spark, files_path)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches/{batch}/{COMMITTED}"), False).close()
+    _append(new_rows, table_dir, batch)
+    _mark(spark, table_dir, batch, COMMITTED)
     return files.count()
 
 

@@ -102,6 +102,16 @@ def clean_claims(staged: DataFrame) -> DataFrame:
     return dedupe(keep_valid(staged.select(*rules.CLAIM_FIELDS)))
 
 
+def first_loads(feed: DataFrame) -> DataFrame:
+    """The clean claims of `feed`, each with the load it first came in: the
+    smallest loaded_at, then source_file, of the rows that stage to it."""
+    staged = keep_valid(stage_claims(feed, keep=("loaded_at", "source_file")))
+    first = F.min(F.struct("loaded_at", "source_file")).alias("_first")
+    return (staged.groupBy(*rules.CLAIM_FIELDS).agg(first)
+            .select(*rules.CLAIM_FIELDS, F.col("_first.loaded_at").alias("first_loaded_at"),
+                    F.col("_first.source_file").alias("first_source_file")))
+
+
 def rejected_claims(staged: DataFrame) -> DataFrame:
     """Distinct staged rows that fail validation, with one flag per rule."""
     checks = validity_rules()

@@ -89,11 +89,10 @@ def classify_lines(lines: DataFrame, n_fields: int = len(rules.CLAIM_FIELDS)) ->
     """Every line after each file's line 1, with its file's header names and
     `reason`: NULL when the line is ingested, else the first of 'empty',
     'header', 'unterminated_quote', 'field_count' that applies."""
-    parsed = parse_lines(lines)
-    headers = (parsed.filter(F.col("line_no") == 1)
-               .select("source_file", _lower_names(field_values(split_tokens(strip_bom(F.col("body")))))
-                       .alias("header")))
-    data = parsed.filter(F.col("line_no") > 1).join(headers, "source_file", "left")
+    names = _lower_names(field_values(split_tokens(strip_bom(strip_line_end(F.col("line"))))))
+    headers = lines.filter(F.col("line_no") == 1).select("source_file", names.alias("header"))
+    # Raw lines are joined and parsed afterwards, so a shuffle moves each text once.
+    data = parse_lines(lines.filter(F.col("line_no") > 1).join(headers, "source_file", "left"))
     reason = (F.when(F.col("body") == "", F.lit("empty"))
               .when(_lower_names(F.col("fields")) == F.col("header"), F.lit("header"))
               .when(has_unterminated_quote(F.col("tokens")), F.lit("unterminated_quote"))
@@ -111,18 +110,35 @@ def map_by_header(fields: Column, header: Column, names: Sequence[str] = rules.C
     return out
 
 
+def _accepted(classified: DataFrame) -> DataFrame:
+    return (classified.filter(F.col("reason").isNull())
+            .select("source_file", "line_no", "loaded_at", *map_by_header(F.col("fields"), F.col("header"))))
+
+
+def _refused(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+
+
 def ingest_lines(lines: DataFrame) -> DataFrame:
     """Raw claim rows of every well-formed data line, fields by header name
     as text exactly as written; repeated lines stay."""
-    ok = classify_lines(lines).filter(F.col("reason").isNull())
-    return ok.select("source_file", "line_no", "loaded_at",
-                     *map_by_header(F.col("fields"), F.col("header")))
+    return _accepted(classify_lines(lines))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines after line 1 that cannot be ingested, with the reason."""
-    return (classify_lines(lines).filter(F.col("reason").isNotNull())
-            .select("source_file", "line_no", "line", "reason"))
+    return _refused(classify_lines(lines))
+
+
+def write_ingested(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the tables `raw_claims` and `quarantine` of all lines under
+    `out_dir` and return both.  Lines are parsed once, into a written table."""
+    read = lines.sparkSession.read.parquet
+    classify_lines(lines).drop("tokens", "body").write.mode("errorifexists").parquet(f"{out_dir}/classified")
+    classified = read(f"{out_dir}/classified")
+    for name, rows in (("raw_claims", _accepted(classified)), ("quarantine", _refused(classified))):
+        rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return read(f"{out_dir}/raw_claims"), read(f"{out_dir}/quarantine")
 
 
 def headerless_fields(lines: DataFrame) -> DataFrame:

@@ -32,19 +32,3 @@ def read_claim_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup from a lower-case province spelling to a province name."""
     return read_table(spark, data_dir, PROVINCE_ALIASES)
-
-
-def spread(df: DataFrame, under: int = 4) -> DataFrame:
-    """Spread a badly under-split input over the cluster before heavy
-    per-row work.
-
-    An input that scans as at least 1/`under` as many splits as the cluster
-    has cores is returned as it is: a shuffle of all its rows would cost
-    more than the parallelism it gains, and a large input already scans as
-    thousands of splits.  A small one (a single file with one row group
-    scans as one task) is redistributed round-robin over the default
-    parallelism so the parsing of its rows does not run on one core."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * under > target:
-        return df
-    return df.repartition(target)

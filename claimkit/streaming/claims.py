@@ -39,7 +39,7 @@ BATCH = "_batch_id"
 # Version of the state layout of these queries.  Checkpointed state only
 # restores into the same stateful plan, so a change to a query's stateful
 # operators must raise this to start from fresh state folders.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -89,6 +89,14 @@ def run_available(query_df: DataFrame, checkpoint: str, sink_path: str | None =
     q.awaitTermination()
 
 
+def clean_available(raw: DataFrame, out: str) -> DataFrame:
+    """Clean the claims that a stream has now into the append-only table
+    `<out>/clean`, and return that table."""
+    cleaned = clean_stream(raw)
+    run_available(cleaned, f"{out}/checkpoint", sink_path=f"{out}/clean")
+    return raw.sparkSession.read.schema(cleaned.schema).parquet(f"{out}/clean")
+
+
 def append_changes(path: str):
     """A foreachBatch function that appends a micro-batch's changed groups,
     tagged with the batch id, to a Parquet change log."""

@@ -2,8 +2,11 @@
 exact counts and held-out accuracy."""
 
 import math
+import random
 import tempfile
 from collections import defaultdict
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from claimkit import jobs
 from claimkit.functions import rules
 from claimkit.operators import graph, models, sketches
+from claimkit.plans import layers, materialize, publish
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +84,37 @@ def test_components_of_a_long_chain(spark):
     assert {(r.component, r.component_size) for r in out.collect()} == {("c00", 60)}
 
 
+def test_hot_hubs_and_components_are_split(spark, tmp_path):
+    """Made-up graph in which one hub holds half of all edges, so that its
+    component is a hot key too.  Every join on such a key must be split."""
+    edges = spark.range(40_000).selectExpr("concat('n', id) node", "if(id % 2 = 0, 'group', concat('h', id)) hub")
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+           "spark.sql.adaptive.coalescePartitions.enabled": "false",  # a table in one file is read by one task
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    for k, v in low.items():
+        spark.conf.set(k, v)
+    try:
+        work = str(tmp_path)
+        sized = graph.with_component_sizes(graph.connected_components(spark, edges.repartition(8), edges, work), work)
+        read = spark.read.parquet
+        joins = [graph.labels_through_hubs(read(f"{work}/edges"), read(f"{work}/round-00001/hubs")),
+                 graph.jump(read(f"{work}/round-00001/stepped")), sized]
+        assert max(r.component_size for r in sized.collect()) == 20_000
+        for df in joins:
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k in low:
+            spark.conf.unset(k)
+
+
+def test_small_statistics_leave_the_claims_where_they_are(spark, clean_rows, tmp_path):
+    for df in (models.anomaly_scores(clean_rows, f"{tmp_path}/scores"), models.segment_customers(clean_rows, f"{tmp_path}/segments")):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert "hashpartitioning(Policy_Type" not in plan
+
+
 def test_approx_distinct_within_five_percent(spark, small_dir, clean_rows):
     exact = {r.Province: r.n for r in clean_rows.groupBy("Province")
              .agg(F.count_distinct("Customer_ID").alias("n")).collect()}
@@ -128,9 +163,30 @@ def test_review_sample_is_reproducible_and_sized(spark, small_dir, clean_rows):
         assert abs(kept.get(p, 0) - 0.3 * n) <= 4 * math.sqrt(0.3 * n) + 1
 
 
-def test_fraud_model_beats_chance_on_held_out_claims(spark, odd_dir):
-    rows = jobs.clean(spark, odd_dir)
-    data = models.labelled(rows)
+@pytest.fixture(scope="module")
+def planted(spark):
+    """Made-up claims: mostly fraud when a large funeral claim comes soon after
+    joining, and mostly not otherwise.  Every gender is free text of its own."""
+    rng, rows = random.Random(9), []
+    for i in range(1500):
+        bad = rng.random() < 0.3
+        fraud = bad if rng.random() < 0.95 else not bad
+        joined = date(2024, 1, 1) + timedelta(rng.randrange(300))
+        rows.append((f"P{i}", f"C{i}", rng.randint(18, 90), f"U{i}", f"note {i}", "Northern Cape", "Funeral" if bad else "Home",
+                     "Active", "Pending", joined + timedelta(rng.randint(1, 30) if bad else rng.randint(100, 900)), joined,
+                     Decimal(rng.randint(50_000, 90_000) if bad else rng.randint(100, 40_000)), Decimal(20_000), Decimal(300),
+                     "Yes" if fraud else "No"))
+    return spark.createDataFrame(rows, ", ".join(f"{c} {layers.STAGED_TYPES[c]}" for c in rules.CLAIM_FIELDS))
+
+
+def test_model_inputs_have_a_fixed_width(planted):
+    features = models.claim_features(planted)
+    assert [r[0] for r in features.select("c_Gender").distinct().collect()] == ["Other"]
+    assert [r[0] for r in features.select("c_Province").distinct().collect()] == ["Northern Cape"]
+
+
+def test_fraud_model_finds_a_planted_signal_in_held_out_claims(planted):
+    data = models.labelled(planted)
     fold = F.abs(F.xxhash64(*rules.CLAIM_FIELDS)) % 5
     train, test = data.filter(fold != 0), data.filter(fold == 0)
     model = models.fraud_pipeline().fit(train)
@@ -140,7 +196,7 @@ def test_fraud_model_beats_chance_on_held_out_claims(spark, odd_dir):
     assert pos and neg
     # Area under the ROC curve by pair counting.
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
-    assert wins / (len(pos) * len(neg)) > 0.5
+    assert wins / (len(pos) * len(neg)) > 0.9
 
 
 def test_fraud_scores_cover_unknown_flags(spark, small_dir, clean_rows):
@@ -207,3 +263,19 @@ def test_hot_key_holding_a_third_of_rows(spark):
     assert counts["HOT"] == 3000 and sum(counts.values()) == 9000
     per = {r.Policy_ID: r.k for r in df.groupBy("Policy_ID").agg(F.count_distinct("Customer_ID").alias("k")).collect()}
     assert per["HOT"] == 50
+
+
+def test_changed_rules_give_a_new_clean_build(monkeypatch):
+    before = materialize.rules_fingerprint()
+    assert before == materialize.rules_fingerprint()
+    monkeypatch.setattr(materialize, "RULES", (*materialize.RULES, publish))
+    assert materialize.rules_fingerprint() != before
+
+
+def test_published_tables_hold_their_reports(spark, small_dir, clean_rows):
+    listed = {r.table_name: r for r in jobs.publish_report_tables(spark, small_dir).collect()}
+    assert set(listed) == set(publish.REPORT_TABLES)
+    for name, row in listed.items():
+        written, report = spark.read.parquet(row.path), publish.REPORT_TABLES[name](clean_rows)
+        assert written.columns == report.columns and written.count() == row.num_rows
+        assert sorted(map(str, written.collect())) == sorted(map(str, report.collect()))

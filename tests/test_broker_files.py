@@ -2,11 +2,14 @@
 (Python's csv module splits each line the same way)."""
 
 import csv
+from collections import Counter
+from datetime import date
 
 import pytest
 
+from claimkit import jobs
 from claimkit.functions import rules
-from claimkit.sources import broker_csv, tables
+from claimkit.sources import broker_csv, inference, tables
 
 BOM = "﻿"
 
@@ -56,3 +59,42 @@ def test_ingest_matches_python_csv(spark, small_dir, odd_dir, which):
     got_bad = {(r.source_file, r.line_no): r.reason for r in broker_csv.quarantine_lines(lines).collect()}
     assert got_bad == want_bad
     assert got_rows == want_rows
+
+
+def test_inferred_types_hold_every_value(spark):
+    # Made-up columns: each is of one type but for the last two.
+    data = [("1", "5000000000", "1.5", "true", "2024-02-29", "x", None), ("-7", "2", "3", "FALSE", "2023-01-01", "1", None)]
+    names = ["i", "l", "d", "b", "t", "s", "n"]
+    df = spark.createDataFrame(data, ", ".join(f"{c} string" for c in names))
+    out = inference.with_inferred_types(df, names)
+    assert [t for _, t in out.dtypes] == ["int", "bigint", "double", "boolean", "date", "string", "string"]
+    assert [tuple(r) for r in out.collect()] == [
+        (1, 5000000000, 1.5, True, date(2024, 2, 29), "x", None), (-7, 2, 3.0, False, date(2023, 1, 1), "1", None)]
+
+
+def test_inferred_claims_are_the_ingested_ones(spark, small_dir):
+    raw = broker_csv.ingest_lines(tables.read_claim_feed_lines(spark, small_dir))
+    out = jobs.read_claims_inferred(spark, small_dir)
+    assert out.columns == raw.columns
+    # Claim text is dirty in every column, so what was read is what was written.
+    assert Counter(map(tuple, out.collect())) == Counter(map(tuple, raw.collect()))
+
+
+def test_both_written_tables_hold_every_line_once(spark, odd_dir, tmp_path):
+    lines = tables.read_claim_feed_lines(spark, odd_dir)
+    broker_csv.write_ingested(lines, f"{tmp_path}/out")
+    good, bad = (spark.read.parquet(f"{tmp_path}/out/{n}") for n in ("raw_claims", "quarantine"))
+    assert Counter(map(tuple, good.collect())) == Counter(map(tuple, broker_csv.ingest_lines(lines).collect()))
+    assert Counter(map(tuple, bad.collect())) == Counter(map(tuple, broker_csv.quarantine_lines(lines).collect()))
+    assert good.count() + bad.count() == lines.filter("line_no > 1").count()
+
+
+def test_lines_are_parsed_after_they_are_shuffled(spark, small_dir):
+    lines = tables.read_claim_feed_lines(spark, small_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = broker_csv.classify_lines(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join = plan.index("Join")
+    assert "tokens" not in plan[join:] and "fields" not in plan[join:]

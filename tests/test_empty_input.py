@@ -22,13 +22,26 @@ def empty_dir(spark, small_dir):
     return out
 
 
+# Jobs that give one row of totals: nothing counted, and these values NULL.
+ONE_ROW = {
+    "audit_staged": set(), "audit_clean": set(), "missing_value_profile": set(), "cardinality_customers": set(),
+    "cardinality_policies": set(), "total_claim_amount": {0}, "distinct_customers": set(), "distinct_policies": set(),
+    "clean_row_count": set(), "headline_kpis": {2}, "approved_claim_amount": set(), "approval_rate": {2},
+    "reporting_period_kpis": None, "claims_rollup": {1, 2, 4}}
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    df = getattr(jobs, name)(spark, empty_dir)
-    rows = df.collect()
-    one_row = {"audit_staged", "audit_clean", "missing_value_profile", "cardinality_customers",
-               "cardinality_policies", "total_claim_amount", "distinct_customers", "distinct_policies",
-               "clean_row_count", "headline_kpis", "approved_claim_amount", "approval_rate",
-               "reporting_period_kpis", "describe_clean_schema", "publish_report_tables", "claims_rollup"}
-    if name not in one_row:
+    rows = getattr(jobs, name)(spark, empty_dir).collect()
+    if name == "describe_clean_schema":
+        assert len(rows) == 15
+    elif name == "publish_report_tables":
+        assert {r.table_name for r in rows if r.num_rows} <= set(ONE_ROW)
+    elif name in ONE_ROW:
+        assert len(rows) == 1
+        values = [v for v in rows[0] if not isinstance(v, str)]
+        assert all(v is None or v == 0 for v in values)
+        if ONE_ROW[name] is not None:
+            assert {i for i, v in enumerate(rows[0]) if v is None} == ONE_ROW[name]
+    else:
         assert rows == []

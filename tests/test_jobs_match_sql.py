@@ -71,6 +71,8 @@ CASES = {
     "customer_demographics": (jobs.customer_demographics, S.CUSTOMER_DEMOGRAPHICS_SQL),
     "claims_dashboard_facts": (jobs.claims_dashboard_facts, S.CLAIMS_DASHBOARD_FACTS_SQL),
     "claims_rollup": (jobs.claims_rollup, S.CLAIMS_ROLLUP_SQL),
+    "risk_ranking": (jobs.risk_ranking, S.RISK_RANKING_SQL),
+    "province_claim_surges": (jobs.province_claim_surges, S.PROVINCE_CLAIM_SURGES_SQL),
     "fraud_matrix": (jobs.fraud_matrix, S.FRAUD_MATRIX_SQL),
     "approval_rate_by_province": (jobs.approval_rate_by_province, S.APPROVAL_RATE_BY_PROVINCE_SQL),
     "customer_claim_history": (jobs.customer_claim_history, S.CUSTOMER_CLAIM_HISTORY_SQL),

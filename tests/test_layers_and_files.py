@@ -1,4 +1,4 @@
-"""Session views over the layers, sorted reports, and plain CSV files."""
+"""Session views over the layers, previews, positions, and plain CSV files."""
 
 import os
 import tempfile
@@ -6,6 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from claimkit import jobs
+from claimkit.functions import rules
 from claimkit.operators import rows
 from claimkit.plans import layers
 from claimkit.sources import broker_csv, files, tables
@@ -20,13 +22,24 @@ def test_register_views_queryable(spark, small_dir):
     assert desc[2] == ("Age", "int") and desc[9] == ("Claim_Date", "date")
 
 
-def test_sort_report_positions(spark):
+def test_positions_share_ties(spark):
     # Made-up rows.
-    df = spark.createDataFrame([("a", 3), ("b", 5), ("c", 3)], "k string, n int")
-    got = [(r.position, r.k) for r in rows.sort_report(df, "n", ties=["k"]).collect()]
-    assert sorted(got) == [(1, "b"), (2, "a"), (3, "c")]
-    asc = [r.k for r in rows.sort_report(df, "n", descending=False, ties=["k"], position=None).collect()]
-    assert asc == ["a", "c", "b"]
+    df = spark.createDataFrame([("x", "a", 3), ("x", "b", 5), ("x", "c", 3), ("x", "d", 1), ("y", "a", 1)], "g string, k string, n int")
+    got = {(r.g, r.k): r.place for r in rows.positions(df, "g", {"place": "n"}).collect()}
+    assert got == {("x", "b"): 1, ("x", "a"): 2, ("x", "c"): 2, ("x", "d"): 4, ("y", "a"): 1}
+
+
+def test_previews_show_rows_of_their_layer(spark, small_dir):
+    raw = tables.read_claim_feed(spark, small_dir)
+    staged = layers.stage_claims(raw)
+    for job, layer, repeats in ((jobs.preview_raw_rows, raw, True), (jobs.preview_staged_rows, staged, True),
+                                (jobs.preview_clean_rows, layers.clean_claims(staged), False)):
+        shown, held = Counter(job(spark, small_dir).collect()), Counter(layer.collect())
+        assert shown.total() == 20 and shown <= held
+        assert repeats or max(shown.values()) == 1
+    dates = jobs.raw_dates_sample(spark, small_dir)
+    shown, held = Counter(map(tuple, dates.collect())), Counter(map(tuple, raw.select(*rules.DATE_FIELDS).collect()))
+    assert dates.columns == list(rules.DATE_FIELDS) and shown.total() == 50 and shown <= held
 
 
 def test_dedupe_with_order_keeps_first(spark):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimkit import duckdb_sql as S
+from claimkit.functions import rules
 from claimkit.operators.rows import row_fingerprint
 from claimkit.plans import incremental
 from claimkit.sources import tables
@@ -51,17 +52,24 @@ def test_stream_clean_claims_restart(spark, odd_dir, landing):
     assert_same(result, duck(odd_dir), S.STREAM_CLEAN_CLAIMS_SQL)
 
 
-def test_stream_province_totals_restart(spark, odd_dir, landing):
+def test_both_running_reports_follow_one_clean_table(spark, odd_dir, landing):
+    """Claims are cleaned once; each report keeps up with the clean table over
+    two runs."""
     root, feed = landing
 
     def run(raw, out):
-        agg = stream.province_totals(stream.clean_stream(raw))
-        stream.run_available(agg, f"{out}/ck", foreach_batch=stream.append_changes(f"{out}/log"),
-                             output_mode="update")
-        return stream.latest(spark, f"{out}/log", agg.schema, ["Province"])
+        cleaned = stream.clean_available(raw, f"{out}/cleaning")
+        results = []
+        for name, report, key in (("province", stream.province_totals, "Province"), ("month", stream.month_counts, "claim_month")):
+            agg = report(spark.readStream.schema(cleaned.schema).parquet(f"{out}/cleaning/clean"))
+            stream.run_available(agg, f"{out}/{name}/ck", foreach_batch=stream.append_changes(f"{out}/{name}/log"),
+                                 output_mode="update")
+            results.append(stream.latest(spark, f"{out}/{name}/log", agg.schema, [key]))
+        return results
 
-    result = _stream_in_two_runs(spark, feed, root, run, "province")
-    assert_same(result, duck(odd_dir), S.STREAM_CLAIMS_BY_PROVINCE_SQL)
+    provinces, months = _stream_in_two_runs(spark, feed, root, run, "reports")
+    assert_same(provinces, duck(odd_dir), S.STREAM_CLAIMS_BY_PROVINCE_SQL)
+    assert_same(months, duck(odd_dir), S.STREAM_MONTHLY_CLAIMS_SQL)
 
 
 def test_stream_daily_load_counts(spark, odd_dir, landing):
@@ -112,3 +120,37 @@ def test_fingerprint_tells_null_positions_apart(spark):
     fps = [tuple(r.fp) for r in df.select(row_fingerprint(["x", "y"]).alias("fp")).collect()]
     assert fps[0] == fps[2]
     assert len({fps[0], fps[1], fps[3], fps[4]}) == 4
+
+
+def test_second_load_skips_what_was_loaded_before(spark, small_dir):
+    feed = tables.read_claim_feed(spark, small_dir)
+    last = feed.agg(F.max("loaded_at")).first()[0]
+    new = feed.filter(F.col("loaded_at") == F.lit(last).cast("timestamp_ntz")).select("source_file", "loaded_at").distinct()
+    plan = incremental.rows_of(feed, new)._jdf.queryExecution().executedPlan().toString()
+    assert f"GreaterThanOrEqual(loaded_at,{last:%Y-%m-%dT%H:%M}" in plan
+
+
+def test_late_file_with_an_old_load_time_is_loaded(spark, odd_dir):
+    feed = tables.read_claim_feed(spark, odd_dir)
+    oldest = feed.orderBy("loaded_at", "source_file").first().source_file
+    table_dir = tempfile.mkdtemp(prefix="claimkit-incr-")
+    incremental.load_new_files(spark, feed.filter(F.col("source_file") != oldest), table_dir)
+    assert incremental.load_new_files(spark, feed, table_dir) == 1
+    got = incremental.read_table(spark, table_dir, feed)
+    assert got.select(*rules.CLAIM_FIELDS).exceptAll(incremental.first_loads(feed).select(*rules.CLAIM_FIELDS)).isEmpty()
+    assert got.count() == incremental.first_loads(feed).count()
+
+
+def test_merged_batches_hold_the_same_table(spark, odd_dir, monkeypatch):
+    feed = tables.read_claim_feed(spark, odd_dir)
+    table_dir = tempfile.mkdtemp(prefix="claimkit-incr-")
+    for _ in range(3):
+        incremental.load_new_files(spark, feed, table_dir, max_files=5)
+    before, old = incremental.read_table(spark, table_dir, feed).collect(), incremental.committed_batches(spark, table_dir)
+    monkeypatch.setattr(incremental, "MERGE_AFTER", 3)
+    incremental.merge_batches(spark, feed, table_dir)
+    assert len(incremental.committed_batches(spark, table_dir)) == 1
+    assert sorted(incremental.read_table(spark, table_dir, feed).collect(), key=str) == sorted(before, key=str)
+    assert set(old) < set(os.listdir(f"{table_dir}/batches"))
+    result = incremental.load_all(spark, feed, table_dir, files_per_run=500)
+    assert_same(result, duck(odd_dir), S.INCREMENTAL_CLEAN_LOAD_SQL)
