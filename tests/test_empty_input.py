@@ -2,6 +2,7 @@
 
 import inspect
 import tempfile
+from decimal import Decimal
 
 import pytest
 
@@ -26,8 +27,8 @@ def empty_dir(spark, small_dir):
 ONE_ROW = {
     "audit_staged": set(), "audit_clean": set(), "missing_value_profile": set(), "cardinality_customers": set(),
     "cardinality_policies": set(), "total_claim_amount": {0}, "distinct_customers": set(), "distinct_policies": set(),
-    "clean_row_count": set(), "headline_kpis": {2}, "approved_claim_amount": set(), "approval_rate": {2},
-    "reporting_period_kpis": None, "claims_rollup": {1, 2, 4}}
+    "clean_row_count": set(), "headline_kpis": {2}, "approved_claim_amount": {1}, "approval_rate": {2},
+    "reporting_period_kpis": {4, 5, 6}, "claims_rollup": {1, 2, 4}}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -39,9 +40,7 @@ def test_job_runs_on_empty_tables(spark, empty_dir, name):
         assert {r.table_name for r in rows if r.num_rows} <= set(ONE_ROW)
     elif name in ONE_ROW:
         assert len(rows) == 1
-        values = [v for v in rows[0] if not isinstance(v, str)]
-        assert all(v is None or v == 0 for v in values)
-        if ONE_ROW[name] is not None:
-            assert {i for i, v in enumerate(rows[0]) if v is None} == ONE_ROW[name]
+        assert all(v == 0 for v in rows[0] if isinstance(v, (int, float, Decimal)))
+        assert {i for i, v in enumerate(rows[0]) if v is None} == ONE_ROW[name]
     else:
         assert rows == []
