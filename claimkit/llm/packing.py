@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import json
 import zlib
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -83,14 +85,37 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int, end_id: int, with
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, ddl)
 
 
+def exactly(counts: list[int], room: int, most: int = 4) -> dict[int, int] | None:
+    """Up to `most` available lengths that fill `room` without a gap, as few
+    as can be; None if there are none.
+
+    Bit s of `reach[k]` says whether k pieces can sum to s, were no length
+    ever to run out; the walk back takes only what is there."""
+    lengths = [n for n in range(room, 0, -1) if counts[n]]
+    reach = [1]
+    while not reach[-1] >> room & 1:
+        if len(reach) > most:
+            return None
+        reach.append(reduce(or_, (reach[-1] << n for n in lengths), 0) & ((1 << (room + 1)) - 1))
+    chosen: dict[int, int] = {}
+    for before in reversed(reach[:-1]):
+        length = next((n for n in lengths if n <= room and before >> (room - n) & 1 and chosen.get(n, 0) < counts[n]), None)
+        if length is None:
+            return None
+        chosen[length] = chosen.get(length, 0) + 1
+        room -= length
+    return chosen
+
+
 def fullest(counts: list[int], room: int) -> list[tuple[int, int]]:
     """The available lengths that together come closest to `room` without
     exceeding it, as (length, how many), longest first.
 
     `counts[n]` pieces of length n are available.  Bit s of `reach` says
-    whether the lengths tried so far can sum to s.  Long lengths are tried
-    first and short ones used only where they are needed, since short pieces
-    fill later gaps."""
+    whether the lengths tried so far can sum to s.  A few long pieces are
+    preferred to many short ones, since short pieces fill later gaps."""
+    if few := exactly(counts, room):
+        return list(few.items())
     whole = (1 << (room + 1)) - 1
     reach, stages = 1, []
     for length in range(room, 0, -1):
