@@ -40,7 +40,7 @@ def grams(text: str | None):
     """Arrays of a text's n-gram codes.  Words are lower-cased runs of letters
     with one space around them; texts without letters give nothing."""
     line = " ".join(WORD.findall((text or "").lower()))
-    if not line:
+    if not any(map(str.isalpha, line)):  # signs such as ½ pass for word characters
         return
     points = np.frombuffer(f" {line} ".ljust(GRAM).encode("utf-32-le", "replace"), np.uint32)
     for at in range(0, len(points) - GRAM + 1, LETTERS_AT_ONCE):

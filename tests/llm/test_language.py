@@ -55,7 +55,7 @@ def test_more_languages_than_a_mask_has_bits(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "aa", "bakobako koriko", "x"), (2, None, "bakoba", None), (3, "aa", None, "y"), (4, "bb", "", "y"), (5, "bb", "12 !?", "y"),
+    rows = [(1, "aa", "bakobako koriko", "x"), (2, None, "bakoba", None), (3, "aa", None, "y"), (4, "bb", "", "y"), (5, "bb", "12 !? ½", "y"),
             (6, None, "bakobako " * 300_000, "y"), (None, "aa", "bakobako", "y"), (1, "aa", "bakobako koriko", "x"), (7, None, "q", "y")]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, score string")
     out = language.predict_languages(docs, F.lit(True))
