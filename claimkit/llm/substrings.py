@@ -52,6 +52,14 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
+def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which values are in `wanted`, which is sorted.  The work follows the
+    values, however many others are wanted."""
+    if not len(wanted):
+        return np.zeros(len(values), bool)
+    return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
+
+
 def _to_chunks(batches):
     """Chunks of documents (doc_id, text); in a chunk's text a document is a
     line of words with one space between them."""
@@ -140,16 +148,16 @@ def _answer(sent: pa.Table) -> pa.Table:
     values = [unpack(r["hashes"], r["n"]) for r in rows]
     found, times = np.unique(np.concatenate(values), return_counts=True)
     blocks = np.unique(np.concatenate([unpack(r["blocks"], r["n_blocks"]) for r in rows]))
-    repeated = np.intersect1d(found[times > 1], blocks, assume_unique=True)
-    out = [(r["chunk"], len(own), pack(own)) for r, v in zip(rows, values)
-           if len(own := np.intersect1d(v, repeated))]
+    repeated = found[times > 1]
+    repeated = repeated[among(repeated, blocks)]
+    out = [(r["chunk"], len(own), pack(own)) for r, v in zip(rows, values) if len(own := v[among(v, repeated)])]
     return pa.table([pa.array(list(c), f.type) for c, f in zip(zip(*out) if out else [()] * 3, ANSWER)], schema=ANSWER)
 
 
 def _answered(answers) -> np.ndarray:
-    """All hashes that a chunk got back."""
+    """All hashes that a chunk got back, sorted."""
     parts = [unpack(a["hashes"], a["n"]) for a in answers or ()]
-    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+    return np.sort(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
 
 
 def _extend(length: int, least: int, ranges: int, shift: int):
@@ -162,7 +170,7 @@ def _extend(length: int, least: int, ranges: int, shift: int):
                 words = Words(text, size)
                 at, hashes = words.windows(length)
                 hits = np.zeros(len(words.left) + 1, np.int64)
-                hits[at[np.isin(hashes >> np.uint64(shift), _answered(answers))] + 1] = 1
+                hits[at[among(hashes >> np.uint64(shift), _answered(answers))] + 1] = 1
                 hits = hits.cumsum()
                 at, hashes = words.windows(least)
                 hashes = hashes[hits[at + least - length + 1] > hits[at]]
@@ -184,7 +192,7 @@ def _remove(least: int):
                 words = Words(text, size)
                 at, hashes = words.windows(least)
                 edges = np.zeros(len(words.left) + 1, np.int64)
-                again = at[np.isin(hashes, _answered(answers))]
+                again = at[among(hashes, _answered(answers))]
                 edges[again] += 1
                 edges[again + least] -= 1
                 gone = edges.cumsum()[:-1] > 0
