@@ -48,6 +48,17 @@ class ToxicityModel:
         self.tables, self.threshold, self.width = tables, threshold, width
         self.letters = max(1.0, float(tables["left_1"].sum()))
 
+    def __getstate__(self) -> dict:
+        """Only filled slots are sent to tasks."""
+        filled = {name: np.flatnonzero(t).astype(np.int32) for name, t in self.tables.items()}
+        return self.__dict__ | {"tables": {name: (at, self.tables[name][at]) for name, at in filled.items()}}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ |= state
+        self.tables = {name: np.zeros(SLOTS, np.float32) for name in state["tables"]}
+        for name, (at, values) in state["tables"].items():
+            self.tables[name][at] = values
+
     def _smoothed(self, count, after, kinds, lower):
         """Interpolated estimate: discounted counts, and `lower` for the rest."""
         seen = np.maximum(after, 1)
