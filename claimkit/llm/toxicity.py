@@ -132,7 +132,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, calibrate_on: Co
     """Learn from all labelled documents that `learn_from` selects, and set the
     threshold on those that `calibrate_on` selects."""
     folder = run_folder(docs.sparkSession, "toxicity")
-    marks = labels.select("doc_id", "toxic").filter("toxic in (0, 1)")
+    # Labels grow with the corpus, so they are never broadcast.
+    marks = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").hint("merge")
 
     def labelled(rows: Column) -> DataFrame:
         return docs.filter(rows).select("doc_id", "text").join(marks, "doc_id").select("toxic", "text")
