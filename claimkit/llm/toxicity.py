@@ -1,159 +1,205 @@
-"""Toxicity scores from class-conditional Kneser-Ney language models.
-
-Two models of letter sequences are learned from labelled documents, one from
-toxic and one from ordinary texts.  A text's score compares how likely each
-model finds it, per letter, so that length does not matter.
-
-Each model has its own counts of four-letter sequences.  Where a class has
-seen little, its model backs off to Kneser-Ney continuation counts of shorter
-sequences, which both classes share: a rare expression is then judged by how
-letters follow each other in general, and neither class gains from it.
-
-All labelled texts are counted, in Spark.  The models that tasks use have a
-fixed size: counts are added up in `SLOTS` slots per table.
+"""Toxicity scores from class-conditional Kneser-Ney models of letter sequences.
+
+Two models are learned from labelled documents, one from toxic and one from
+ordinary texts.  Each gives every sequence of four and of six letters a
+probability.  As Kneser-Ney smoothing does, they count in how many different
+places a sequence occurs, here documents, so that one text repeating itself
+teaches no more than once; what is discounted goes to the sequences as both
+classes together use them.
+
+Most sequences differ between the classes by chance alone, and over a long text
+these differences would drown the few expressions that matter.  A sequence
+therefore speaks only if its counts differ by more than `ERRORS` standard
+errors.  At each letter the longer sequence decides, and where it says nothing
+the shorter one does.  A text's score is the mean over its letters.
+
+Languages differ in how much their toxic texts stand out, so each predicted
+language has its own threshold.  All labelled texts are counted, in Spark, and
+every sequence that speaks is in the model, however many there are.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimkit.llm.language import count_grams, grams
+from claimkit.llm.language import UNDETERMINED, LanguageFilter, grams
+from claimkit.llm.language import fit as fit_languages
 from claimkit.llm.shared import run_folder, written
 
-SLOTS = 1 << 20
 DISCOUNT = 0.75
+ERRORS = 3
 # Log-likelihood differences per letter are calibrated in steps of 1 / STEPS, up to LIMIT.
-STEPS, LIMIT = 2000, 2.0
-# A code holds one letter in each 16 bits, so these masks keep the last one, two or three letters.
-LAST = {n: (1 << 16 * n) - 1 for n in (1, 2, 3)}
-TABLES = ("ordinary", "toxic", "ordinary_after", "toxic_after", "ordinary_kinds", "toxic_kinds",
-          "left_3", "after_3", "kinds_3", "left_2", "after_2", "kinds_2", "left_1")
-
-
-def slot(codes: np.ndarray) -> np.ndarray:
-    mixed = codes * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(44)).astype(np.int64)
+STEPS, LIMIT = 10_000, 2.0
+# A language with fewer labelled texts of either class takes the threshold of all languages.
+LEAST_TEXTS = 5
+SEQUENCES_AT_ONCE = 1 << 22
+
+
+def sequences(text: str | None):
+    """Pairs of arrays: the codes of the four and of the six letters that end
+    at each place of a text.  At its start, six letters are filled up."""
+    before = np.zeros(2, np.uint64)
+    for codes in grams(text):
+        codes = np.concatenate((before, codes))
+        before = codes[-2:]
+        yield codes[2:], codes[:-2] * np.uint64(0x9E3779B97F4A7C15) ^ codes[2:]
+
+
+def count_sequences(batches):
+    """(toxic, letters, code, n): the number of texts that hold each sequence,
+    in blocks; rows (toxic, text)."""
+    schema = pa.schema([("toxic", pa.int32()), ("letters", pa.int32()), ("code", pa.int64()), ("n", pa.int64())])
+    held: dict[tuple[int, int], tuple[list, list]] = {}
+
+    def summed(key):
+        codes, place = np.unique(np.concatenate(held[key][0]), return_inverse=True)
+        return codes, np.bincount(place, np.concatenate(held[key][1]), len(codes)).astype(np.int64)
+
+    def block(key, codes, n):
+        labels = [pa.array(np.full(len(n), k, np.int32)) for k in key]
+        return pa.record_batch([*labels, pa.array(codes.view(np.int64)), pa.array(n)], schema=schema)
+
+    for batch in batches:
+        for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            parts = list(zip(*sequences(text.as_py())))
+            for letters, codes in zip((4, 6), parts):
+                key, codes = (toxic, letters), np.unique(np.concatenate(codes))
+                lists = held.setdefault(key, ([], []))
+                lists[0].append(codes)
+                lists[1].append(np.ones(len(codes), np.int64))
+                if sum(map(len, lists[0])) >= SEQUENCES_AT_ONCE:
+                    codes, n = summed(key)
+                    held[key] = ([codes], [n])
+                    if len(codes) > SEQUENCES_AT_ONCE // 2:
+                        yield block(key, codes, n)
+                        del held[key]
+    for key in held:
+        yield block(key, *summed(key))
+
+
+def smoothed(own: Column, both: Column, total: Column, kinds: Column, total_both: Column) -> Column:
+    """A class's probability of a sequence: its discounted count, and the
+    discounts of all `kinds` of sequences shared out as both classes use them."""
+    return (F.greatest(own - DISCOUNT, F.lit(0)) + DISCOUNT * kinds * both / total_both) / total
 
 
 class ToxicityModel:
-    """Both classes' count tables, and the threshold and width that turn a
-    log-likelihood difference into a score."""
+    """The log-likelihood differences (toxic minus ordinary) of the sequences
+    that tell the classes apart, by their sorted codes, for four and for six
+    letters; and what turns a text's difference into a score."""
 
-    def __init__(self, tables: dict[str, np.ndarray], threshold: float = 0.0, width: float = 1.0):
-        self.tables, self.threshold, self.width = tables, threshold, width
-        self.letters = max(1.0, float(tables["left_1"].sum()))
-
-    def __getstate__(self) -> dict:
-        """Only filled slots are sent to tasks."""
-        filled = {name: np.flatnonzero(t).astype(np.int32) for name, t in self.tables.items()}
-        return self.__dict__ | {"tables": {name: (at, self.tables[name][at]) for name, at in filled.items()}}
-
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__ |= state
-        self.tables = {name: np.zeros(SLOTS, np.float32) for name in state["tables"]}
-        for name, (at, values) in state["tables"].items():
-            self.tables[name][at] = values
-
-    def _smoothed(self, count, after, kinds, lower):
-        """Interpolated estimate: discounted counts, and `lower` for the rest."""
-        seen = np.maximum(after, 1)
-        return np.where(after > 0, (np.maximum(count - DISCOUNT, 0) + DISCOUNT * np.minimum(kinds, after) * lower) / seen, lower)
+    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]], languages: LanguageFilter | None = None):
+        self.tables, self.languages = tables, languages
+        self.thresholds: dict[str, float] = {}
+        self.threshold, self.width = 0.0, 1.0
 
     def difference(self, text: str | None) -> float:
-        """Toxic minus ordinary log-likelihood per letter; 0 without letters."""
-        total, letters, t = 0.0, 0, self.tables
-        for codes in grams(text):
-            p = (t["left_1"][slot(codes & np.uint64(LAST[1]))] + 1) / (self.letters + 2**16)
-            for n in (2, 3):
-                code = codes & np.uint64(LAST[n])
-                context = slot(code >> np.uint64(16))
-                p = self._smoothed(t[f"left_{n}"][slot(code)], t[f"after_{n}"][context], t[f"kinds_{n}"][context], p)
-            code, context = slot(codes), slot(codes >> np.uint64(16))
-            toxic, ordinary = (self._smoothed(t[c][code], t[f"{c}_after"][context], t[f"{c}_kinds"][context], p)
-                               for c in ("toxic", "ordinary"))
-            total += float(np.log(toxic / ordinary).sum())
-            letters += len(codes)
+        """Mean log-likelihood difference per letter; 0 without letters."""
+        total, letters = 0.0, 0
+        for parts in sequences(text):
+            found = np.zeros(len(parts[0]))
+            for codes, (known, differences) in zip(parts, self.tables):
+                if len(known):
+                    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                    found = np.where(known[at] == codes, differences[at], found)
+            total += float(found.sum())
+            letters += len(found)
         return total / letters if letters else 0.0
 
+    def language(self, text: str | None) -> str:
+        return self.languages.identify(text)[0] if self.languages else UNDETERMINED
+
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip((self.difference(text) - self.threshold) / self.width, -50, 50))))
-
-
-def count_tables(texts: DataFrame, folder: str) -> dict[str, np.ndarray]:
-    """The count tables of all rows (toxic, text)."""
-    one = [F.sum(F.when(F.col("lang") == c, F.col("n")).otherwise(0)).alias(name)
-           for c, name in (("0", "ordinary"), ("1", "toxic"))]
-    full = written(texts.select(F.col("toxic").cast("string").alias("lang"), "text")
-                   .mapInArrow(count_grams, "lang string, gram long, n long")
-                   .groupBy(F.col("gram").alias("code")).agg(*one), f"{folder}/sequences")
-    context = F.shiftrightunsigned("code", 16).alias("code")
-    parts = [full, full.groupBy(context).agg(
-        *(F.sum(c).alias(f"{c}_after") for c in ("ordinary", "toxic")),
-        *(F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds") for c in ("ordinary", "toxic")))]
-    longer = full
-    for n in (3, 2, 1):
-        # How many different letters come before each shorter sequence.
-        longer = longer.groupBy(F.col("code").bitwiseAND(F.lit(LAST[n])).alias("code")).agg(F.count(F.lit(1)).alias(f"left_{n}"))
-        parts.append(longer)
-        if n > 1:
-            parts.append(longer.groupBy(context).agg(F.sum(f"left_{n}").alias(f"after_{n}"), F.count(F.lit(1)).alias(f"kinds_{n}")))
-
-    @F.pandas_udf("long")
-    def slots(codes: pd.Series) -> pd.Series:
-        return pd.Series(slot(codes.to_numpy().view(np.uint64)))
-
-    tables = {name: np.zeros(SLOTS, np.float32) for name in TABLES}
-    for part in parts:
-        names = part.columns[1:]
-        # At most SLOTS rows.
-        sums = part.groupBy(slots("code").alias("slot")).agg(*(F.sum(c).alias(c) for c in names)).toArrow()
-        for name in names:
-            tables[name][sums["slot"].to_numpy()] = sums[name].to_numpy()
+        threshold = self.thresholds.get(self.language(text), self.threshold) if self.thresholds else self.threshold
+        return float(1 / (1 + np.exp(-np.clip((self.difference(text) - threshold) / self.width, -50, 50))))
+
+
+def class_probabilities(texts: DataFrame, folder: str) -> DataFrame:
+    """(letters, code, toxic, ordinary, p_toxic, p_ordinary) of every sequence
+    in the rows (toxic, text): how many texts of each class hold it, and each
+    class's probability."""
+    each = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(name) for c, name in ((1, "toxic"), (0, "ordinary"))]
+    counts = written(texts.select(F.col("toxic").cast("int"), F.col("text").cast("string"))
+                     .mapInArrow(count_sequences, "toxic int, letters int, code long, n long")
+                     .groupBy("letters", "code").agg(*each), f"{folder}/sequences")
+    # Two rows.
+    totals = counts.groupBy("letters").agg(*(f(c).alias(f"{name}_{c}") for c in ("toxic", "ordinary") for name, f in (
+        ("total", F.sum), ("kinds", lambda c: F.count(F.when(F.col(c) > 0, 1))))))
+    both, total_both = F.col("toxic") + F.col("ordinary"), F.col("total_toxic") + F.col("total_ordinary")
+    return counts.join(F.broadcast(totals), "letters").select("letters", "code", "toxic", "ordinary", *(
+        smoothed(F.col(c), both, F.col(f"total_{c}"), F.col(f"kinds_{c}"), total_both).alias(f"p_{c}") for c in ("toxic", "ordinary")))
+
+
+def learn(texts: DataFrame, folder: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The tables of a ToxicityModel, from all rows (toxic, text)."""
+    nothing = (np.zeros(0, np.uint64), np.zeros(0))
+    sizes = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(sizes) < 2:
+        return [nothing, nothing]
+    share = sizes[1] / (sizes[0] + sizes[1])
+    both = F.col("toxic") + F.col("ordinary")
+    error = F.sqrt(both * share * (1 - share) + 1)
+    telling = (class_probabilities(texts, folder).filter(F.abs(F.col("toxic") - both * share) > ERRORS * error)
+               .select("letters", "code", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("difference")).toArrow())
+    letters, codes, differences = (telling[c].to_numpy() for c in ("letters", "code", "difference"))
+    tables = []
+    for n in (4, 6):
+        own = codes[letters == n].view(np.uint64)
+        order = np.argsort(own)
+        tables.append((own[order], differences[letters == n][order]))
     return tables
 
 
 def best_threshold(steps: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[float, float]:
     """The difference from which on calling texts toxic gives the best F1, and
-    the standard deviation of ordinary texts, from a histogram."""
+    the standard deviation of ordinary texts, from a histogram.  A text that
+    both models find equally likely is never toxic."""
     order = np.argsort(-steps)
     caught, called = toxic[order].cumsum(), (toxic + ordinary)[order].cumsum()
     best = int(np.argmax(2 * caught / np.maximum(called + toxic.sum(), 1)))
-    between = steps[order][best:best + 2].mean()
+    between = max(0.5, steps[order][best:best + 2].mean())
     mean = np.average(steps, weights=ordinary + 1e-9)
     return between / STEPS, max(1.0, np.sqrt(np.average((steps - mean) ** 2, weights=ordinary + 1e-9))) / STEPS
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, calibrate_on: Column) -> ToxicityModel:
     """Learn from all labelled documents that `learn_from` selects, and set the
-    threshold on those that `calibrate_on` selects."""
+    thresholds on those that `calibrate_on` selects."""
     folder = run_folder(docs.sparkSession, "toxicity")
     # Labels grow with the corpus, so they are never broadcast.
     marks = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").hint("merge")
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
 
     def labelled(rows: Column) -> DataFrame:
-        return docs.filter(rows).select("doc_id", "text").join(marks, "doc_id").select("toxic", "text")
+        return docs.filter(rows).select("doc_id", "text", lang).join(marks, "doc_id").select("toxic", "text", "lang")
 
-    model = ToxicityModel(count_tables(labelled(learn_from), folder))
+    known = labelled(learn_from)
+    model = ToxicityModel(learn(known, folder), fit_languages(known) if "lang" in docs.columns else None)
     step = F.round(F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), apply(F.col("text"), model, "difference", docs))) * STEPS)
-    histogram = (labelled(calibrate_on).select("toxic", step.cast("int").alias("step"))
-                 .groupBy("step").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toPandas())
+    histogram = (labelled(calibrate_on).select("toxic", step.cast("int").alias("step"), apply(F.col("text"), model, "language", docs).alias("lang"))
+                 .groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toPandas())
     if len(histogram):
-        model.threshold, model.width = best_threshold(*(histogram[c].to_numpy(float) for c in ("step", "toxic", "ordinary")))
+        def best(rows: pd.DataFrame) -> tuple[float, float]:
+            rows = rows.groupby("step", as_index=False)[["toxic", "ordinary"]].sum()
+            return best_threshold(*(rows[c].to_numpy(float) for c in ("step", "toxic", "ordinary")))
+
+        model.threshold, model.width = best(histogram)
+        model.thresholds = {name: best(rows)[0] for name, rows in histogram.groupby("lang")
+                            if min(rows["toxic"].sum(), rows["ordinary"].sum()) >= LEAST_TEXTS}
     return model
 
 
 def apply(text: Column, model: ToxicityModel, what: str, docs: DataFrame) -> Column:
-    """Column of a model's `score` or `difference` for a text column."""
+    """Column of a model's `score`, `difference` or `language` for a text column."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
+    @F.pandas_udf("string" if what == "language" else "double")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([getattr(shared.value, what)(t) for t in texts], dtype=float)
+        return pd.Series([getattr(shared.value, what)(t) for t in texts], dtype=object if what == "language" else float)
 
     return of(text.cast("string"))
 
@@ -164,7 +210,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, calib
     A score of 0.5 or more means toxic.  Texts without letters, NULL included,
     get the score of a text that both models find equally likely.  Labels
     other than 0 and 1, and labels of missing documents, teach nothing;
-    without any labels every score is 0.5.  Repeated rows are scored each;
-    other columns are not read."""
+    without any labels every score is 0.5.  Repeated rows are scored each.  Where
+    `docs` has a column lang, it teaches the languages that have thresholds of
+    their own; other columns are not read."""
     model = fit(docs, labels, learn_from, calibrate_on)
     return docs.select("doc_id", apply(F.col("text"), model, "score", docs).alias("toxicity"))

@@ -36,21 +36,36 @@ def test_held_out_texts(spark):
 
 
 def test_each_class_is_a_distribution(spark, tmp_path):
-    """Over the corpus's letters, the estimates after a known context sum to
-    almost one; the rest is for letters never seen."""
+    """Over all sequences of a length, each class's probabilities sum to one."""
     docs, labels = tables(spark, 40)
-    model = toxicity.ToxicityModel(toxicity.count_tables(docs.drop("toxic").join(labels, "doc_id").select("toxic", "text"), str(tmp_path)))
-    t, points = model.tables, np.array([ord(c) for c in {*" ".join(PLAIN + RUDE)}], np.uint64)
-    context = sum(ord(c) << 16 * (3 - i) for i, c in enumerate("bak"))
-    codes = np.uint64(context) | points
-    at = {n: toxicity.slot(codes & np.uint64(toxicity.LAST[n])) for n in (1, 2, 3)}
-    p = (t["left_1"][at[1]] + 1) / (model.letters + 2**16)
-    for n in (2, 3):
-        before = toxicity.slot((codes & np.uint64(toxicity.LAST[n])) >> np.uint64(16))
-        p = model._smoothed(t[f"left_{n}"][at[n]], t[f"after_{n}"][before], t[f"kinds_{n}"][before], p)
-    before = toxicity.slot(codes >> np.uint64(16))
-    p = model._smoothed(t["toxic"][toxicity.slot(codes)], t["toxic_after"][before], t["toxic_kinds"][before], p)
-    assert 0.95 < p.sum() < 1.0001
+    each = toxicity.class_probabilities(docs.drop("toxic").join(labels, "doc_id").select("toxic", "text"), str(tmp_path))
+    sums = each.groupBy("letters").agg(F.sum("p_toxic"), F.sum("p_ordinary"), F.min("p_toxic"), F.min("p_ordinary")).collect()
+    assert sorted(r.letters for r in sums) == [4, 6]
+    for _, toxic, ordinary, *least in sums:
+        assert abs(toxic - 1) < 1e-9 and abs(ordinary - 1) < 1e-9 and min(least) > 0
+
+
+def test_rare_stems_in_a_small_language(spark):
+    """Few words carry the signal, each language has its own, and their parts
+    of four letters are common in ordinary words."""
+    rng, rows = random.Random(9), []
+    syllables = {"aa": "ba ri la tu mi ne so ve du hi".split(), "bb": "ach lich keit ung sch ein ver zu ge st".split()}
+    stems = {"aa": "rilatu", "bb": "achlich"}
+    for i in range(1500):
+        lang = "bb" if i % 3 == 0 else "aa"
+        words = ["".join(rng.choices(syllables[lang], k=rng.randint(1, 4))) for _ in range(200)]
+        words = [w for w in words if not w.startswith(stems[lang])]
+        toxic = int(rng.random() < 0.15)
+        for _ in range(4 * toxic):
+            words[rng.randrange(len(words))] = stems[lang] + rng.choice(syllables[lang])
+        rows.append((i, " ".join(words), lang, toxic))
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    part = F.col("doc_id") % 10
+    out = {r.doc_id: r.toxicity >= 0.5 for r in toxicity.score_toxicity(docs, labels, part < 6, part.isin(6, 7)).filter(part > 7).collect()}
+    for lang in stems:
+        toxic, ordinary = ([out[i] for i, _, own, y in rows if i in out and own == lang and y == label] for label in (1, 0))
+        assert np.mean(toxic) >= 0.85 and np.mean(ordinary) <= 0.05
 
 
 def test_odd_rows(spark):
