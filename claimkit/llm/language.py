@@ -17,6 +17,7 @@ languages than a mask has bits take a further mask per slot.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -160,7 +161,20 @@ def predict_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
     letter are 'und' with score 0, and so is every text when there is nothing
     to learn from.  Rows keep all their columns, save that lang_pred and
     score replace columns of those names."""
-    fitted = fit(docs.filter(learn_from).select("lang", "text"))
+    return _with_languages(docs, fit(docs.filter(learn_from).select("lang", "text")))
+
+
+def predict_unseen(docs: DataFrame, parts: int = 2) -> DataFrame:
+    """As `predict_languages`, but every text is judged by a filter learned
+    from the other parts of `docs` only, so no text vouches for itself.  Exact
+    copies fall in the same part.  A language that only one text uses is
+    unknown."""
+    part = F.pmod(F.xxhash64(F.col("text").cast("string")), F.lit(parts))
+    return reduce(DataFrame.unionByName, (
+        _with_languages(docs.filter(part == i), fit(docs.filter(part != i).select("lang", "text"))) for i in range(parts)))
+
+
+def _with_languages(docs: DataFrame, fitted: LanguageFilter) -> DataFrame:
     found = identify(F.col("text"), fitted, docs.sparkSession)
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     named = docs.select(F.struct(*rest).alias("row"), found.alias("found"))

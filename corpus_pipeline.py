@@ -20,9 +20,11 @@ LEAST_KNOWN = 0.25
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text is in one of the corpus's languages."""
-    found = language.predict_languages(docs, F.lit(True))
-    known = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_KNOWN)
+    """Keep documents whose text is in one of the languages of the other
+    documents; one or two letters are too few to tell, and stay."""
+    found = language.predict_unseen(docs)
+    few = F.length(F.regexp_replace("text", r"\P{L}", "")) <= 2
+    known = (F.col("lang_pred") != language.UNDETERMINED) & (few | (F.col("score") >= LEAST_KNOWN))
     return found.filter(known).select(docs.columns)
 
 

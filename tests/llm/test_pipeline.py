@@ -1,3 +1,6 @@
+import random
+import string
+
 import corpus_pipeline
 
 
@@ -34,3 +37,17 @@ def test_stages_run_on_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_labelled_gibberish_goes_and_short_texts_stay(spark, tmp_path):
+    # Made-up texts: one language of a few syllables, and random letters that claim to be in it.
+    rng = random.Random(4)
+
+    def words(parts, n, length):
+        return " ".join("".join(rng.choices(parts, k=length)) for _ in range(n))
+
+    rows = [(i, words(["ba", "ko", "ri", "tu", "la"], 3 if i % 4 == 0 else 60, 3), "aa") for i in range(80)]
+    gibberish = words(string.ascii_lowercase, 200, 7)
+    rows += [(100, gibberish, "aa"), (101, gibberish, "aa"), (80, "A.", "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == set(range(81))
