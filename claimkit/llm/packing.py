@@ -32,19 +32,20 @@ from claimkit.llm.shared import run_folder, written
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def read_ranks(vocabulary: str) -> dict[bytes, int]:
+def read_vocabulary(vocabulary: str) -> tuple[dict[bytes, int], dict[str, int]]:
     """Token bytes and ids of a byte-level BPE vocabulary in tokenizers' JSON
-    format, without its special tokens.  Such files write each byte as one
-    printable character: printable Latin-1 bytes as themselves, the others as
-    the characters from U+0100 on."""
+    format, and the ids of its added tokens, which are found in texts as they
+    are written.  Such files write each byte as one printable character:
+    printable Latin-1 bytes as themselves, the others as the characters from
+    U+0100 on."""
     with open(vocabulary, encoding="utf-8") as f:
         spec = json.load(f)
-    special = {t["content"] for t in spec.get("added_tokens", ())}
+    added = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
     plain = [b for b in range(256) if chr(b).isprintable() and b not in (0x20,)]
     other = [b for b in range(256) if b not in set(plain)]
     to_byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
     return {bytes(to_byte[c] for c in token): i
-            for token, i in spec["model"]["vocab"].items() if token not in special}
+            for token, i in spec["model"]["vocab"].items() if token not in added}, added
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, limit: int, end_id: int, with_ids: bool = False) -> DataFrame:
@@ -54,7 +55,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int, end_id: int, with
     A document is its token ids and `end_id`; NULL text counts as empty.  Of
     a document longer than `limit` the first piece takes the remainder, all
     others are full.  `with_ids` adds the piece's ids."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    tokens = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
               ("ids_crc32", pa.int64()), ("task", pa.int32()), ("nth", pa.int64())]
     if with_ids:
@@ -64,12 +65,13 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int, end_id: int, with
     def cut(batches):
         import tiktoken
 
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        ranks, added = tokens.value
+        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
         task, seen = TaskContext.get().partitionId(), [0] * (limit + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [end_id], dtype="<u4")
+                ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end_id], dtype="<u4")
                 first = len(ids) % limit or limit
                 for piece, end in enumerate(range(first, len(ids) + 1, limit)):
                     start = max(0, end - limit) if piece else 0

@@ -14,11 +14,10 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def plain_ids(text):
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
-TEXTS = [None, "", " ", "one", "It's 12,5 km — naïve ñandú!\r\n\n\t x  y", "日本語 🙂 ­ \x00\x7f", "<|endoftext|> as text", "a" * 5000,
+TEXTS = [None, "", " ", "one", "It's 12,5 km — naïve ñandú!\r\n\n\t x  y", "日本語 🙂 ­ \x00\x7f", "<|endoftext|> as text", "in  <|endoftext|><|endoftext|>\n the <|endoftext| middle", "a" * 5000,
          "word " * 700, "\n" * 300 + "end"]
 
 
