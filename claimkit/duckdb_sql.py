@@ -448,3 +448,118 @@ PREMIUM_TO_CLAIM_RATIO_SQL = _on_clean(
     f"{_SUM} AS total_claim_amount, "
     "CAST(sum(Premium_Amount) AS DOUBLE) / nullif(CAST(sum(Claim_Amount) AS DOUBLE), 0) AS premium_to_claim "
     "FROM clean GROUP BY 1, 2")
+
+# Claims over time, customers and verification, from every version of a claim
+# with its first load.
+_FIELDS = ", ".join(_CLAIM_FIELDS)
+_NEWEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in ["first_loaded_at", "first_source_file", *_CLAIM_FIELDS])
+CURRENT_CLAIMS_SQL = (
+    f"WITH l AS ({INCREMENTAL_CLEAN_LOAD_SQL}) SELECT * EXCLUDE (rn) FROM (SELECT *, count(*) OVER c AS n_versions, "
+    f"row_number() OVER (PARTITION BY Claim_ID ORDER BY {_NEWEST_FIRST}) AS rn FROM l WHERE Claim_ID <> '' "
+    "WINDOW c AS (PARTITION BY Claim_ID)) WHERE rn = 1 "
+    "UNION ALL SELECT *, 1 FROM l WHERE coalesce(Claim_ID, '') = ''")
+
+_KNOWN_CUSTOMER = "coalesce(Customer_ID, '') NOT IN ('', 'Unknown Customer')"
+
+
+def _settled(field: str) -> str:
+    known = f"{field} IS NOT NULL AND CAST({field} AS VARCHAR) <> 'Unknown'"
+    return (f"SELECT Customer_ID, {field} AS v, count(*) OVER (PARTITION BY Customer_ID) AS n_values, row_number() OVER "
+            f"(PARTITION BY Customer_ID ORDER BY count(*) DESC, max(first_loaded_at) DESC, {field} DESC) AS rn "
+            f"FROM l WHERE {_KNOWN_CUSTOMER} AND {known} GROUP BY Customer_ID, {field}")
+
+
+CUSTOMER_MASTER_SQL = (
+    f"WITH l AS ({INCREMENTAL_CLEAN_LOAD_SQL}), g AS ({_settled('Gender')}), p AS ({_settled('Province')}), "
+    f"i AS ({_settled('Monthly_Income')}) "
+    "SELECT c.Customer_ID, Age, g.v AS Gender, p.v AS Province, i.v AS Monthly_Income, "
+    "coalesce(g.n_values, 0) AS n_genders, coalesce(p.n_values, 0) AS n_provinces, coalesce(i.n_values, 0) AS n_incomes "
+    f"FROM (SELECT Customer_ID, max(Age) AS Age FROM l WHERE {_KNOWN_CUSTOMER} GROUP BY 1) c "
+    + " ".join(f"LEFT JOIN {t} ON {t}.Customer_ID = c.Customer_ID AND {t}.rn = 1" for t in "gpi"))
+
+CLAIM_BURSTS_SQL = (
+    f"WITH c AS (SELECT * FROM ({CURRENT_CLAIMS_SQL}) WHERE Claim_Date IS NOT NULL AND {_KNOWN_CUSTOMER}), "
+    "s AS (SELECT *, coalesce(Claim_Date - lag(Claim_Date) OVER (PARTITION BY Customer_ID ORDER BY Claim_Date) > 7, true) "
+    "AS starts FROM c), b AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY Customer_ID ORDER BY Claim_Date "
+    "RANGE UNBOUNDED PRECEDING) AS burst FROM s) "
+    "SELECT Customer_ID, min(Claim_Date) AS burst_start, max(Claim_Date) AS burst_end, count(*) AS num_claims, "
+    f"count(DISTINCT nullif(Policy_ID, '')) AS num_policies, {_SUM} AS total_claim_amount, "
+    "count(*) FILTER (WHERE Fraud_Flag = 'Yes') AS fraud_claims FROM b GROUP BY Customer_ID, burst HAVING count(*) >= 2")
+
+CLAIMS_BEFORE_COVER_SQL = (
+    f"WITH c AS ({CURRENT_CLAIMS_SQL}), p AS (SELECT Policy_ID, min(Join_Date) AS policy_start FROM c "
+    "WHERE Policy_ID <> '' GROUP BY 1) SELECT Claim_ID, Policy_ID, Customer_ID, Claim_Date, policy_start, "
+    "CAST(policy_start - Claim_Date AS INTEGER) AS days_before_start, Claim_Amount FROM c JOIN p USING (Policy_ID) "
+    "WHERE Claim_Status = 'Approved' AND Claim_Date < policy_start")
+
+CLAIM_DEVELOPMENT_TRIANGLE_SQL = (
+    f"WITH l AS ({INCREMENTAL_CLEAN_LOAD_SQL}), g AS (SELECT strftime(Claim_Date, '%Y-%m') AS claim_month, "
+    "CAST(datediff('month', Claim_Date, CAST(first_loaded_at AS DATE)) AS INTEGER) AS dev_month, count(*) AS new_claims, "
+    f"{_SUM} AS new_amount FROM l WHERE Claim_Date IS NOT NULL GROUP BY 1, 2) "
+    "SELECT *, claims_to_date::DOUBLE / (SELECT sum(new_claims) FROM g WHERE claim_month = r.claim_month) AS reported_share "
+    "FROM (SELECT a.*, sum(b.new_claims) AS claims_to_date, CAST(sum(b.new_amount) AS DECIMAL(28,2)) AS amount_to_date "
+    "FROM g a JOIN g b ON a.claim_month = b.claim_month AND b.dev_month <= a.dev_month GROUP BY ALL) r")
+
+CLEANING_IMPACT_SQL = (
+    f"WITH s AS ({STAGED_CLAIMS_SQL}), d AS (SELECT DISTINCT * FROM s), "
+    f"c AS (SELECT * FROM d WHERE {_VALID}) "
+    "SELECT *, clean_rows::DOUBLE / staged_rows AS kept_share FROM ("
+    "SELECT Province, count(*) AS staged_rows, count(*) - (SELECT count(*) FROM d WHERE Province = s.Province) AS repeated_rows, "
+    f"(SELECT count(*) FROM d WHERE Province = s.Province AND NOT coalesce({_VALID}, false)) AS invalid_rows, "
+    "(SELECT count(*) FROM c WHERE Province = s.Province) AS clean_rows, "
+    "CAST(coalesce(sum(Claim_Amount), 0) AS DECIMAL(28,2)) AS staged_amount, "
+    "CAST(coalesce((SELECT sum(Claim_Amount) FROM c WHERE Province = s.Province), 0) AS DECIMAL(28,2)) AS clean_amount "
+    "FROM s GROUP BY Province)")
+
+# A report is a policy's most frequent status of one load; a period begins
+# where the report before differs and ends where the next one begins.
+POLICY_STATUS_HISTORY_SQL = (
+    f"WITH l AS ({INCREMENTAL_CLEAN_LOAD_SQL}), r AS (SELECT * FROM (SELECT Policy_ID, first_loaded_at AS t, Policy_Status AS s, "
+    "row_number() OVER (PARTITION BY Policy_ID, first_loaded_at ORDER BY count(*) DESC, Policy_Status) AS rn FROM l "
+    "WHERE Policy_ID <> '' AND Policy_Status <> 'Unknown' GROUP BY 1, 2, 3) WHERE rn = 1), "
+    "p AS (SELECT *, lag(s) OVER (PARTITION BY Policy_ID ORDER BY t) AS before FROM r) "
+    "SELECT Policy_ID, t AS valid_from, lead(t) OVER (PARTITION BY Policy_ID ORDER BY t) AS valid_to, s AS Policy_Status "
+    "FROM p WHERE before IS DISTINCT FROM s")
+
+CLAIMS_ON_INACTIVE_POLICIES_SQL = (
+    f"WITH c AS ({CURRENT_CLAIMS_SQL}), h AS ({POLICY_STATUS_HISTORY_SQL}) "
+    "SELECT Claim_ID, c.Policy_ID, Customer_ID, Claim_Date, h.Policy_Status AS status_then, valid_from AS status_since, "
+    "Claim_Amount FROM c JOIN h ON c.Policy_ID = h.Policy_ID AND CAST(valid_from AS DATE) <= Claim_Date "
+    "AND (valid_to IS NULL OR CAST(valid_to AS DATE) > Claim_Date) "
+    "WHERE Claim_Status = 'Approved' AND h.Policy_Status <> 'Active'")
+
+
+def _drift_value(field: str) -> str:
+    if field in ("Gender", "Province", "Policy_Type", "Policy_Status", "Claim_Status", "Fraud_Flag"):
+        return field
+    return f"regexp_replace(regexp_replace(regexp_replace({field}, '[0-9]', '9', 'g'), '[A-Z]', 'A', 'g'), '[a-z]', 'a', 'g')"
+
+
+FIELD_DRIFT_SQL = (
+    "WITH v AS (" + " UNION ALL ".join(
+        f"SELECT '{f}' AS field, strftime(loaded_at, '%Y-%m') AS m, {_drift_value(f)} AS v FROM claim_feed" for f in _CLAIM_FIELDS)
+    + "), n AS (SELECT field, m, v, count(*) AS n FROM v GROUP BY ALL), "
+    "mm AS (SELECT m, lag(m) OVER (ORDER BY m) AS prev FROM (SELECT DISTINCT m FROM n)), "
+    "t AS (SELECT field, m, sum(n) AS t FROM n GROUP BY ALL), s AS (SELECT n.*, n::DOUBLE / t AS share FROM n JOIN t USING (field, m)), "
+    "pairs AS (SELECT field, mm.m, v, share AS now, 0 AS was FROM s JOIN mm ON s.m = mm.m WHERE prev IS NOT NULL "
+    "UNION ALL SELECT field, mm.m, v, 0, share FROM s JOIN mm ON s.m = mm.prev), "
+    "d AS (SELECT field, m, sum(abs(change)) / 2 AS drift FROM (SELECT field, m, v, sum(now) - sum(was) AS change FROM pairs "
+    "GROUP BY ALL) GROUP BY ALL), "
+    "f AS (SELECT *, min(m) OVER (PARTITION BY field, v) AS first_m FROM n), "
+    "w AS (SELECT field, m, sum(n) AS new_rows, first(v ORDER BY v IS NULL, n DESC, v) AS new_value FROM f WHERE m = first_m GROUP BY ALL) "
+    "SELECT field, m AS load_month, drift, coalesce(new_rows, 0) AS new_rows, new_value FROM d LEFT JOIN w USING (field, m)")
+
+# Claims that came in twice, over any table of clean claims named `claims`.
+DOUBLE_CLAIMS_SQL = (
+    "WITH c AS (SELECT Customer_ID, Claim_Amount, Claim_Date, nullif(Claim_ID, '') AS id FROM claims "
+    f"WHERE Claim_Amount > 0 AND {_KNOWN_CUSTOMER}) SELECT DISTINCT a.id AS Claim_ID, b.id AS copy_id, a.Customer_ID, "
+    "a.Claim_Amount, CAST(levenshtein(a.id, b.id) AS INTEGER) AS id_edits FROM c a JOIN c b ON a.Customer_ID = b.Customer_ID "
+    "AND a.Claim_Amount = b.Claim_Amount AND (a.Claim_Date = b.Claim_Date OR a.Claim_Date IS NULL OR b.Claim_Date IS NULL) "
+    "WHERE a.id IS NOT NULL AND (b.id IS NULL OR a.id < b.id)")
+
+# Claims of the extracts and of the broker files, the latter parsed into a
+# table named `broker_claims`.
+CLEAN_ALL_SOURCES_SQL = (
+    f"WITH s AS (SELECT {_STAGED_COLUMNS}, 1 AS e, 0 AS b FROM claim_feed "
+    f"UNION ALL SELECT {_STAGED_COLUMNS}, 0, 1 FROM broker_claims) "
+    f"SELECT {_FIELDS}, sum(e) AS extract_rows, sum(b) AS broker_rows FROM s WHERE {_VALID} GROUP BY ALL")

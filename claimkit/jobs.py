@@ -25,8 +25,8 @@ from claimkit.functions.standardize import (
     standardize_title,
     trim_text,
 )
-from claimkit.operators import graph, models, profiling, reports, rows, sketches
-from claimkit.plans import build, incremental, layers, materialize, publish, quality
+from claimkit.operators import customers, drift, graph, models, profiling, reports, rows, sketches, verification, versions
+from claimkit.plans import build, current, incremental, layers, materialize, publish, quality
 from claimkit.sources import broker_csv, inference, tables
 from claimkit.streaming import claims as stream
 
@@ -167,18 +167,31 @@ def raw_dates_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.preview(raw_claims(spark, data_dir), 50, columns=list(rules.DATE_FIELDS))
 
 
-def _preview_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
-    """Twenty rows of a layer, read through the SQL views of the layers."""
-    layers.register_views(raw_claims(spark, data_dir), prefix="claims_")
-    return spark.sql(f"SELECT * FROM claims_{layer} LIMIT 20")
+def layer_views(spark: SparkSession, data_dir: str, prefix: str = "claims_") -> str:
+    """Offer the raw, staged, clean and rejected claims as SQL views, the clean
+    ones from their written table; return the views' prefix."""
+    layers.register_views(raw_claims(spark, data_dir), prefix, clean(spark, data_dir))
+    return prefix
 
 
 def preview_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _preview_layer(spark, data_dir, "staged")
+    return spark.sql(f"SELECT * FROM {layer_views(spark, data_dir)}staged LIMIT 20")
 
 
 def preview_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _preview_layer(spark, data_dir, "clean")
+    return spark.sql(f"SELECT * FROM {layer_views(spark, data_dir)}clean LIMIT 20")
+
+
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and claim value that cleaning removes, per province."""
+    return quality.cleaning_impact(spark, layer_views(spark, data_dir))
+
+
+def field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each raw field's spellings or formats changed from the load
+    month before, with the most frequent new one."""
+    as_written = ("Gender", "Province", *rules.CATEGORY_FIELDS, "Fraud_Flag")
+    return drift.field_drift(raw_claims(spark, data_dir), as_written, [f for f in rules.CLAIM_FIELDS if f not in as_written])
 
 
 def profile_raw_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,6 +425,16 @@ def read_claims_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.with_inferred_types(raw, list(rules.CLAIM_FIELDS))
 
 
+def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the claims of daily extracts and broker files into one written
+    table, with the raw rows each claim has in either; malformed broker lines
+    are set aside."""
+    out = build.new_run_dir(spark, "clean_all_sources", data_dir)
+    broker, _ = broker_csv.write_ingested(tables.read_claim_feed_lines(spark, data_dir), out)
+    combined = layers.combined_claims({"extract_rows": raw_claims(spark, data_dir), "broker_rows": broker})
+    return spark.read.parquet(build.write_table(combined, f"{out}/clean"))
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _feed_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1000):
@@ -465,11 +488,23 @@ def stream_daily_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental load -------------------------------------------------------------
 
+def _incremental_dir(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, f"incremental_clean_load-v{incremental.LAYOUT_VERSION}", data_dir)
+
+
 def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's files not loaded yet to the incremental clean table
     (each row keeps its first load) and return the whole table."""
-    table_dir = job_dir(spark, f"incremental_clean_load-v{incremental.LAYOUT_VERSION}", data_dir)
-    return incremental.load_all(spark, raw_claims(spark, data_dir), table_dir)
+    return incremental.load_all(spark, raw_claims(spark, data_dir), _incremental_dir(spark, data_dir))
+
+
+def current_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load new files, then bring the table of current claims (one row per
+    claim, its latest version) up to date and return it."""
+    versions = incremental_clean_load(spark, data_dir)
+    feed = raw_claims(spark, data_dir)
+    files = incremental.loaded_files(spark, feed, _incremental_dir(spark, data_dir))
+    return current.update(spark, versions, files, job_dir(spark, f"current_claims-v{incremental.LAYOUT_VERSION}", data_dir))
 
 
 def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -548,3 +583,52 @@ def premium_to_claim_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_lag_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of days from claim date to first load per branch and policy type."""
     return quality.claim_lag_distribution(materialize.clean_loads(spark, data_dir))
+
+
+# --- claims over time, customers and verification ---------------------------------------
+
+def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every claim, from the feed's clean build."""
+    return versions.latest_versions(materialize.clean_loads(spark, data_dir))
+
+
+def claim_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each claim month grows as late claims arrive."""
+    return versions.development(materialize.clean_loads(spark, data_dir))
+
+
+def policy_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each policy's status over time."""
+    out = build.new_run_dir(spark, "policy_status_history", data_dir)
+    periods = versions.status_periods(materialize.clean_loads(spark, data_dir))
+    return spark.read.parquet(build.write_table(periods, f"{out}/periods"))
+
+
+def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one settled record per customer."""
+    out = build.new_run_dir(spark, "customer_master", data_dir)
+    settled = customers.customer_master(materialize.clean_loads(spark, data_dir))
+    return spark.read.parquet(build.write_table(settled, f"{out}/customers"))
+
+
+def claim_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers' claims in quick succession (at most 7 days apart)."""
+    return verification.claim_bursts(_current(spark, data_dir), days=7)
+
+
+def claims_before_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved claims dated before their policy began."""
+    out = build.new_run_dir(spark, "claims_before_cover", data_dir)
+    claims = spark.read.parquet(build.write_table(_current(spark, data_dir), f"{out}/claims"))
+    starts = spark.read.parquet(build.write_table(verification.cover_starts(claims), f"{out}/starts"))
+    return verification.before_cover(claims, starts)
+
+
+def claims_on_inactive_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved claims on policies last known as lapsed, cancelled or suspended."""
+    return verification.on_inactive_policies(_current(spark, data_dir), policy_status_history(spark, data_dir))
+
+
+def double_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that came in twice under different or missing claim numbers."""
+    return verification.double_claims(clean_all_sources(spark, data_dir))

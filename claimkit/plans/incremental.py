@@ -1,32 +1,26 @@
 """Append newly landed claim files to a clean table, restartably.
 
-The table is a folder of batches.  A run:
-
-1. reads the files already loaded, from the file lists of committed batches,
-   and finds the feed's other files from its load columns alone (optionally
-   only the first `max_files` of them in loaded_at, source_file order);
-2. takes those files' rows.  Their smallest load time bounds the scan of the
-   wide rows, so what was loaded long before is skipped by its statistics;
-3. stages and validates them and collapses them to distinct rows, keeping
-   for each row its first load (smallest loaded_at, then source_file);
-4. drops rows already in the table (a null-safe anti-join over all fifteen
-   columns), so a re-sent claim keeps its first load.  Rows are stored by
-   claim month and equal rows share a claim date, so only the months the
-   new rows fall in are read for this check: the cost of a run follows the
+The table is plain Parquet, partitioned by claim month, and only grows.  A
+run:
+
+1. finds the feed's files that the list of loaded files lacks (optionally only
+   the first `max_files` of them in loaded_at, source_file order);
+2. stages and validates their rows and collapses them to distinct rows, each
+   with its first load (smallest loaded_at, then source_file).  The smallest
+   load time bounds the scan of the wide rows, so files loaded long before are
+   skipped by their statistics;
+3. compares them with the table's rows.  Equal rows share a claim date, so
+   only the months that the new rows fall in are read: the cost follows the
    size of what arrived, not of the whole history;
-5. appends the new rows to the table under a new batch id (the table is
-   partitioned by claim month and batch), writes the list of files it
-   loaded into the batch's folder, and only then writes the batch's commit
-   marker.
-
-Readers take only committed batches (a partition filter on the batch id),
-so a run that stops part way leaves rows no reader sees; the next run loads
-the same files again under a new batch id.  Nothing is ever overwritten or
-deleted, and a run with no new files writes nothing.
-
-Every batch adds small files to the months it touches.  After `MERGE_AFTER`
-batches their rows and file lists are written once more as one merged batch,
-which readers take in place of all before it.
+4. appends the rows that the table lacks, then the files to the list.
+
+A run that stops part way leaves some of its rows in the table and its files
+off the list.  The next run takes the same files again and finds those rows
+present, so nothing is lost or repeated, and no file is replaced or deleted.
+
+Files may arrive in any order.  When one with an older load time brings a row
+that the table already has, the row stays as it is and the older load goes to
+the small table `earlier`, which readers consult.
 """
 
 from __future__ import annotations
@@ -41,74 +35,41 @@ from claimkit.config import hadoop_path
 from claimkit.functions import rules
 from claimkit.plans.layers import first_loads
 
-COMMITTED = "_COMMITTED"
-MERGED = "_MERGED"
-MERGE_AFTER = 50
 # Version of the table layout; a table written under another layout lives
 # in another folder.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 MONTH = "claim_month"
-BATCH = "batch"
-
-
-def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """Ids of the committed batches that make up the table, in batch order:
-    the last merged one and those after it."""
-    fs, _, jvm = hadoop_path(spark, table_dir)
-    root = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches")
-    if not fs.exists(root):
-        return []
-    out = []
-    for path in sorted((st.getPath() for st in fs.listStatus(root)), key=lambda p: p.getName(), reverse=True):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, COMMITTED)):
-            out.append(path.getName())
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, MERGED)):
-                break
-    return out[::-1]
-
-
-def _new_batch(batches: list[str]) -> str:
-    last = int(batches[-1].split("-")[0]) if batches else 0
-    return f"{last + 1:09d}-{uuid.uuid4().hex[:8]}"
+LOAD = ("first_loaded_at", "first_source_file")
 
 
-def _mark(spark: SparkSession, table_dir: str, batch: str, *markers: str) -> None:
-    fs, _, jvm = hadoop_path(spark, table_dir)
-    for marker in markers:
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batches/{batch}/{marker}"), False).close()
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, root, _ = hadoop_path(spark, path)
+    return fs.exists(root)
 
 
-def _append(rows: DataFrame, table_dir: str, batch: str) -> None:
-    """Write a batch's rows.  They are range-partitioned by (month, claim), so
-    each task writes one or two month folders instead of a small file in every
-    month it holds; a large month still spreads over several tasks."""
-    (rows.repartitionByRange(MONTH, "Claim_ID").withColumn(BATCH, F.lit(batch)).write.mode("append")
-     .partitionBy(MONTH, BATCH).parquet(f"{table_dir}/rows"))
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def merge_batches(spark: SparkSession, feed: DataFrame, table_dir: str) -> None:
-    """Write the table's batches as one and commit it in their place.  A merge
-    that stops part way changes nothing."""
-    batches = committed_batches(spark, table_dir)
-    batch = _new_batch(batches)
-    _loaded_files(spark, table_dir, batches).write.parquet(f"{table_dir}/batches/{batch}/files")
-    _append(_rows(spark, table_dir, feed, batches).drop(BATCH), table_dir, batch)
-    _mark(spark, table_dir, batch, MERGED, COMMITTED)
+def _append(rows: DataFrame, path: str) -> None:
+    """Range-partitioned by (month, claim), so that a task writes one or two
+    month folders instead of a small file in every month it holds; a large
+    month still spreads over several tasks."""
+    rows.repartitionByRange(MONTH, "Claim_ID").write.mode("append").partitionBy(MONTH).parquet(path)
 
 
-def _stored_schema(feed: DataFrame) -> StructType:
-    return StructType(first_loads(feed).schema.fields
-                      + [StructField(MONTH, StringType()), StructField(BATCH, StringType())])
+def _stored(spark: SparkSession, feed: DataFrame, path: str) -> DataFrame:
+    schema = StructType(first_loads(feed).schema.fields + [StructField(MONTH, StringType())])
+    return spark.read.schema(schema).parquet(path)
 
 
-def _rows(spark: SparkSession, table_dir: str, feed: DataFrame, batches: list[str]) -> DataFrame:
-    """Committed rows, with their claim_month and batch partition columns."""
-    return (spark.read.schema(_stored_schema(feed)).parquet(f"{table_dir}/rows")
-            .filter(F.col(BATCH).isin(batches)))
-
-
-def _loaded_files(spark: SparkSession, table_dir: str, batches: list[str]) -> DataFrame:
-    return spark.read.parquet(*[f"{table_dir}/batches/{b}/files" for b in batches])
+def loaded_files(spark: SparkSession, feed: DataFrame, table_dir: str) -> DataFrame:
+    """The files loaded so far, with their load times."""
+    schema = feed.select("source_file", "loaded_at").schema
+    if not exists(spark, f"{table_dir}/files"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_dir}/files")
 
 
 def rows_of(feed: DataFrame, files: DataFrame) -> DataFrame:
@@ -120,51 +81,65 @@ def rows_of(feed: DataFrame, files: DataFrame) -> DataFrame:
             .join(files.select("source_file"), "source_file", "left_semi"))
 
 
+def _in_months_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The table's rows in the claim months of `rows`.  At most one value per
+    calendar month (and NULL) reaches the driver."""
+    months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+    touched = F.col(MONTH).isin([m for m in months if m is not None])
+    return table.filter(touched | F.col(MONTH).isNull() if None in months else touched)
+
+
+def _add(spark: SparkSession, feed: DataFrame, rows: DataFrame, table_dir: str, run: str) -> None:
+    """Append the rows that the table lacks; note older loads of the others."""
+    table = f"{table_dir}/clean"
+    if not exists(spark, table):
+        _append(rows, table)
+        return
+    old = _in_months_of(_stored(spark, feed, table), rows)
+    old = old.select(*[F.col(c).alias(f"old_{c}") for c in old.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in (MONTH, *rules.CLAIM_FIELDS)]
+    known_load = F.struct(*[f"old_{c}" for c in LOAD])
+    compared = (rows.join(old, same, "left").filter(F.col(f"old_{LOAD[0]}").isNull() | (F.struct(*LOAD) < known_load))
+                .select(*rows.columns, F.col(f"old_{LOAD[0]}").isNull().alias("is_new")))
+    compared = _written(compared, f"{run}/compared")
+    _append(compared.filter("is_new").drop("is_new"), table)
+    earlier = compared.filter("NOT is_new").drop("is_new", MONTH)
+    if not earlier.isEmpty():
+        earlier.write.mode("append").parquet(f"{table_dir}/earlier")
+
+
 def load_new_files(spark: SparkSession, feed: DataFrame, table_dir: str,
                    max_files: int | None = None) -> int:
     """Run one load; return the number of files it loaded (0 when none)."""
     table_dir = table_dir.rstrip("/")
-    batches = committed_batches(spark, table_dir)
-    if len(batches) >= MERGE_AFTER:
-        merge_batches(spark, feed, table_dir)
-        batches = committed_batches(spark, table_dir)
-    files = feed.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
-    if batches:
-        files = files.join(_loaded_files(spark, table_dir, batches).select("source_file"), "source_file", "left_anti")
+    files = (feed.groupBy("source_file").agg(F.min("loaded_at").alias("loaded_at"))
+             .join(loaded_files(spark, feed, table_dir).select("source_file"), "source_file", "left_anti"))
     if max_files is not None:
         files = files.orderBy("loaded_at", "source_file").limit(max_files)
-    if files.isEmpty():
-        return 0
-    batch = _new_batch(batches)
-    files_path = f"{table_dir}/batches/{batch}/files"
-    files.write.mode("errorifexists").parquet(files_path)
-    files = spark.read.parquet(files_path)
-    new_rows = (first_loads(rows_of(feed, files)).withColumn(MONTH, F.date_format("Claim_Date", "yyyy-MM")))
-    if batches:
-        # The candidates are read twice (their months, then the check), so
-        # they are written once into the batch folder rather than recomputed.
-        candidates_path = f"{table_dir}/batches/{batch}/candidates"
-        new_rows.write.mode("errorifexists").parquet(candidates_path)
-        new_rows = spark.read.parquet(candidates_path)
-        # At most one value per calendar month (and NULL) reaches the driver.
-        months = [r[0] for r in new_rows.select(MONTH).distinct().collect()]
-        touched = F.col(MONTH).isin([m for m in months if m is not None])
-        if None in months:
-            touched = touched | F.col(MONTH).isNull()
-        old = _rows(spark, table_dir, feed, batches).filter(touched).select(MONTH, *rules.CLAIM_FIELDS)
-        keys = (MONTH, *rules.CLAIM_FIELDS)
-        new_rows = new_rows.join(old, [new_rows[c].eqNullSafe(old[c]) for c in keys], "left_anti")
-    _append(new_rows, table_dir, batch)
-    _mark(spark, table_dir, batch, COMMITTED)
-    return files.count()
+    run = f"{table_dir}/runs/{uuid.uuid4().hex}"
+    files = _written(files, f"{run}/files")
+    number = files.count()
+    if number:
+        rows = first_loads(rows_of(feed, files)).withColumn(MONTH, F.date_format("Claim_Date", "yyyy-MM"))
+        _add(spark, feed, _written(rows, f"{run}/rows"), table_dir, run)
+        files.coalesce(1).write.mode("append").parquet(f"{table_dir}/files")
+    return number
 
 
 def read_table(spark: SparkSession, table_dir: str, feed: DataFrame) -> DataFrame:
-    """The committed rows of the incremental clean table."""
-    batches = committed_batches(spark, table_dir.rstrip("/"))
-    if not batches:
+    """The rows of the incremental clean table, each with its first load."""
+    table_dir = table_dir.rstrip("/")
+    if not exists(spark, f"{table_dir}/clean"):
         return spark.createDataFrame([], first_loads(feed).schema)
-    return _rows(spark, table_dir.rstrip("/"), feed, batches).drop(MONTH, BATCH)
+    rows = _stored(spark, feed, f"{table_dir}/clean").drop(MONTH)
+    if not exists(spark, f"{table_dir}/earlier"):
+        return rows
+    earlier = (spark.read.schema(rows.schema).parquet(f"{table_dir}/earlier").groupBy(*rules.CLAIM_FIELDS)
+               .agg(F.min(F.struct(*LOAD)).alias("load"))
+               .select(*[F.col(c).alias(f"old_{c}") for c in rules.CLAIM_FIELDS], "load"))
+    same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in rules.CLAIM_FIELDS]
+    return rows.join(earlier, same, "left").select(
+        *rules.CLAIM_FIELDS, *[F.coalesce(F.col(f"load.{c}"), F.col(c)).alias(c) for c in LOAD])
 
 
 def load_all(spark: SparkSession, feed: DataFrame, table_dir: str,

@@ -10,6 +10,8 @@ clean:  distinct staged rows that pass the validity rules.  The only wide
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,12 +121,23 @@ def rejected_claims(staged: DataFrame) -> DataFrame:
     return distinct.select(*rules.CLAIM_FIELDS, *[c.alias(n) for n, c in checks.items()])
 
 
-def register_views(raw: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
-    """Create or replace session views `<prefix>raw`, `<prefix>staged` and
-    `<prefix>clean` so the layers can be queried with spark.sql.  Views are
-    lazy: each query re-plans from the raw source."""
+def combined_claims(sources: dict[str, DataFrame]) -> DataFrame:
+    """Distinct valid claims over several raw sources, with one count column per
+    source: how many of its raw rows standardise to the claim."""
+    raw = [rows.select(*rules.CLAIM_FIELDS, *[F.lit(int(name == count)).cast("long").alias(count) for count in sources])
+           for name, rows in sources.items()]
+    staged = keep_valid(stage_claims(reduce(DataFrame.unionByName, raw), keep=tuple(sources)))
+    return staged.groupBy(*rules.CLAIM_FIELDS).agg(*[F.sum(count).alias(count) for count in sources])
+
+
+def register_views(raw: DataFrame, prefix: str = "", clean: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Create or replace session views `<prefix>raw`, `<prefix>staged`,
+    `<prefix>clean` and `<prefix>rejected` so the layers can be queried with
+    spark.sql.  Views are lazy: each query re-plans from the raw source.  Give
+    `clean` when the clean claims are already written."""
     staged = stage_claims(raw)
-    layers = {"raw": raw, "staged": staged, "clean": clean_claims(staged)}
+    layers = {"raw": raw, "staged": staged, "clean": clean if clean is not None else clean_claims(staged),
+              "rejected": rejected_claims(staged)}
     for name, df in layers.items():
         df.createOrReplaceTempView(f"{prefix}{name}")
     return layers

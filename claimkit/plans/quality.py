@@ -3,7 +3,7 @@ summaries, late arrivals and values that failed to parse or map."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimkit.functions import rules
@@ -151,3 +151,31 @@ def claim_lag_distribution(first_loads: DataFrame, accuracy: int = 10000) -> Dat
             .select("branch", "Policy_Type", "dated_claims",
                     F.col("_q")[0].alias("p50_lag_days"), F.col("_q")[1].alias("p90_lag_days"),
                     F.col("_q")[2].alias("p99_lag_days"), "max_lag_days"))
+
+
+_IMPACT = """
+WITH staged_row AS (
+  SELECT {fields}, count(*) AS copies, sum(Claim_Amount) AS amount FROM {staged} GROUP BY {fields}
+), staged AS (
+  SELECT Province, sum(copies) AS staged_rows, sum(copies - 1) AS repeated_rows, sum(amount) AS amount
+  FROM staged_row GROUP BY Province
+), invalid AS (
+  SELECT Province, count(*) AS invalid_rows FROM {rejected} GROUP BY Province
+), clean AS (
+  SELECT Province, count(*) AS clean_rows, sum(Claim_Amount) AS amount FROM {clean} GROUP BY Province
+)
+SELECT Province, staged_rows, repeated_rows, coalesce(invalid_rows, 0) AS invalid_rows,
+       coalesce(clean_rows, 0) AS clean_rows,
+       CAST(coalesce(staged.amount, 0) AS DECIMAL(28, 2)) AS staged_amount,
+       CAST(coalesce(clean.amount, 0) AS DECIMAL(28, 2)) AS clean_amount,
+       CAST(coalesce(clean_rows, 0) AS DOUBLE) / staged_rows AS kept_share
+FROM staged LEFT JOIN invalid USING (Province) LEFT JOIN clean USING (Province)
+"""
+
+
+def cleaning_impact(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Per province, the rows and value of the staged and the clean layer and
+    how many rows were repeated or invalid, from the views of the layers (see
+    `register_views`).  Every staged row is repeated, invalid or clean."""
+    return spark.sql(_IMPACT.format(fields=", ".join(rules.CLAIM_FIELDS),
+                                    **{v: f"{prefix}{v}" for v in ("staged", "clean", "rejected")}))

@@ -81,6 +81,16 @@ CASES = {
     "claims_by_branch": (jobs.claims_by_branch, S.CLAIMS_BY_BRANCH_SQL),
     "resent_claim_changes": (jobs.resent_claim_changes, S.RESENT_CLAIM_CHANGES_SQL),
     "premium_to_claim_ratio": (jobs.premium_to_claim_ratio, S.PREMIUM_TO_CLAIM_RATIO_SQL),
+    "incremental_clean_load": (jobs.incremental_clean_load, S.INCREMENTAL_CLEAN_LOAD_SQL),
+    "current_claims": (jobs.current_claims, S.CURRENT_CLAIMS_SQL),
+    "customer_master": (jobs.customer_master, S.CUSTOMER_MASTER_SQL),
+    "claim_bursts": (jobs.claim_bursts, S.CLAIM_BURSTS_SQL),
+    "claims_before_cover": (jobs.claims_before_cover, S.CLAIMS_BEFORE_COVER_SQL),
+    "claim_development_triangle": (jobs.claim_development_triangle, S.CLAIM_DEVELOPMENT_TRIANGLE_SQL),
+    "cleaning_impact": (jobs.cleaning_impact, S.CLEANING_IMPACT_SQL),
+    "policy_status_history": (jobs.policy_status_history, S.POLICY_STATUS_HISTORY_SQL),
+    "claims_on_inactive_policies": (jobs.claims_on_inactive_policies, S.CLAIMS_ON_INACTIVE_POLICIES_SQL),
+    "field_drift": (jobs.field_drift, S.FIELD_DRIFT_SQL),
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimkit import duckdb_sql as S
 from claimkit.functions import rules
 from claimkit.operators.rows import row_fingerprint
-from claimkit.plans import incremental
+from claimkit.plans import current, incremental
 from claimkit.sources import tables
 from claimkit.streaming import claims as stream
 from tests.compare import assert_same
@@ -86,25 +86,26 @@ def test_stream_daily_load_counts(spark, odd_dir, landing):
     assert_same(result, duck(odd_dir), S.STREAM_DAILY_LOAD_COUNTS_SQL)
 
 
-def test_incremental_load_in_small_runs_with_a_stop(spark, odd_dir):
+def test_incremental_load_in_small_runs_with_a_stop(spark, odd_dir, monkeypatch):
     feed = tables.read_claim_feed(spark, odd_dir)
     table_dir = tempfile.mkdtemp(prefix="claimkit-incr-")
-    # A first run of three files, then runs of 500 files.
+    # A first run of three files, then runs of 1500 files.
     assert incremental.load_new_files(spark, feed, table_dir, max_files=3) == 3
-    # A run that stopped after writing its rows but before committing.
-    stopped = f"{table_dir}/batches/000000002-stopped"
-    feed.limit(5).select("source_file", "loaded_at").write.parquet(f"{stopped}/files")
-    stray = incremental.first_loads(feed.limit(50)).withColumn("claim_month", F.lit("2023-01"))
-    stray.withColumn("batch", F.lit("000000002-stopped")).write.mode("append") \
-        .partitionBy("claim_month", "batch").parquet(f"{table_dir}/rows")
-    assert len(incremental.committed_batches(spark, table_dir)) == 1
-    result = incremental.load_all(spark, feed, table_dir, files_per_run=500)
+    # A run that stops after writing some of its rows: its files are not listed.
+    def stop_part_way(rows, path, append=incremental._append):
+        append(rows.orderBy("Claim_ID").limit(2), path)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "_append", stop_part_way)
+        incremental.load_new_files(spark, feed, table_dir, max_files=20)
+    assert incremental.loaded_files(spark, feed, table_dir).count() == 3
+    result = incremental.load_all(spark, feed, table_dir, files_per_run=1500)
     assert_same(result, duck(odd_dir), S.INCREMENTAL_CLEAN_LOAD_SQL)
-    # Nothing new: a further run writes nothing and changes nothing.
-    before = len(incremental.committed_batches(spark, table_dir))
+    # Nothing new: a further run changes nothing.
+    before = sorted(os.listdir(f"{table_dir}/clean"))
     assert incremental.load_new_files(spark, feed, table_dir) == 0
-    assert len(incremental.committed_batches(spark, table_dir)) == before
-    assert os.path.isdir(stopped)
+    assert sorted(os.listdir(f"{table_dir}/clean")) == before
 
 
 def test_incremental_keeps_first_load_of_resent_rows(spark, small_dir):
@@ -130,27 +131,38 @@ def test_second_load_skips_what_was_loaded_before(spark, small_dir):
     assert f"GreaterThanOrEqual(loaded_at,{last:%Y-%m-%dT%H:%M}" in plan
 
 
-def test_late_file_with_an_old_load_time_is_loaded(spark, odd_dir):
+def test_files_may_arrive_in_any_order(spark, odd_dir):
+    """Newest files first: rows keep their earliest load all the same, and so
+    do the current claims, which are brought up to date after every run."""
     feed = tables.read_claim_feed(spark, odd_dir)
-    oldest = feed.orderBy("loaded_at", "source_file").first().source_file
     table_dir = tempfile.mkdtemp(prefix="claimkit-incr-")
-    incremental.load_new_files(spark, feed.filter(F.col("source_file") != oldest), table_dir)
-    assert incremental.load_new_files(spark, feed, table_dir) == 1
-    got = incremental.read_table(spark, table_dir, feed)
-    assert got.select(*rules.CLAIM_FIELDS).exceptAll(incremental.first_loads(feed).select(*rules.CLAIM_FIELDS)).isEmpty()
-    assert got.count() == incremental.first_loads(feed).count()
-
-
-def test_merged_batches_hold_the_same_table(spark, odd_dir, monkeypatch):
-    feed = tables.read_claim_feed(spark, odd_dir)
+    times = [r[0] for r in feed.select("loaded_at").distinct().orderBy(F.desc("loaded_at")).collect()]
+    for since in (times[len(times) // 3], times[2 * len(times) // 3], times[-1]):
+        landed = feed.filter(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
+        assert incremental.load_new_files(spark, landed, table_dir) > 0
+        versions, files = incremental.read_table(spark, table_dir, feed), incremental.loaded_files(spark, feed, table_dir)
+        claims = current.update(spark, versions, files, f"{table_dir}/current")
+    assert os.path.isdir(f"{table_dir}/earlier")
+    assert_same(versions, duck(odd_dir), S.INCREMENTAL_CLEAN_LOAD_SQL)
+    assert_same(claims, duck(odd_dir), S.CURRENT_CLAIMS_SQL)
+    assert claims.agg(F.sum("n_versions")).first()[0] == versions.count()
+
+
+def test_current_claims_without_new_files_and_after_a_stop(spark, small_dir):
+    feed = tables.read_claim_feed(spark, small_dir)
     table_dir = tempfile.mkdtemp(prefix="claimkit-incr-")
-    for _ in range(3):
-        incremental.load_new_files(spark, feed, table_dir, max_files=5)
-    before, old = incremental.read_table(spark, table_dir, feed).collect(), incremental.committed_batches(spark, table_dir)
-    monkeypatch.setattr(incremental, "MERGE_AFTER", 3)
-    incremental.merge_batches(spark, feed, table_dir)
-    assert len(incremental.committed_batches(spark, table_dir)) == 1
-    assert sorted(incremental.read_table(spark, table_dir, feed).collect(), key=str) == sorted(before, key=str)
-    assert set(old) < set(os.listdir(f"{table_dir}/batches"))
-    result = incremental.load_all(spark, feed, table_dir, files_per_run=500)
-    assert_same(result, duck(odd_dir), S.INCREMENTAL_CLEAN_LOAD_SQL)
+
+    def run(max_files=None):
+        incremental.load_new_files(spark, feed, table_dir, max_files)
+        return current.update(spark, incremental.read_table(spark, table_dir, feed),
+                              incremental.loaded_files(spark, feed, table_dir), f"{table_dir}/current")
+
+    run(max_files=50)
+    first = current.newest_table(spark, f"{table_dir}/current")
+    # An update that stopped before it listed its files is not read.
+    spark.range(1).write.parquet(f"{table_dir}/current/table-99999999999999999999/claims")
+    assert current.newest_table(spark, f"{table_dir}/current") == first
+    assert_same(run(), duck(small_dir), S.CURRENT_CLAIMS_SQL)
+    tables_made = os.listdir(f"{table_dir}/current")
+    assert_same(run(), duck(small_dir), S.CURRENT_CLAIMS_SQL)
+    assert os.listdir(f"{table_dir}/current") == tables_made
