@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimkit.llm import benchmark, exact, language, lines, packing, secrets, simhash, substrings, toxicity, warc
+from claimkit.llm import benchmark, exact, language, lines, packing, secrets, simhash, substrings, toxicity, urls, warc, whitening
 from claimkit.llm.shared import documents, run_folder
 from claimkit.sources.tables import read_table
 
@@ -95,3 +95,21 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                                      learn_from=part.isin(1, 2, 3), calibrate_on=part == 4)
     return scores.select("doc_id", (part == 0).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+# Sites and sections that were judged by hand.
+URL_RULES = (urls.Rule("allow", "org", "/"), urls.Rule("block", "example.org", "/es/"), urls.Rule("block", "example.org", "/en/1"),
+             urls.Rule("allow", "com", "/fr/"), urls.Rule("block", "com", "/de/"))
+
+
+def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to keep by their address: by rule, else by its words."""
+    return urls.judge(read_table(spark, data_dir, "pages"), URL_RULES, run_folder(spark, "urls"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first sixteen whitened coordinates of every embedding, a row each."""
+    rows = whitening.whiten(read_table(spark, data_dir, "embeddings"), run_folder(spark, "whitening"), components=16)
+    coordinates = rows.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("pos", "c"))
+    return coordinates.select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation",
+                              F.col("c.whitened").alias("whitened"), F.col("c.explained").alias("explained"), "identity_error")
