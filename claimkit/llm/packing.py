@@ -55,7 +55,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int, end_id: int, with
     A document is its token ids and `end_id`; NULL text counts as empty.  Of
     a document longer than `limit` the first piece takes the remainder, all
     others are full.  `with_ids` adds the piece's ids."""
-    tokens = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    with open(vocabulary, encoding="utf-8") as f:
+        tokens = docs.sparkSession.sparkContext.broadcast((*read_vocabulary(vocabulary), f.read()))
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
               ("ids_crc32", pa.int64()), ("task", pa.int32()), ("nth", pa.int64())]
     if with_ids:
@@ -64,14 +65,22 @@ def token_pieces(docs: DataFrame, vocabulary: str, limit: int, end_id: int, with
 
     def cut(batches):
         import tiktoken
+        from tokenizers import Tokenizer
 
-        ranks, added = tokens.value
+        ranks, added, spec = tokens.value
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+        def encode(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:  # white space in too long a run for the split pattern; slower, but reads any text
+                return Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
+
         task, seen = TaskContext.get().partitionId(), [0] * (limit + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [end_id], dtype="<u4")
+                ids = np.array(encode(text.as_py() or "") + [end_id], dtype="<u4")
                 first = len(ids) % limit or limit
                 for piece, end in enumerate(range(first, len(ids) + 1, limit)):
                     start = max(0, end - limit) if piece else 0

@@ -32,6 +32,12 @@ def test_pieces_match_the_tokenizer(spark):
         assert all(r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in own)
 
 
+@pytest.mark.parametrize("text", ["x" + " " * 2_000_000 + "y", "\n" * 2_000_000, "ab" * 1_000_000])
+def test_extreme_texts(spark, text):
+    rows = packing.pack(spark.createDataFrame([(1, text)], "doc_id long, text string"), VOCABULARY, limit=1024, end_id=2, with_ids=True).collect()
+    assert [x for r in sorted(rows, key=lambda r: r.piece) for x in r.ids] == plain_ids(text)
+
+
 def check_sequences(rows, limit):
     """Every sequence is filled from 0 without gaps; returns their number."""
     sequences = {}

@@ -51,3 +51,22 @@ def test_labelled_gibberish_goes_and_short_texts_stay(spark, tmp_path):
     rows += [(100, gibberish, "aa"), (101, gibberish, "aa"), (80, "A.", "aa")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, str(tmp_path)).collect()} == set(range(81))
+
+
+def test_stages_keep_the_columns_of_their_input(spark, tmp_path):
+    """Made-up rows: columns named as the operators' own, NULL ids and texts,
+    repeated rows and a very long text."""
+    menu, text = "\nHome menu", " ".join(["bako riti lalu tuko", "riti tuko bako", "lalu bako riti"] * 5)
+    rows = [(i, f"{text} {'bako ' * (i % 5)}{menu}", "aa", f"s{i}", 7.5, "mine", i, i, -i) for i in range(14)]
+    rows += [rows[3], (None, text + menu, "aa", "s1", 7.5, "mine", 0, 0, 0), (50, None, None, None, None, None, None, None, None),
+             (51, "bako riti " * 200_000, "aa", "s2", 7.5, "mine", 51, 51, -51)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, score double, lang_pred string, "
+                                       "n_lines long, n_removed long, row long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    own = ["doc_id", "score", "lang_pred", "n_lines", "n_removed", "row"]
+    for stage, gone in ((corpus_pipeline.known_language, {50}), (corpus_pipeline.without_boilerplate, set())):
+        out = stage(spark, docs, str(tmp_path))
+        assert out.dtypes == docs.dtypes
+        assert sorted(map(str, out.select(own).collect())) == sorted(str(r) for r in docs.select(own).collect() if r.doc_id not in gone)
+    assert out.filter("text like '%menu'").count() == 1
