@@ -19,19 +19,28 @@ from claimkit.sources.tables import read_table
 LEAST_KNOWN = 0.25
 
 
+def with_row(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of `docs`, and the whole row as `row`, which keeps clear of
+    the columns that an operator adds."""
+    return docs.select(*columns, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose text is in one of the languages of the other
-    documents; one or two letters are too few to tell, and stay."""
-    found = language.predict_unseen(docs)
+    documents; one or two letters are too few to tell, and stay.  NULL texts
+    and texts without letters go.  Repeated rows share their fate."""
+    found = language.predict_unseen(with_row(docs, "text", "lang"))
     few = F.length(F.regexp_replace("text", r"\P{L}", "")) <= 2
     known = (F.col("lang_pred") != language.UNDETERMINED) & (few | (F.col("score") >= LEAST_KNOWN))
-    return found.filter(known).select(docs.columns)
+    return found.filter(known).select("row.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that ten or more sources carry; every document stays."""
-    cleaned = lines.remove_boilerplate(docs, min_sites=10)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Remove lines that ten or more sources carry; every document stays, those
+    with NULL texts or ids and repeated rows too."""
+    cleaned = lines.remove_boilerplate(with_row(docs, "doc_id", "text", "source"), min_sites=10)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cleaned.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
