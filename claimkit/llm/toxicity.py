@@ -13,9 +13,11 @@ therefore speaks only if its counts differ by more than `ERRORS` standard
 errors.  At each letter the longer sequence decides, and where it says nothing
 the shorter one does.  A text's score is the mean over its letters.
 
-Languages differ in how much their toxic texts stand out, so each predicted
-language has its own threshold.  All labelled texts are counted, in Spark, and
-every sequence that speaks is in the model, however many there are.
+Languages differ in how much their toxic texts stand out.  Texts are therefore
+grouped by how often they use each pair of letters (k-means), which tells
+languages apart without knowing them, and each group has its own threshold.
+All labelled texts are counted, in Spark, and every sequence that speaks is in
+the model, however many there are.
 """
 
 from __future__ import annotations
@@ -23,18 +25,21 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimkit.llm.language import UNDETERMINED, LanguageFilter, grams
-from claimkit.llm.language import fit as fit_languages
+from claimkit.llm.language import grams
 from claimkit.llm.shared import run_folder, written
 
 DISCOUNT = 0.75
 ERRORS = 3
 # Log-likelihood differences per letter are calibrated in steps of 1 / STEPS, up to LIMIT.
 STEPS, LIMIT = 10_000, 2.0
-# A language with fewer labelled texts of either class takes the threshold of all languages.
+# Groups of texts that use the same letters, and the bins in which letter pairs are counted.
+GROUPS, BINS = 4, 256
+# A group with fewer labelled texts of either class takes the threshold of all texts.
 LEAST_TEXTS = 5
 SEQUENCES_AT_ONCE = 1 << 22
 
@@ -49,6 +54,16 @@ def sequences(text: str | None):
         yield codes[2:], codes[:-2] * np.uint64(0x9E3779B97F4A7C15) ^ codes[2:]
 
 
+def letter_profile(text: str | None) -> np.ndarray:
+    """Square roots of the shares of a text's letter pairs, in hashed bins."""
+    counts = np.zeros(BINS)
+    for codes in grams(text):
+        # The last two of a sequence's letters.
+        pairs = (codes & np.uint64(0xFFFFFFFF)) * np.uint64(0x9E3779B97F4A7C15)
+        counts += np.bincount((pairs >> np.uint64(56)).astype(int), minlength=BINS)
+    return np.sqrt(counts / max(counts.sum(), 1))
+
+
 def count_sequences(batches):
     """(toxic, letters, code, n): the number of texts that hold each sequence,
     in blocks; rows (toxic, text)."""
@@ -92,9 +107,9 @@ class ToxicityModel:
     that tell the classes apart, by their sorted codes, for four and for six
     letters; and what turns a text's difference into a score."""
 
-    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]], languages: LanguageFilter | None = None):
-        self.tables, self.languages = tables, languages
-        self.thresholds: dict[str, float] = {}
+    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]], centres: np.ndarray | None = None):
+        self.tables, self.centres = tables, centres
+        self.thresholds: dict[int, float] = {}
         self.threshold, self.width = 0.0, 1.0
 
     def difference(self, text: str | None) -> float:
@@ -110,11 +125,12 @@ class ToxicityModel:
             letters += len(found)
         return total / letters if letters else 0.0
 
-    def language(self, text: str | None) -> str:
-        return self.languages.identify(text)[0] if self.languages else UNDETERMINED
+    def group(self, text: str | None) -> int:
+        """The group whose texts use the most similar letters."""
+        return 0 if self.centres is None else int(np.square(self.centres - letter_profile(text)).sum(axis=1).argmin())
 
     def score(self, text: str | None) -> float:
-        threshold = self.thresholds.get(self.language(text), self.threshold) if self.thresholds else self.threshold
+        threshold = self.thresholds.get(self.group(text), self.threshold) if self.thresholds else self.threshold
         return float(1 / (1 + np.exp(-np.clip((self.difference(text) - threshold) / self.width, -50, 50))))
 
 
@@ -166,40 +182,52 @@ def best_threshold(steps: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -
     return between / STEPS, max(1.0, np.sqrt(np.average((steps - mean) ** 2, weights=ordinary + 1e-9))) / STEPS
 
 
+def group_by_letters(texts: DataFrame, folder: str) -> np.ndarray | None:
+    """Centres of GROUPS groups of texts that use the same letters."""
+    @F.pandas_udf("array<double>")
+    def profile(texts: pd.Series) -> pd.Series:
+        return pd.Series([letter_profile(text) for text in texts])
+
+    profiles = written(texts.select(profile(F.col("text").cast("string")).alias("profile")), f"{folder}/profiles")
+    if profiles.isEmpty():
+        return None
+    means = KMeans(k=GROUPS, seed=1, featuresCol="letters").fit(profiles.select(array_to_vector("profile").alias("letters")))
+    return np.array(means.clusterCenters())
+
+
 def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, calibrate_on: Column) -> ToxicityModel:
     """Learn from all labelled documents that `learn_from` selects, and set the
     thresholds on those that `calibrate_on` selects."""
     folder = run_folder(docs.sparkSession, "toxicity")
     # Labels grow with the corpus, so they are never broadcast.
     marks = labels.select("doc_id", "toxic").filter("toxic in (0, 1)").hint("merge")
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string").alias("lang")
 
     def labelled(rows: Column) -> DataFrame:
-        return docs.filter(rows).select("doc_id", "text", lang).join(marks, "doc_id").select("toxic", "text", "lang")
+        return docs.filter(rows).select("doc_id", "text").join(marks, "doc_id").select("toxic", "text")
 
     known = labelled(learn_from)
-    model = ToxicityModel(learn(known, folder), fit_languages(known) if "lang" in docs.columns else None)
+    model = ToxicityModel(learn(known, folder), group_by_letters(known, folder))
     step = F.round(F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), apply(F.col("text"), model, "difference", docs))) * STEPS)
-    histogram = (labelled(calibrate_on).select("toxic", step.cast("int").alias("step"), apply(F.col("text"), model, "language", docs).alias("lang"))
-                 .groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toPandas())
+    histogram = (labelled(calibrate_on).select("toxic", step.cast("int").alias("step"), apply(F.col("text"), model, "group", docs).alias("group"))
+                 .groupBy("group", "step").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toPandas())
     if len(histogram):
         def best(rows: pd.DataFrame) -> tuple[float, float]:
             rows = rows.groupby("step", as_index=False)[["toxic", "ordinary"]].sum()
             return best_threshold(*(rows[c].to_numpy(float) for c in ("step", "toxic", "ordinary")))
 
         model.threshold, model.width = best(histogram)
-        model.thresholds = {name: best(rows)[0] for name, rows in histogram.groupby("lang")
+        model.thresholds = {int(group): best(rows)[0] for group, rows in histogram.groupby("group")
                             if min(rows["toxic"].sum(), rows["ordinary"].sum()) >= LEAST_TEXTS}
     return model
 
 
 def apply(text: Column, model: ToxicityModel, what: str, docs: DataFrame) -> Column:
-    """Column of a model's `score`, `difference` or `language` for a text column."""
+    """Column of a model's `score`, `difference` or `group` for a text column."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("string" if what == "language" else "double")
+    @F.pandas_udf("double")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([getattr(shared.value, what)(t) for t in texts], dtype=object if what == "language" else float)
+        return pd.Series([getattr(shared.value, what)(t) for t in texts], dtype=float)
 
     return of(text.cast("string"))
 
@@ -210,8 +238,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, calib
     A score of 0.5 or more means toxic.  Texts without letters, NULL included,
     get the score of a text that both models find equally likely.  Labels
     other than 0 and 1, and labels of missing documents, teach nothing;
-    without any labels every score is 0.5.  Repeated rows are scored each.  Where
-    `docs` has a column lang, it teaches the languages that have thresholds of
-    their own; other columns are not read."""
+    without any labels every score is 0.5.  Repeated rows are scored each.  Only
+    doc_id and text are read."""
     model = fit(docs, labels, learn_from, calibrate_on)
     return docs.select("doc_id", apply(F.col("text"), model, "score", docs).alias("toxicity"))

@@ -87,3 +87,12 @@ def test_nothing_to_learn_from(spark):
     everyone = F.lit(True)
     assert {r.toxicity for r in toxicity.score_toxicity(docs, labels.limit(0), everyone, everyone).collect()} == {0.5}
     assert toxicity.score_toxicity(docs.limit(0), labels, everyone, everyone).count() == 0
+
+
+def test_only_texts_are_scored(spark):
+    """What other columns say changes no score."""
+    docs, labels = tables(spark, 100)
+    part = F.col("doc_id") % 5
+    first, second = [{r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs.select("doc_id", "text", lang.alias("lang")), labels, part > 1, part == 1).collect()}
+                     for lang in (F.lit("aa"), F.col("doc_id").cast("string"))]
+    assert first == second
