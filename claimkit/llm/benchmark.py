@@ -98,8 +98,8 @@ def index_items(benchmark: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
 
 
 def copies_of_items(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Per document, the places that may hold an item: `hits` are the windows
-    that they share, by their start in item and document."""
+    """Per document, the places that may hold an item: `offsets` are the places
+    where the item would start, going by the windows that they share."""
     looked_up = (rows.select("doc_id", "text_key", tokens(F.col("text")).alias("words"))
                  .select("doc_id", "text_key", F.explode(windows(F.col("words"))).alias("w"))
                  .select("doc_id", "text_key", "w.start", "w.window"))
@@ -108,12 +108,12 @@ def copies_of_items(rows: DataFrame, index: DataFrame) -> DataFrame:
     # Edits move the offset a little; the next copy is a whole item away.
     apart = F.coalesce(F.col("offset") - F.lag("offset").over(one) > F.col("length") / 4, F.lit(False))
     return (hits.withColumn("apart", apart.cast("int")).withColumn("copy", F.sum("apart").over(one))
-            .groupBy("doc_id", "text_key", "item", "length", "copy").agg(F.collect_set(F.struct("item_start", "start")).alias("hits")))
+            .groupBy("doc_id", "text_key", "item", "length", "copy").agg(F.collect_set("offset").alias("offsets")))
 
 
 def least_edits(passage: str, words: str) -> Column:
     """Fewest edits that turn a stretch of the passage into the item, with the
-    stretch's start; stretches begin near the hits' `offsets`."""
+    stretch's start; stretches begin near the `offsets`."""
     def distance(start: Column, longer: Column) -> Column:
         stretch = F.substring(passage, start + 1, F.length(words) + longer)
         return F.struct(F.levenshtein(stretch, words).alias("edits"), start.alias("start"))
@@ -126,22 +126,27 @@ def least_edits(passage: str, words: str) -> Column:
 def find_edited(rows: DataFrame, benchmark: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Copies of the longer items: doc_id, text_key, item_id, start, similarity."""
     items, index = index_items(benchmark, folder)
-    place = F.struct("item", "length", "hits")
+    place = F.struct("item", "length", "offsets")
     places = written(copies_of_items(rows, index).groupBy("doc_id", "text_key").agg(F.collect_list(place).alias("places")), f"{folder}/places")
 
     same = rows.doc_id.eqNullSafe(places.doc_id) & (rows.text_key == places.text_key)
     held = rows.join(places, same).select(rows.doc_id, rows.text_key, "places", tokens(F.col("text")).alias("all"))
     # Each copy takes its stretch of the text along, with a word more on either side.
-    offsets = F.transform("p.hits", lambda h: h.start - h.item_start)
-    first = F.greatest(F.array_min(offsets) - 1, F.lit(0))
+    first = F.greatest(F.array_min("p.offsets") - 1, F.lit(0))
     passages = (held.select("doc_id", "text_key", "all", F.explode("places").alias("p"))
-                .select("doc_id", "text_key", "p.item", "p.hits", first.alias("first"), F.transform(offsets, lambda o: o - first).alias("offsets"),
-                        F.slice("all", first + 1, F.array_max(offsets) - first + F.col("p.length") + 2).alias("found")).join(items, "item"))
-
-    # The slots of shared windows, as (item's value, document's value).
-    slots = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.filter(F.arrays_zip(
-        F.slice("words", h.item_start + 1, WINDOW).alias("asked"), F.slice("found", h.start - F.col("first") + 1, WINDOW).alias("given")),
-        lambda pair: pair.asked.startswith(SLOT)))))
+                .select("doc_id", "text_key", "p.item", first.alias("first"), F.transform("p.offsets", lambda o: o - first).alias("offsets"),
+                        F.slice("all", first + 1, F.array_max("p.offsets") - first + F.col("p.length") + 2).alias("found")).join(items, "item"))
+
+    # The slots as (item's value, document's value), where the words on both
+    # sides agree: edits shift the others.
+    def agree(i: Column, offset: Column) -> Column:
+        asked, given = F.get("words", i), F.get("found", i + offset)
+        return asked.isNull() | F.coalesce(template(asked) == template(given), F.lit(False))
+
+    places_in_item = F.sequence(F.lit(0), F.array_size("words") - 1)
+    slots = F.array_distinct(F.flatten(F.transform("offsets", lambda o: F.transform(
+        F.filter(places_in_item, lambda i: F.get("words", i).startswith(SLOT) & agree(i - 1, o) & agree(i, o) & agree(i + 1, o)),
+        lambda i: F.struct(F.get("words", i).alias("asked"), F.get("found", i + o).alias("given"))))))
     one_to_one = first_places(F.col("slots.asked")) == first_places(F.col("slots.given"))
     coded = written(passages.withColumn("slots", slots).select(
         "doc_id", "text_key", "item_id", "first", "offsets", "words", "slots", *[letters(F.transform(words, form)).alias(f"{words}_{name}") for words in ("words", "found")
