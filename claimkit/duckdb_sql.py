@@ -563,3 +563,34 @@ CLEAN_ALL_SOURCES_SQL = (
     f"WITH s AS (SELECT {_STAGED_COLUMNS}, 1 AS e, 0 AS b FROM claim_feed "
     f"UNION ALL SELECT {_STAGED_COLUMNS}, 0, 1 FROM broker_claims) "
     f"SELECT {_FIELDS}, sum(e) AS extract_rows, sum(b) AS broker_rows FROM s WHERE {_VALID} GROUP BY ALL")
+
+# The chain ladder: growth from one age to the next over the months old enough
+# to show it, multiplied from a month's own age on.
+FINAL_CLAIMS_FORECAST_SQL = (
+    f"WITH t AS ({CLAIM_DEVELOPMENT_TRIANGLE_SQL}), "
+    "n AS (SELECT *, CAST(left(claim_month, 4) AS INTEGER) * 12 + CAST(right(claim_month, 2) AS INTEGER) AS m FROM t), "
+    "a AS (SELECT *, CAST((SELECT max(m + dev_month) FROM n) - m AS INTEGER) AS age_months FROM n), "
+    "c AS (SELECT * FROM a WHERE age_months >= 0), k AS (SELECT unnest(range((SELECT max(age_months) FROM c))) AS k), "
+    "g AS (SELECT k, coalesce(sum(new_claims) FILTER (WHERE dev_month <= k + 1) / nullif(sum(new_claims) FILTER (WHERE dev_month <= k), 0), 1) AS gc, "
+    "coalesce(sum(new_amount) FILTER (WHERE dev_month <= k + 1)::DOUBLE / nullif(sum(new_amount) FILTER (WHERE dev_month <= k), 0)::DOUBLE, 1) AS ga "
+    "FROM k JOIN c ON age_months > k GROUP BY k) "
+    "SELECT claim_month, age_months, sum(new_claims) AS claims_to_date, CAST(sum(new_amount) AS DECIMAL(28,2)) AS amount_to_date, "
+    "sum(new_claims) * coalesce((SELECT product(gc) FROM g WHERE k >= age_months), 1) AS expected_claims, "
+    "sum(new_amount)::DOUBLE * coalesce((SELECT product(ga) FROM g WHERE k >= age_months), 1) AS expected_amount "
+    "FROM c GROUP BY claim_month, age_months")
+
+# Verification's work list; double claims are read from the table `claims` of
+# all sources' clean claims.
+CLAIMS_TO_VERIFY_SQL = (
+    f"WITH c AS ({CURRENT_CLAIMS_SQL}), b AS ({CLAIM_BURSTS_SQL}), d AS ({DOUBLE_CLAIMS_SQL}), s AS ({PROVINCE_CLAIM_SURGES_SQL}), "
+    "f AS (SELECT Claim_ID, Policy_ID, Customer_ID, Province, Claim_Status, Claim_Date, Claim_Amount, "
+    "coalesce(Fraud_Flag = 'Yes', false) AS flagged_fraud, "
+    f"Claim_ID IN (SELECT Claim_ID FROM ({CLAIMS_BEFORE_COVER_SQL}) WHERE Claim_ID IS NOT NULL) AS before_cover, "
+    f"Claim_ID IN (SELECT Claim_ID FROM ({CLAIMS_ON_INACTIVE_POLICIES_SQL}) WHERE Claim_ID IS NOT NULL) AS inactive_policy, "
+    "EXISTS (SELECT 1 FROM b WHERE b.Customer_ID = c.Customer_ID AND c.Claim_Date BETWEEN burst_start AND burst_end) AS in_burst, "
+    "Claim_ID IN (SELECT Claim_ID FROM d UNION SELECT copy_id FROM d WHERE copy_id IS NOT NULL) AS double_claim "
+    "FROM c WHERE Claim_ID <> '') "
+    "SELECT f.*, CAST(flagged_fraud AS INTEGER) + CAST(before_cover AS INTEGER) + CAST(inactive_policy AS INTEGER) "
+    "+ CAST(in_burst AS INTEGER) + CAST(double_claim AS INTEGER) AS n_findings, surge_ratio "
+    "FROM f LEFT JOIN s ON s.Province IS NOT DISTINCT FROM f.Province AND s.claim_month = strftime(f.Claim_Date, '%Y-%m') "
+    "WHERE flagged_fraud OR before_cover OR inactive_policy OR in_burst OR double_claim")

@@ -25,7 +25,7 @@ from claimkit.functions.standardize import (
     standardize_title,
     trim_text,
 )
-from claimkit.operators import customers, drift, graph, models, profiling, reports, rows, sketches, verification, versions
+from claimkit.operators import actuarial, customers, drift, graph, models, profiling, reports, rows, sketches, verification, versions
 from claimkit.plans import build, current, incremental, layers, materialize, publish, quality
 from claimkit.sources import broker_csv, inference, tables
 from claimkit.streaming import claims as stream
@@ -632,3 +632,30 @@ def claims_on_inactive_policies(spark: SparkSession, data_dir: str) -> DataFrame
 def double_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims that came in twice under different or missing claim numbers."""
     return verification.double_claims(clean_all_sources(spark, data_dir))
+
+
+def claims_to_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return verification's work list: every current claim with a
+    fraud, cover, policy status, burst or double-claim finding."""
+    out = build.new_run_dir(spark, "claims_to_verify", data_dir)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(build.write_table(df, f"{out}/{name}"))
+
+    claims = written(_current(spark, data_dir), "claims")
+    found = verification.work_list(
+        claims, verification.before_cover(claims, written(verification.cover_starts(claims), "starts")),
+        verification.on_inactive_policies(claims, policy_status_history(spark, data_dir)),
+        verification.claim_bursts(claims, days=7), double_claims(spark, data_dir),
+        written(province_claim_surges(spark, data_dir), "surges"))
+    return written(found, "work_list")
+
+
+def final_claims_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many claims, and how much value, each claim month will finally reach."""
+    return actuarial.final_claims(claim_development_triangle(spark, data_dir))
+
+
+def expected_claim_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What policy type, province, age and gender each add to a claim's cost."""
+    return actuarial.expected_costs(clean(spark, data_dir), build.new_run_dir(spark, "expected_claim_costs", data_dir))

@@ -3,6 +3,8 @@ should not have been."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from claimkit.operators.versions import has_id
 
 APPROVED = "Claim_Status = 'Approved'"
 CLAIM = ("Claim_ID", "Policy_ID", "Customer_ID", "Claim_Date")
+FINDINGS = ("flagged_fraud", "before_cover", "inactive_policy", "in_burst", "double_claim")
 
 
 def known_customer() -> Column:
@@ -96,3 +99,25 @@ def double_claims(claims: DataFrame) -> DataFrame:
     found = pairs[0].select(*columns).union(pairs[1].select(*columns)).union(pairs[2].select(*columns))
     return (found.filter(F.col("copy_id").isNull() | (F.col("Claim_ID") < F.col("copy_id"))).distinct()
             .select("Claim_ID", "copy_id", "Customer_ID", "Claim_Amount", F.levenshtein("Claim_ID", "copy_id").alias("id_edits")))
+
+
+def work_list(claims: DataFrame, before: DataFrame, inactive: DataFrame, bursts: DataFrame, doubles: DataFrame,
+              surges: DataFrame) -> DataFrame:
+    """Every current claim with at least one finding, and how unusual its
+    province's month was.
+
+    Findings come as the results of the functions above.  They meet by claim
+    number, which is unique here.  A burst counts for its customer's claims day
+    by day; it has at most eight days for each of its claims."""
+    claims = claims.filter(has_id("Claim_ID"))
+    days = bursts.select("Customer_ID", F.explode(F.sequence("burst_start", "burst_end")).alias("Claim_Date"))
+    ids = (claims.filter("Fraud_Flag = 'Yes'"), before, inactive, claims.join(days, ["Customer_ID", "Claim_Date"]),
+           doubles.select(F.explode(F.array("Claim_ID", "copy_id")).alias("Claim_ID")))
+    each = [rows.select("Claim_ID", F.lit(name).alias("finding")) for name, rows in zip(FINDINGS, ids)]
+    found = (reduce(DataFrame.union, each).groupBy("Claim_ID")
+             .agg(*[F.bool_or(F.col("finding") == name).alias(name) for name in FINDINGS]))
+    month = surges.select(F.col("Province").alias("of"), "claim_month", "surge_ratio")
+    same_month = F.col("Province").eqNullSafe(F.col("of")) & (F.date_format("Claim_Date", "yyyy-MM") == F.col("claim_month"))
+    return claims.join(found, "Claim_ID").join(month, same_month, "left").select(
+        "Claim_ID", "Policy_ID", "Customer_ID", "Province", "Claim_Status", "Claim_Date", "Claim_Amount", *FINDINGS,
+        sum(F.col(name).cast("int") for name in FINDINGS).alias("n_findings"), "surge_ratio")

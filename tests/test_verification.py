@@ -37,6 +37,7 @@ def test_all_sources(spark, request, tmp_path, which):
     got.write.parquet(str(tmp_path / "claims"))
     con.execute(f"CREATE VIEW claims AS SELECT * FROM read_parquet('{tmp_path}/claims/*.parquet')")
     assert_same(verification.double_claims(got), con, S.DOUBLE_CLAIMS_SQL)
+    assert_same(jobs.claims_to_verify(spark, data_dir), con, S.CLAIMS_TO_VERIFY_SQL)
 
 
 def test_double_claims_finds_typing_errors_and_missing_numbers(spark):
