@@ -10,7 +10,9 @@ The language that knows most of the text wins.
 An n-gram belongs to every language that uses it at least `SHARE` times as
 often as the language that uses it most, so that quotations and boilerplate
 in a foreign language do not blur the filter.  N-grams are counted over all
-labelled texts.  The filter's size is fixed, whatever the corpus holds; more
+labelled texts.  Those that make up less than `RAREST` of a language tell
+nothing about a text, so a language has at most 1 / RAREST of them.  The
+filter has at least eight slots for each n-gram of the largest language; more
 languages than a mask has bits take a further mask per slot.
 """
 
@@ -28,9 +30,10 @@ from pyspark.sql import functions as F
 from claimkit.llm.shared import run_folder, written
 
 GRAM = 4
-SLOTS = 1 << 20
+LEAST_SLOTS = 1 << 20
 PROBES = 3
 SHARE = 0.1
+RAREST = 5e-7
 UNDETERMINED = "und"
 WORD = re.compile(r"[^\W\d_]+")
 LETTERS_AT_ONCE = 1 << 20
@@ -52,12 +55,14 @@ def grams(text: str | None):
         yield code
 
 
-def slots(codes: np.ndarray) -> list[np.ndarray]:
-    """The PROBES filter slots of each n-gram code."""
+def slots(codes: np.ndarray, size: int) -> list[np.ndarray]:
+    """The PROBES slots of each n-gram code in a filter of `size` slots, a
+    power of two."""
     mixed = codes * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return [(mixed >> np.uint64(64 - 20 * (i + 1)) & np.uint64(SLOTS - 1)).astype(np.int64) for i in range(PROBES)]
+    step = mixed >> np.uint64(32) | np.uint64(1)
+    return [(mixed + np.uint64(i) * step & np.uint64(size - 1)).astype(np.int64) for i in range(PROBES)]
 
 
 def count_grams(batches):
@@ -79,14 +84,19 @@ def count_grams(batches):
         yield counted(lang)
 
 
-def _add_slots(batches):
-    """(slot, plane, mask) of every n-gram; rows (gram, language number)."""
+def _add_slots(size: int):
+    """Function that gives (slot, plane, mask) of every n-gram in a filter of
+    `size` slots; rows (gram, language number)."""
     schema = pa.schema([("slot", pa.int64()), ("plane", pa.int64()), ("mask", pa.int64())])
-    for batch in batches:
-        number = batch.column(1).to_numpy()
-        mask = np.uint64(1) << (number % 64).astype(np.uint64)
-        for slot in slots(batch.column(0).to_numpy().view(np.uint64)):
-            yield pa.record_batch([pa.array(slot), pa.array(number // 64), pa.array(mask.view(np.int64))], schema=schema)
+
+    def add(batches):
+        for batch in batches:
+            number = batch.column(1).to_numpy()
+            mask = np.uint64(1) << (number % 64).astype(np.uint64)
+            for slot in slots(batch.column(0).to_numpy().view(np.uint64), size):
+                yield pa.record_batch([pa.array(slot), pa.array(number // 64), pa.array(mask.view(np.int64))], schema=schema)
+
+    return add
 
 
 class LanguageFilter:
@@ -103,7 +113,7 @@ class LanguageFilter:
         total, known = 0, np.zeros(len(self.names))
         for codes in grams(text):
             total += len(codes)
-            at = slots(codes)
+            at = slots(codes, self.planes.shape[1])
             for p, plane in enumerate(self.planes):
                 masks = plane[at[0]]
                 for slot in at[1:]:
@@ -128,15 +138,18 @@ def fit(texts: DataFrame) -> LanguageFilter:
     totals = sorted((r.lang, number, r.n) for number, r in
                     enumerate(counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").collect()))
     if not totals:
-        return LanguageFilter([], np.zeros((0, SLOTS), np.uint64))
+        return LanguageFilter([], np.zeros((0, LEAST_SLOTS), np.uint64))
     sizes = F.broadcast(spark.createDataFrame(totals, "lang string, number long, total long"))
     rate = counts.join(sizes, "lang").withColumn("rate", F.col("n") / F.col("total"))
     most = F.max("rate").over(Window.partitionBy("gram"))
-    own = rate.withColumn("most", most).filter(F.col("rate") >= SHARE * F.col("most")).select("gram", "number")
-    # At most SLOTS rows per 64 languages.
-    masks = (own.mapInArrow(_add_slots, "slot long, plane long, mask long")
+    own = written(rate.filter(F.col("rate") >= RAREST).withColumn("most", most).filter(F.col("rate") >= SHARE * F.col("most"))
+                  .select("gram", "number"), f"{folder}/own")
+    largest = own.groupBy("number").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0]
+    size = max(LEAST_SLOTS, 1 << (8 * largest - 1).bit_length())
+    # At most `size` rows per 64 languages.
+    masks = (own.mapInArrow(_add_slots(size), "slot long, plane long, mask long")
              .groupBy("plane", "slot").agg(F.bit_or("mask").alias("mask")).toArrow())
-    planes = np.zeros(((len(totals) + 63) // 64, SLOTS), np.uint64)
+    planes = np.zeros(((len(totals) + 63) // 64, size), np.uint64)
     planes[masks["plane"].to_numpy(), masks["slot"].to_numpy()] = masks["mask"].to_numpy().view(np.uint64)
     return LanguageFilter([lang for lang, _, _ in totals], planes)
 

@@ -31,7 +31,7 @@ def test_filter_returns_every_language_of_a_gram(spark):
 
     def known(word):
         codes = next(language.grams(word))
-        masks = np.bitwise_and.reduce([fitted.planes[0][s] for s in language.slots(codes)])
+        masks = np.bitwise_and.reduce([fitted.planes[0][s] for s in language.slots(codes, fitted.planes.shape[1])])
         return int(np.bitwise_and.reduce(masks))
     assert known("baba") & 1
     assert known("riri") & 3 == 3
@@ -40,7 +40,7 @@ def test_filter_returns_every_language_of_a_gram(spark):
 def test_false_positives_are_taken_off():
     """In a filter that is half full by chance, a text of unknown n-grams has
     a corrected share near zero."""
-    planes = np.random.default_rng(1).integers(0, 2, (1, language.SLOTS)).astype(np.uint64)
+    planes = np.random.default_rng(1).integers(0, 2, (1, language.LEAST_SLOTS)).astype(np.uint64)
     fitted = language.LanguageFilter(["aa"], planes)
     rng = random.Random(4)
     name, share = fitted.identify(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(3000)))
@@ -68,3 +68,20 @@ def test_nothing_to_learn_from(spark):
     docs = labelled(spark, 3)
     assert {r.lang_pred for r in language.predict_languages(docs, F.lit(False)).collect()} == {"und"}
     assert language.predict_languages(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_filter_grows_with_the_languages(spark):
+    """Made-up languages with more than half a million n-grams each would fill
+    a small filter; their texts must still be told from text in neither."""
+    rng = np.random.default_rng(7)
+
+    def text(first, n):
+        return "".join(map(chr, rng.integers(first, first + 3000, n)))
+
+    rows = [(lang, text(first, 300_000)) for lang, first in (("aa", 0x4E00), ("bb", 0x6000)) for _ in range(2)]
+    fitted = language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    assert fitted.planes.shape[1] > language.LEAST_SLOTS and fitted.false_share.max() < 0.05
+    for lang, own in rows:
+        name, score = fitted.identify(own[1000:3000])
+        assert name == lang and score > 0.98
+    assert fitted.identify(text(0x7000, 2000))[1] < 0.03
