@@ -28,6 +28,7 @@ from claimkit.llm.shared import run_folder, written
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BLOCK_BYTES = 1 << 24
+ROW_BYTES = 256  # what a block holds for each row besides its text
 BUCKET_BYTES = 1 << 20
 MOST_BITS = 20
 
@@ -69,7 +70,7 @@ def _combine(batches):
                 block[bare] = hashlib.sha256(bare).digest(), []
                 held += len(bare)
             block[bare][1].append((doc_id, task + row, len(text)))
-            row += 1
+            row, held = row + 1, held + ROW_BYTES
             if held >= BLOCK_BYTES:
                 yield entries()
                 held = 0

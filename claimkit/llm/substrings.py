@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from claimkit.llm.shared import run_folder, written
 
 CHUNK_WORDS = 1 << 21
+# Texts of very long words, or of none, close a chunk by their size.
+CHUNK_BYTES, ROW_BYTES = 1 << 25, 64
 RANGE_WORDS = 1 << 20
 # Bits by which a probe's hash is longer than it takes to number all words.
 SPARE_BITS = 13
@@ -63,7 +65,7 @@ def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 def _to_chunks(batches):
     """Chunks of documents (doc_id, text); in a chunk's text a document is a
     line of words with one space between them."""
-    first, made, ids, lines, words = TaskContext.get().partitionId() << 32, 0, [], [], 0
+    first, made, ids, lines, words, held = TaskContext.get().partitionId() << 32, 0, [], [], 0, 0
 
     def chunk():
         text = b"\n".join(lines)
@@ -75,10 +77,10 @@ def _to_chunks(batches):
             parts = (text.as_py() or "").encode("utf-8", "replace").split()
             ids.append(doc_id)
             lines.append(b" ".join(parts))
-            words += len(parts)
-            if words >= CHUNK_WORDS:
+            words, held = words + len(parts), held + len(lines[-1]) + ROW_BYTES
+            if words >= CHUNK_WORDS or held >= CHUNK_BYTES:
                 yield chunk()
-                made, ids, lines, words = made + 1, [], [], 0
+                made, ids, lines, words, held = made + 1, [], [], 0, 0
     if ids:
         yield chunk()
 

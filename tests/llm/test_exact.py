@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from claimkit.llm import exact
 
@@ -56,3 +57,12 @@ def test_repeated_and_unnamed_rows(spark):
     got = sorted(((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact.duplicate_groups(docs).collect()), key=str)
     assert got == sorted([(1, 1, 2, True), (1, 1, 2, False), (None, None, 3, True), (None, None, 3, False), (2, None, 3, False)], key=str)
     assert exact.duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_blocks_close_on_short_and_empty_texts(spark):
+    """Rows of one short text or of none count towards a block's size too."""
+    docs = spark.range(0, 300_000, 1, 1).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a b").alias("text"))
+    rows = docs.mapInArrow(exact._combine, exact.ENTRY_DDL)
+    assert rows.filter("key is not null").count() == 2 * -(-300_000 // (exact.BLOCK_BYTES // exact.ROW_BYTES))
+    out = exact.duplicate_groups(docs).groupBy("keep_id", "group_size").count().collect()
+    assert sorted(map(tuple, out)) == [(0, 150_000, 150_000), (1, 150_000, 150_000)]

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimkit.llm import substrings
 
@@ -54,3 +55,13 @@ def test_packed_hashes_come_back():
     values = np.sort(np.random.default_rng(1).integers(0, 2**64, 1000, dtype=np.uint64))
     for part in (values, values[:1], values[:0], values >> np.uint64(30)):
         assert (substrings.unpack(substrings.pack(part), len(part)) == part).all()
+
+
+def test_chunks_close_on_unspaced_and_empty_texts(spark):
+    """Very long words and empty texts bound a chunk by its size."""
+    docs = spark.range(0, 600_000, 1, 1).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 40, F.repeat(F.lit("x"), 2_000_000)).alias("text"))
+    chunks = docs.mapInArrow(substrings._to_chunks, "chunk long, words long, doc_ids array<long>, size long, text binary")
+    sizes = chunks.select(F.size("doc_ids").alias("rows"), "size").collect()
+    assert sum(r.rows for r in sizes) == 600_000
+    assert max(r.rows for r in sizes) <= substrings.CHUNK_BYTES // substrings.ROW_BYTES + 1
+    assert max(r["size"] for r in sizes) <= substrings.CHUNK_BYTES + 2_000_001
