@@ -1,17 +1,21 @@
-"""Toxicity scores from class-conditional Kneser-Ney models of letter sequences.
+"""Toxicity scores from class-conditional Kneser-Ney models of letters.
 
 Two models are learned from labelled documents, one from toxic and one from
-ordinary texts.  Each gives every sequence of four and of six letters a
-probability.  As Kneser-Ney smoothing does, they count in how many different
-places a sequence occurs, here documents, so that one text repeating itself
-teaches no more than once; what is discounted goes to the sequences as both
-classes together use them.
+ordinary texts.  Each gives every letter a probability given the letters before
+it, three or five of them.  A class's own counts are the documents in which a
+sequence occurs, so that one text repeating itself teaches no more than once.
+What is discounted from them goes to the letters as the next shorter context
+has them, and these counts are shared: they are taken over both classes, and
+count, as Kneser-Ney smoothing does, after how many different beginnings a
+sequence occurs.  An expression that is rare in one class is thus judged by what
+both have in common.
 
 Most sequences differ between the classes by chance alone, and over a long text
-these differences would drown the few expressions that matter.  A sequence
-therefore speaks only if its counts differ by more than `ERRORS` standard
-errors.  At each letter the longer sequence decides, and where it says nothing
-the shorter one does.  A text's score is the mean over its letters.
+these differences would drown the few expressions that matter.  The classes are
+therefore compared where their counts differ by more than `ERRORS` standard
+errors; elsewhere both use the shared counts, and the difference is zero.  At
+each letter the longer context decides, and where it says nothing the shorter
+one does.  A text's score is the mean over its letters.
 
 Languages differ in how much their toxic texts stand out.  Texts are therefore
 grouped by how often they use each pair of letters (k-means), which tells
@@ -27,7 +31,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimkit.llm.language import grams
@@ -41,17 +45,24 @@ STEPS, LIMIT = 10_000, 2.0
 GROUPS, BINS = 4, 256
 # A group with fewer labelled texts of either class takes the threshold of all texts.
 LEAST_TEXTS = 5
-SEQUENCES_AT_ONCE = 1 << 22
+SEQUENCES_AT_ONCE = 1 << 21
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def sequences(text: str | None):
-    """Pairs of arrays: the codes of the four and of the six letters that end
-    at each place of a text.  At its start, six letters are filled up."""
+    """Pairs of arrays, for each letter of a text but the first few: the codes of
+    the four letters that end two places before it (none at a text's start), and
+    of the four that end with it.  Together they are its last six letters."""
     before = np.zeros(2, np.uint64)
     for codes in grams(text):
         codes = np.concatenate((before, codes))
         before = codes[-2:]
-        yield codes[2:], codes[:-2] * np.uint64(0x9E3779B97F4A7C15) ^ codes[2:]
+        yield codes[:-2], codes[2:]
+
+
+def sequence_code(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One code for six letters; for four letters, `first` is zero."""
+    return first * MIX ^ last
 
 
 def letter_profile(text: str | None) -> np.ndarray:
@@ -59,47 +70,56 @@ def letter_profile(text: str | None) -> np.ndarray:
     counts = np.zeros(BINS)
     for codes in grams(text):
         # The last two of a sequence's letters.
-        pairs = (codes & np.uint64(0xFFFFFFFF)) * np.uint64(0x9E3779B97F4A7C15)
+        pairs = (codes & np.uint64(0xFFFFFFFF)) * MIX
         counts += np.bincount((pairs >> np.uint64(56)).astype(int), minlength=BINS)
     return np.sqrt(counts / max(counts.sum(), 1))
 
 
 def count_sequences(batches):
-    """(toxic, letters, code, n): the number of texts that hold each sequence,
-    in blocks; rows (toxic, text)."""
-    schema = pa.schema([("toxic", pa.int32()), ("letters", pa.int32()), ("code", pa.int64()), ("n", pa.int64())])
-    held: dict[tuple[int, int], tuple[list, list]] = {}
+    """(toxic, letters, first, last, n): the number of texts that hold each
+    sequence of four and of six letters, in blocks; rows (toxic, text)."""
+    schema = pa.schema([("toxic", pa.int32()), ("letters", pa.int32()), ("first", pa.int64()), ("last", pa.int64()), ("n", pa.int64())])
+    held: dict[tuple[int, int], list[tuple[np.ndarray, ...]]] = {}
 
-    def summed(key):
-        codes, place = np.unique(np.concatenate(held[key][0]), return_inverse=True)
-        return codes, np.bincount(place, np.concatenate(held[key][1]), len(codes)).astype(np.int64)
+    def summed(parts):
+        first, last, n = map(np.concatenate, zip(*parts))
+        _, at, place = np.unique(sequence_code(first, last), return_index=True, return_inverse=True)
+        return first[at], last[at], np.bincount(place, n, len(at)).astype(np.int64)
 
-    def block(key, codes, n):
+    def block(key, first, last, n):
         labels = [pa.array(np.full(len(n), k, np.int32)) for k in key]
-        return pa.record_batch([*labels, pa.array(codes.view(np.int64)), pa.array(n)], schema=schema)
+        return pa.record_batch([*labels, pa.array(first.view(np.int64)), pa.array(last.view(np.int64)), pa.array(n)], schema=schema)
 
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            parts = list(zip(*sequences(text.as_py())))
-            for letters, codes in zip((4, 6), parts):
-                key, codes = (toxic, letters), np.unique(np.concatenate(codes))
-                lists = held.setdefault(key, ([], []))
-                lists[0].append(codes)
-                lists[1].append(np.ones(len(codes), np.int64))
-                if sum(map(len, lists[0])) >= SEQUENCES_AT_ONCE:
-                    codes, n = summed(key)
-                    held[key] = ([codes], [n])
-                    if len(codes) > SEQUENCES_AT_ONCE // 2:
-                        yield block(key, codes, n)
-                        del held[key]
-    for key in held:
-        yield block(key, *summed(key))
-
-
-def smoothed(own: Column, both: Column, total: Column, kinds: Column, total_both: Column) -> Column:
-    """A class's probability of a sequence: its discounted count, and the
-    discounts of all `kinds` of sequences shared out as both classes use them."""
-    return (F.greatest(own - DISCOUNT, F.lit(0)) + DISCOUNT * kinds * both / total_both) / total
+            parts = list(sequences(text.as_py()))
+            if not parts:
+                continue
+            first, last = map(np.concatenate, zip(*parts))
+            for letters, start in ((4, np.zeros_like(first)), (6, first)):
+                _, at = np.unique(sequence_code(start, last), return_index=True)
+                own = held.setdefault((toxic, letters), [])
+                own.append((start[at], last[at], np.ones(len(at), np.int64)))
+                if sum(len(part[0]) for part in own) >= SEQUENCES_AT_ONCE:
+                    own[:] = [summed(own)]
+                    if len(own[0][0]) > SEQUENCES_AT_ONCE // 2:
+                        yield block((toxic, letters), *own.pop())
+    for key, own in held.items():
+        if own:
+            yield block(key, *summed(own))
+
+
+def given_context(n: str, context: list[Column], shorter: Column | None = None) -> Column:
+    """Interpolated Kneser-Ney probability of each row's last letter after its
+    `context`, from the counts in column `n`: what is discounted goes to the
+    letters as the `shorter` context has them.  A context that was never seen
+    leaves all to the shorter one; the shortest discounts nothing."""
+    after = Window.partitionBy(*context)
+    total = F.sum(n).over(after)
+    if shorter is None:
+        return F.col(n) / total
+    kinds = F.count(F.when(F.col(n) > 0, 1)).over(after)
+    return F.when(total > 0, (F.greatest(F.col(n) - DISCOUNT, F.lit(0)) + DISCOUNT * kinds * shorter) / total).otherwise(shorter)
 
 
 class ToxicityModel:
@@ -115,9 +135,9 @@ class ToxicityModel:
     def difference(self, text: str | None) -> float:
         """Mean log-likelihood difference per letter; 0 without letters."""
         total, letters = 0.0, 0
-        for parts in sequences(text):
-            found = np.zeros(len(parts[0]))
-            for codes, (known, differences) in zip(parts, self.tables):
+        for first, last in sequences(text):
+            found = np.zeros(len(last))
+            for codes, (known, differences) in zip((last, sequence_code(first, last)), self.tables):
                 if len(known):
                     at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
                     found = np.where(known[at] == codes, differences[at], found)
@@ -135,19 +155,26 @@ class ToxicityModel:
 
 
 def class_probabilities(texts: DataFrame, folder: str) -> DataFrame:
-    """(letters, code, toxic, ordinary, p_toxic, p_ordinary) of every sequence
-    in the rows (toxic, text): how many texts of each class hold it, and each
-    class's probability."""
+    """(letters, first, last, toxic, ordinary, p_toxic, p_ordinary) of every
+    sequence in the rows (toxic, text): how many texts of each class hold it,
+    and how likely each class has its last letter after the others."""
     each = [F.sum(F.when(F.col("toxic") == c, F.col("n")).otherwise(0)).alias(name) for c, name in ((1, "toxic"), (0, "ordinary"))]
     counts = written(texts.select(F.col("toxic").cast("int"), F.col("text").cast("string"))
-                     .mapInArrow(count_sequences, "toxic int, letters int, code long, n long")
-                     .groupBy("letters", "code").agg(*each), f"{folder}/sequences")
-    # Two rows.
-    totals = counts.groupBy("letters").agg(*(f(c).alias(f"{name}_{c}") for c in ("toxic", "ordinary") for name, f in (
-        ("total", F.sum), ("kinds", lambda c: F.count(F.when(F.col(c) > 0, 1))))))
-    both, total_both = F.col("toxic") + F.col("ordinary"), F.col("total_toxic") + F.col("total_ordinary")
-    return counts.join(F.broadcast(totals), "letters").select("letters", "code", "toxic", "ordinary", *(
-        smoothed(F.col(c), both, F.col(f"total_{c}"), F.col(f"kinds_{c}"), total_both).alias(f"p_{c}") for c in ("toxic", "ordinary")))
+                     .mapInArrow(count_sequences, "toxic int, letters int, first long, last long, n long")
+                     .groupBy("letters", "first", "last").agg(*each), f"{folder}/sequences")
+    four, six = (counts.filter(F.col("letters") == n) for n in (4, 6))
+    # A code holds four letters of 16 bits.  No context has more rows than the alphabet has letters.
+    before, pair = F.shiftrightunsigned("last", 16), F.col("last").bitwiseAND(0xFFFFFFFF)
+    pairs = (four.groupBy(pair.alias("pair")).agg(F.count(F.lit(1)).alias("beginnings"))
+             .select("pair", given_context("beginnings", [F.shiftrightunsigned("pair", 16)]).alias("shared")))
+    after_three = (six.groupBy("last").agg(F.count(F.lit(1)).alias("beginnings")).withColumn("pair", pair).join(pairs, "pair")
+                   .select("last", given_context("beginnings", [before], F.col("shared")).alias("shared")))
+
+    def by_class(sequences: DataFrame) -> DataFrame:
+        return sequences.select("letters", "first", "last", "toxic", "ordinary", *(
+            given_context(c, [F.col("first"), before], F.col("shared")).alias(f"p_{c}") for c in ("toxic", "ordinary")))
+
+    return by_class(four.withColumn("pair", pair).join(pairs, "pair")).union(by_class(six.join(after_three, "last")))
 
 
 def learn(texts: DataFrame, folder: str) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -160,11 +187,12 @@ def learn(texts: DataFrame, folder: str) -> list[tuple[np.ndarray, np.ndarray]]:
     both = F.col("toxic") + F.col("ordinary")
     error = F.sqrt(both * share * (1 - share) + 1)
     telling = (class_probabilities(texts, folder).filter(F.abs(F.col("toxic") - both * share) > ERRORS * error)
-               .select("letters", "code", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("difference")).toArrow())
-    letters, codes, differences = (telling[c].to_numpy() for c in ("letters", "code", "difference"))
+               .select("letters", "first", "last", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("difference")).toArrow())
+    letters, first, last, differences = (telling[c].to_numpy() for c in ("letters", "first", "last", "difference"))
+    codes = sequence_code(first.view(np.uint64), last.view(np.uint64))
     tables = []
     for n in (4, 6):
-        own = codes[letters == n].view(np.uint64)
+        own = codes[letters == n]
         order = np.argsort(own)
         tables.append((own[order], differences[letters == n][order]))
     return tables

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -35,14 +36,53 @@ def test_held_out_texts(spark):
     assert np.mean([(r.toxicity >= 0.5) == r.doc_id % 2 for r in out]) >= 0.95
 
 
-def test_each_class_is_a_distribution(spark, tmp_path):
-    """Over all sequences of a length, each class's probabilities sum to one."""
-    docs, labels = tables(spark, 40)
-    each = toxicity.class_probabilities(docs.drop("toxic").join(labels, "doc_id").select("toxic", "text"), str(tmp_path))
-    sums = each.groupBy("letters").agg(F.sum("p_toxic"), F.sum("p_ordinary"), F.min("p_toxic"), F.min("p_ordinary")).collect()
-    assert sorted(r.letters for r in sums) == [4, 6]
-    for _, toxic, ordinary, *least in sums:
-        assert abs(toxic - 1) < 1e-9 and abs(ordinary - 1) < 1e-9 and min(least) > 0
+def plain_model(rows):
+    """Function (class, context, letter) that gives the same probabilities, from
+    dictionaries of strings."""
+    held = {0: Counter(), 1: Counter()}
+    for text, toxic in rows:
+        line = f" {text} "
+        held[toxic].update({("", line[i - 3:i + 1]) for i in range(3, len(line))}
+                           | {("^" * max(0, 5 - i) + line[max(0, i - 5):i - 3], line[i - 3:i + 1]) for i in range(3, len(line))})
+    seen = set(held[0]) | set(held[1])
+    pairs = Counter(last[2:] for first, last in seen if not first)
+    fours = Counter(last for first, last in seen if first)
+
+    def after(counts, context, letter, shorter):
+        own = {key[-1][-1]: n for key, n in counts.items() if (*key[:-1], key[-1][:-1]) == context}
+        total = sum(own.values())
+        return (max(own.get(letter, 0) - 0.75, 0) + 0.75 * len(own) * shorter) / total if total else shorter
+
+    def probability(toxic, first, before, letter):
+        shared = pairs[before[-1] + letter] / sum(n for pair, n in pairs.items() if pair[0] == before[-1])
+        if first:
+            shared = after({(last,): n for last, n in fours.items()}, (before,), letter, shared)
+        return after(held[toxic], (first, before), letter, shared)
+
+    return seen, probability
+
+
+def test_probabilities_match_a_plain_model(spark, tmp_path):
+    """Each letter's probability given those before it, in both classes; over
+    all letters they sum to one, also after contexts that only one class has."""
+    rows = [("bako bari", 1), ("bako riba", 0), ("bari bari ko", 0), ("kori", 1), ("ba", 0)]
+    seen, probability = plain_model(rows)
+    found = toxicity.class_probabilities(spark.createDataFrame(rows, "text string, toxic int"), str(tmp_path)).collect()
+
+    def letters(code):
+        return "".join(chr(code >> shift & 0xFFFF) for shift in (48, 32, 16, 0))
+
+    assert len(found) == len(seen)
+    for row in found:
+        last = letters(row.last)
+        # At a text's start there are fewer than six letters.
+        start = letters(row.first)[:2] if row.first else "^^" if last[0] == " " else "^ "
+        for toxic, p in ((1, row.p_toxic), (0, row.p_ordinary)):
+            assert abs(p - probability(toxic, start if row.letters == 6 else "", last[:3], last[3])) < 1e-12
+    alphabet = set("bakori ")
+    for first, last in seen:
+        for toxic in (0, 1):
+            assert abs(sum(probability(toxic, first, last[:3], letter) for letter in alphabet) - 1) < 1e-9
 
 
 def test_rare_stems_in_a_small_language(spark):
