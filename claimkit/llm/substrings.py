@@ -6,7 +6,8 @@ These fixed, non-overlapping blocks are the reference index.  Every rolling
 window of a block's length, from every document, probes it.  Where a window
 meets a block of another place, the passages around the hit are extended:
 each window of `least` words that holds a hit is compared with all others of
-its kind, and neighbouring repeats merge into maximal ones.
+its kind, and neighbouring repeats merge into maximal ones.  Windows are
+compared by two independent hashes of 64 bits, both of which must repeat.
 
 A row for each window would be far larger than the texts.  Documents are
 therefore handled in chunks of a few million words.  A chunk sends its
@@ -33,8 +34,8 @@ CHUNK_BYTES, ROW_BYTES = 1 << 25, 64
 RANGE_WORDS = 1 << 20
 # Bits by which a probe's hash is longer than it takes to number all words.
 SPARE_BITS = 13
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2**64)
+# Odd multipliers of the rolling hashes: the first finds and compares, the second confirms.
+BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 CHUNK = pa.schema([("chunk", pa.int64()), ("words", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                    ("size", pa.int64()), ("text", pa.binary())])
@@ -85,10 +86,17 @@ def _to_chunks(batches):
         yield chunk()
 
 
+def mixed(codes: np.ndarray) -> np.ndarray:
+    """The same numbers with every bit spread over all others."""
+    codes = (codes ^ codes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return codes ^ codes >> np.uint64(32)
+
+
 class Words:
-    """The words of one chunk, numbered through all of its documents."""
+    """The words of one chunk, numbered through all of its documents; `confirm`
+    makes the second hash available."""
 
-    def __init__(self, text: bytes, size: int):
+    def __init__(self, text: bytes, size: int, confirm: bool = False):
         from xxhash import xxh64_intdigest
 
         self.lines = pa.decompress(text, size, "zstd", asbytes=True).split(b"\n")
@@ -98,17 +106,21 @@ class Words:
         self.left = np.repeat(self.starts + self.lengths, self.lengths) - np.arange(self.lengths.sum())
         self.place = np.arange(len(self.left)) - np.repeat(self.starts, self.lengths)
         count = len(self.left)
-        power = np.cumprod(np.full(count, BASE, np.uint64), dtype=np.uint64)
-        self.undo = np.cumprod(np.full(count, INVERSE, np.uint64), dtype=np.uint64)
-        self.sums = np.concatenate(([np.uint64(0)], np.cumsum(np.concatenate(hashes) * power, dtype=np.uint64)))
+        self.rolling = []
+        for seed, base in enumerate(BASES[:1 + confirm]):
+            # The second hash reads other numbers for the words, too.
+            values = np.concatenate(hashes) if not seed else mixed(np.concatenate(hashes))
+            power, undo = (np.cumprod(np.full(count, b, np.uint64), dtype=np.uint64) for b in (base, pow(base, -1, 2**64)))
+            self.rolling.append((np.concatenate(([np.uint64(0)], np.cumsum(values * power, dtype=np.uint64))), undo))
+
+    def starts_of(self, length: int) -> np.ndarray:
+        """Where windows of `length` words start."""
+        return np.flatnonzero(self.left >= length)
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where windows of `length` words start, and their hashes."""
-        at = np.flatnonzero(self.left >= length)
-        code = (self.sums[at + length] - self.sums[at]) * self.undo[at]
-        code ^= code >> np.uint64(32)
-        code *= np.uint64(0xD6E8FEB86659FD93)
-        return at, code ^ (code >> np.uint64(32))
+    def hashes(self, at: np.ndarray, length: int, which: int = 0) -> np.ndarray:
+        """Hashes of the windows of `length` words that start at `at`."""
+        sums, undo = self.rolling[which]
+        return mixed((sums[at + length] - sums[at]) * undo[at])
 
 
 def _send(chunk: int, hashes: np.ndarray, blocks: np.ndarray, ranges: int, shift: int):
@@ -137,7 +149,8 @@ def _probe(length: int, ranges: int, shift: int):
             for i in range(batch.num_rows):
                 chunk, text, size = (batch.column(c)[i].as_py() for c in ("chunk", "text", "size"))
                 words = Words(text, size)
-                at, hashes = words.windows(length)
+                at = words.starts_of(length)
+                hashes = words.hashes(at, length)
                 yield _send(chunk, hashes, hashes[words.place[at] % length == 0], ranges, shift)
 
     return send
@@ -163,19 +176,22 @@ def _answered(answers) -> np.ndarray:
 
 
 def _extend(length: int, least: int, ranges: int, shift: int):
-    """Function that sends every window of `least` words that holds a hit."""
+    """Function that sends both hashes of every window of `least` words that holds
+    a hit."""
 
     def send(batches):
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk, text, size, answers = (batch.column(c)[i].as_py() for c in ("chunk", "text", "size", "answers"))
-                words = Words(text, size)
-                at, hashes = words.windows(length)
+                words = Words(text, size, confirm=True)
+                at = words.starts_of(length)
+                hashes = words.hashes(at, length)
                 hits = np.zeros(len(words.left) + 1, np.int64)
                 hits[at[among(hashes >> np.uint64(shift), _answered(answers))] + 1] = 1
                 hits = hits.cumsum()
-                at, hashes = words.windows(least)
-                hashes = hashes[hits[at + least - length + 1] > hits[at]]
+                at = words.starts_of(least)
+                at = at[hits[at + least - length + 1] > hits[at]]
+                hashes = np.concatenate([words.hashes(at, least, which) for which in (0, 1)])
                 yield _send(chunk, hashes, hashes, ranges, 0)
 
     return send
@@ -191,10 +207,11 @@ def _remove(least: int):
         for batch in batches:
             for i in range(batch.num_rows):
                 doc_ids, text, size, answers = (batch.column(c)[i].as_py() for c in ("doc_ids", "text", "size", "answers"))
-                words = Words(text, size)
-                at, hashes = words.windows(least)
+                words = Words(text, size, confirm=True)
+                at, repeated = words.starts_of(least), _answered(answers)
                 edges = np.zeros(len(words.left) + 1, np.int64)
-                again = at[among(hashes, _answered(answers))]
+                again = at[among(words.hashes(at, least), repeated)]
+                again = again[among(words.hashes(again, least, 1), repeated)]
                 edges[again] += 1
                 edges[again + least] -= 1
                 gone = edges.cumsum()[:-1] > 0

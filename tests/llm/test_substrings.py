@@ -65,3 +65,14 @@ def test_chunks_close_on_unspaced_and_empty_texts(spark):
     assert sum(r.rows for r in sizes) == 600_000
     assert max(r.rows for r in sizes) <= substrings.CHUNK_BYTES // substrings.ROW_BYTES + 1
     assert max(r["size"] for r in sizes) <= substrings.CHUNK_BYTES + 2_000_001
+
+
+def test_second_hash_stands_alone():
+    """It tells windows apart where the first one does not."""
+    rows = [(1, " ".join(f"a{i}" for i in range(60))), (2, " ".join(f"b{i}" for i in range(60)))]
+    text = "\n".join(t for _, t in rows).encode()
+    words = substrings.Words(substrings.pa.compress(text, "zstd", asbytes=True), len(text), confirm=True)
+    words.rolling[0] = tuple(np.zeros_like(a) for a in words.rolling[0])
+    at = words.starts_of(35)
+    assert len(np.unique(words.hashes(at, 35))) == 1
+    assert len(np.unique(words.hashes(at, 35, 1))) == len(at) == 52
