@@ -34,6 +34,8 @@ CHUNK_BYTES, ROW_BYTES = 1 << 25, 64
 RANGE_WORDS = 1 << 20
 # Bits by which a probe's hash is longer than it takes to number all words.
 SPARE_BITS = 13
+# The same for each of the two hashes that compare windows: both are wrong for one window in 2**48.
+COMPARE_BITS = 24
 # Odd multipliers of the rolling hashes: the first finds and compares, the second confirms.
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
@@ -156,15 +158,16 @@ def _probe(length: int, ranges: int, shift: int):
     return send
 
 
-def _answer(sent: pa.Table) -> pa.Table:
-    """For each chunk its hashes that occur at two places at least and are
-    those of a reference block."""
+def _answer(sent: pa.Table, only_blocks: bool) -> pa.Table:
+    """For each chunk its hashes that occur at two places at least and, with
+    `only_blocks`, are those of a reference block."""
     rows = sent.to_pylist()
     values = [unpack(r["hashes"], r["n"]) for r in rows]
     found, times = np.unique(np.concatenate(values), return_counts=True)
-    blocks = np.unique(np.concatenate([unpack(r["blocks"], r["n_blocks"]) for r in rows]))
     repeated = found[times > 1]
-    repeated = repeated[among(repeated, blocks)]
+    if only_blocks:
+        blocks = np.unique(np.concatenate([unpack(r["blocks"], r["n_blocks"]) for r in rows]))
+        repeated = repeated[among(repeated, blocks)]
     out = [(r["chunk"], len(own), pack(own)) for r, v in zip(rows, values) if len(own := v[among(v, repeated)])]
     return pa.table([pa.array(list(c), f.type) for c, f in zip(zip(*out) if out else [()] * 3, ANSWER)], schema=ANSWER)
 
@@ -175,7 +178,7 @@ def _answered(answers) -> np.ndarray:
     return np.sort(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
 
 
-def _extend(length: int, least: int, ranges: int, shift: int):
+def _extend(length: int, least: int, ranges: int, shift: int, compare_shift: int):
     """Function that sends both hashes of every window of `least` words that holds
     a hit."""
 
@@ -192,12 +195,12 @@ def _extend(length: int, least: int, ranges: int, shift: int):
                 at = words.starts_of(least)
                 at = at[hits[at + least - length + 1] > hits[at]]
                 hashes = np.concatenate([words.hashes(at, least, which) for which in (0, 1)])
-                yield _send(chunk, hashes, hashes, ranges, 0)
+                yield _send(chunk, hashes, hashes[:0], ranges, compare_shift)
 
     return send
 
 
-def _remove(least: int):
+def _remove(least: int, shift: int):
     """Function that gives each document without its repeated words."""
     kinds = {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string(),
              "repeats": pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))}
@@ -210,8 +213,8 @@ def _remove(least: int):
                 words = Words(text, size, confirm=True)
                 at, repeated = words.starts_of(least), _answered(answers)
                 edges = np.zeros(len(words.left) + 1, np.int64)
-                again = at[among(words.hashes(at, least), repeated)]
-                again = again[among(words.hashes(again, least, 1), repeated)]
+                again = at[among(words.hashes(at, least) >> np.uint64(shift), repeated)]
+                again = again[among(words.hashes(again, least, 1) >> np.uint64(shift), repeated)]
                 edges[again] += 1
                 edges[again + least] -= 1
                 gone = edges.cumsum()[:-1] > 0
@@ -245,16 +248,20 @@ def remove_repeats(docs: DataFrame, least: int = 35) -> DataFrame:
                      .mapInArrow(_to_chunks, "chunk long, words long, doc_ids array<long>, size long, text binary"),
                      f"{folder}/chunks")
     total = chunks.agg(F.sum("words")).first()[0] or 0
-    ranges, shift = total // RANGE_WORDS + 1, max(0, 64 - total.bit_length() - SPARE_BITS)
+    ranges = total // RANGE_WORDS + 1
+    shift, compare_shift = (max(0, 64 - total.bit_length() - spare) for spare in (SPARE_BITS, COMPARE_BITS))
 
-    def ask(sent: DataFrame, name: str) -> DataFrame:
-        answers = sent.groupBy("range").applyInArrow(_answer, "chunk long, n long, hashes binary")
+    def ask(sent: DataFrame, name: str, only_blocks: bool) -> DataFrame:
+        def answer(rows: pa.Table) -> pa.Table:
+            return _answer(rows, only_blocks)
+
+        answers = sent.groupBy("range").applyInArrow(answer, "chunk long, n long, hashes binary")
         return written(answers.groupBy("chunk").agg(F.collect_list(F.struct("n", "hashes")).alias("answers")), f"{folder}/{name}")
 
     columns = "range long, chunk long, n long, hashes binary, n_blocks long, blocks binary"
-    hits = ask(chunks.select("chunk", "text", "size").mapInArrow(_probe(length, ranges, shift), columns), "hits")
+    hits = ask(chunks.select("chunk", "text", "size").mapInArrow(_probe(length, ranges, shift), columns), "hits", True)
     repeats = ask(chunks.select("chunk", "text", "size").join(hits, "chunk")
-                  .mapInArrow(_extend(length, least, ranges, shift), columns), "repeats")
+                  .mapInArrow(_extend(length, least, ranges, shift, compare_shift), columns), "repeats", False)
     return (chunks.select("chunk", "doc_ids", "text", "size").join(repeats, "chunk", "left")
-            .mapInArrow(_remove(least), "doc_id long, n_words long, n_removed long, text string, "
+            .mapInArrow(_remove(least, compare_shift), "doc_id long, n_words long, n_removed long, text string, "
                                         "repeats array<struct<start:long,length:long>>"))
