@@ -15,7 +15,8 @@ windows' hashes, sorted and packed, by ranges of hash values; it sends a hash
 that it has more than once just twice, which is all that counting repeats
 needs, so a passage that a third of all rows share weighs no more than any
 other in each chunk.  The owner of a range answers every chunk with those of
-its hashes that are repeated.
+its hashes that are repeated.  Within a chunk, words are read a slice of
+documents at a time, so that a task holds little more than texts and hashes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ from claimkit.llm.shared import run_folder, written
 CHUNK_WORDS = 1 << 21
 # Texts of very long words, or of none, close a chunk by their size.
 CHUNK_BYTES, ROW_BYTES = 1 << 25, 64
+# Text of a chunk whose words are held at once: they take some fifty times its bytes.
+SLICE_BYTES = 1 << 20
+# Texts are written once and exchanged twice, so packing them tighter than by default pays.
+TEXT_LEVEL = 5
 RANGE_WORDS = 1 << 20
 # Bits by which a probe's hash is longer than it takes to number all words.
 SPARE_BITS = 13
@@ -69,10 +74,11 @@ def _to_chunks(batches):
     """Chunks of documents (doc_id, text); in a chunk's text a document is a
     line of words with one space between them."""
     first, made, ids, lines, words, held = TaskContext.get().partitionId() << 32, 0, [], [], 0, 0
+    packer = pa.Codec("zstd", compression_level=TEXT_LEVEL)
 
     def chunk():
         text = b"\n".join(lines)
-        row = first + made, words, ids, len(text), pa.compress(text, "zstd", asbytes=True)
+        row = first + made, words, ids, len(text), packer.compress(text, asbytes=True)
         return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, CHUNK)], schema=CHUNK)
 
     for batch in batches:
@@ -95,13 +101,13 @@ def mixed(codes: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of one chunk, numbered through all of its documents; `confirm`
-    makes the second hash available."""
+    """The words of some documents, numbered through all of them; `confirm`
+    makes the second hash available.  Text without a `size` is not compressed."""
 
-    def __init__(self, text: bytes, size: int, confirm: bool = False):
+    def __init__(self, text: bytes, size: int | None = None, confirm: bool = False):
         from xxhash import xxh64_intdigest
 
-        self.lines = pa.decompress(text, size, "zstd", asbytes=True).split(b"\n")
+        self.lines = (text if size is None else pa.decompress(text, size, "zstd", asbytes=True)).split(b"\n")
         hashes = [np.fromiter(map(xxh64_intdigest, line.split()), np.uint64) for line in self.lines]
         self.lengths = np.array([len(h) for h in hashes])
         self.starts = self.lengths.cumsum() - self.lengths
@@ -125,6 +131,15 @@ class Words:
         return mixed((sums[at + length] - sums[at]) * undo[at])
 
 
+def slices(text: bytes, size: int, confirm: bool = False):
+    """The words of a chunk, a slice of whole documents at a time."""
+    text, start, end = pa.decompress(text, size, "zstd", asbytes=True), 0, 0
+    while end >= 0:
+        end = text.find(b"\n", start + SLICE_BYTES)
+        yield Words(text[start:end if end >= 0 else size], confirm=confirm)
+        start = end + 1
+
+
 def _send(chunk: int, hashes: np.ndarray, blocks: np.ndarray, ranges: int, shift: int):
     """A chunk's hashes without their last `shift` bits, by range, each twice
     at most; `blocks` are the hashes of reference blocks."""
@@ -150,10 +165,12 @@ def _probe(length: int, ranges: int, shift: int):
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk, text, size = (batch.column(c)[i].as_py() for c in ("chunk", "text", "size"))
-                words = Words(text, size)
-                at = words.starts_of(length)
-                hashes = words.hashes(at, length)
-                yield _send(chunk, hashes, hashes[words.place[at] % length == 0], ranges, shift)
+                windows, blocks = [], []
+                for words in slices(text, size):
+                    at = words.starts_of(length)
+                    windows.append(words.hashes(at, length))
+                    blocks.append(windows[-1][words.place[at] % length == 0])
+                yield _send(chunk, np.concatenate(windows), np.concatenate(blocks), ranges, shift)
 
     return send
 
@@ -186,16 +203,16 @@ def _extend(length: int, least: int, ranges: int, shift: int, compare_shift: int
         for batch in batches:
             for i in range(batch.num_rows):
                 chunk, text, size, answers = (batch.column(c)[i].as_py() for c in ("chunk", "text", "size", "answers"))
-                words = Words(text, size, confirm=True)
-                at = words.starts_of(length)
-                hashes = words.hashes(at, length)
-                hits = np.zeros(len(words.left) + 1, np.int64)
-                hits[at[among(hashes >> np.uint64(shift), _answered(answers))] + 1] = 1
-                hits = hits.cumsum()
-                at = words.starts_of(least)
-                at = at[hits[at + least - length + 1] > hits[at]]
-                hashes = np.concatenate([words.hashes(at, least, which) for which in (0, 1)])
-                yield _send(chunk, hashes, hashes[:0], ranges, compare_shift)
+                repeated, windows = _answered(answers), []
+                for words in slices(text, size, confirm=True):
+                    at = words.starts_of(length)
+                    hits = np.zeros(len(words.left) + 1, np.int64)
+                    hits[at[among(words.hashes(at, length) >> np.uint64(shift), repeated)] + 1] = 1
+                    hits = hits.cumsum()
+                    at = words.starts_of(least)
+                    at = at[hits[at + least - length + 1] > hits[at]]
+                    windows += [words.hashes(at, least, which) for which in (0, 1)]
+                yield _send(chunk, np.concatenate(windows), np.empty(0, np.uint64), ranges, compare_shift)
 
     return send
 
@@ -210,23 +227,24 @@ def _remove(least: int, shift: int):
         for batch in batches:
             for i in range(batch.num_rows):
                 doc_ids, text, size, answers = (batch.column(c)[i].as_py() for c in ("doc_ids", "text", "size", "answers"))
-                words = Words(text, size, confirm=True)
-                at, repeated = words.starts_of(least), _answered(answers)
-                edges = np.zeros(len(words.left) + 1, np.int64)
-                again = at[among(words.hashes(at, least) >> np.uint64(shift), repeated)]
-                again = again[among(words.hashes(again, least, 1) >> np.uint64(shift), repeated)]
-                edges[again] += 1
-                edges[again + least] -= 1
-                gone = edges.cumsum()[:-1] > 0
-                rows = []
-                for doc_id, line, start, n in zip(doc_ids, words.lines, words.starts, words.lengths):
-                    own = gone[start:start + n]
-                    if own.any():
-                        line = b" ".join([w for w, out in zip(line.split(), own.tolist()) if not out])
-                    turns = np.flatnonzero(np.diff(np.r_[False, own, False].astype(np.int8)))
-                    repeats = [{"start": a, "length": b - a} for a, b in turns.reshape(-1, 2).tolist()]
-                    rows.append((doc_id, n, int(own.sum()), line.decode(), repeats))
-                yield pa.record_batch([pa.array(list(c), f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                repeated, ids = _answered(answers), iter(doc_ids)
+                for words in slices(text, size, confirm=True):
+                    at = words.starts_of(least)
+                    edges = np.zeros(len(words.left) + 1, np.int64)
+                    again = at[among(words.hashes(at, least) >> np.uint64(shift), repeated)]
+                    again = again[among(words.hashes(again, least, 1) >> np.uint64(shift), repeated)]
+                    edges[again] += 1
+                    edges[again + least] -= 1
+                    gone = edges.cumsum()[:-1] > 0
+                    rows = []
+                    for line, start, n in zip(words.lines, words.starts, words.lengths):
+                        own = gone[start:start + n]
+                        if own.any():
+                            line = b" ".join([w for w, out in zip(line.split(), own.tolist()) if not out])
+                        turns = np.flatnonzero(np.diff(np.r_[False, own, False].astype(np.int8)))
+                        repeats = [{"start": a, "length": b - a} for a, b in turns.reshape(-1, 2).tolist()]
+                        rows.append((next(ids), n, int(own.sum()), line.decode(), repeats))
+                    yield pa.record_batch([pa.array(list(c), f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return clean
 

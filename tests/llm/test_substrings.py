@@ -76,3 +76,23 @@ def test_second_hash_stands_alone():
     at = words.starts_of(35)
     assert len(np.unique(words.hashes(at, 35))) == 1
     assert len(np.unique(words.hashes(at, 35, 1))) == len(at) == 52
+
+
+def test_a_chunk_is_read_in_slices():
+    """All documents come back in order, and the memory for their words does not
+    grow with the chunk."""
+    import tracemalloc
+
+    def peak(rows):
+        lines = [b"", *(b"word%d " % i * 99 + b"end" for i in range(rows)), b"", b""]
+        text = b"\n".join(lines)
+        packed, seen = substrings.pa.compress(text, "zstd", asbytes=True), []
+        tracemalloc.start()
+        for words in substrings.slices(packed, len(text), confirm=True):
+            seen += [hash(line) for line in words.lines]
+        most = tracemalloc.get_traced_memory()[1] - 2 * len(text)
+        tracemalloc.stop()
+        assert seen == [hash(line) for line in lines]
+        return most
+
+    assert peak(16_000) < 1.3 * peak(4_000)
