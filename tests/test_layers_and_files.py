@@ -70,3 +70,12 @@ def test_csv_file_round_trip(spark, small_dir):
     expect = Counter(tuple(r[c] for c in names) for r in parsed.collect())
     got = Counter(tuple(r[header.index(c.lower())] for c in names) for r in with_header.collect())
     assert got == expect
+
+
+def test_validity_reads_parsed_values(spark, small_dir):
+    """No filter parses a field again: each value is parsed once per row."""
+    raw = jobs.raw_claims(spark, small_dir)
+    for rows in (layers.clean_claims(layers.stage_claims(raw)), layers.first_loads(raw), layers.rejected_claims(layers.stage_claims(raw))):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString().split("\n")
+        filters = [line for line in plan if line.strip(" +-:").startswith("Filter")]
+        assert filters and not any("RLIKE" in line or "try_cast" in line for line in filters)
