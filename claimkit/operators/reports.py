@@ -315,12 +315,16 @@ def top_claims(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def duplicate_claim_ids(clean: DataFrame) -> DataFrame:
-    return (clean.filter(F.col("Claim_ID").isNotNull() & (F.col("Claim_ID") != ""))
-            .groupBy("Claim_ID").agg(
-                F.count(F.lit(1)).alias("n_rows"),
+    """Claims with two or more rows, and their different amounts and statuses.
+
+    Distinct counts hold several rows in memory for each row they read, so
+    they only get the claims that have more than one."""
+    rows = clean.filter(F.col("Claim_ID").isNotNull() & (F.col("Claim_ID") != ""))
+    repeated = rows.groupBy("Claim_ID").agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") >= 2)
+    return (rows.select("Claim_ID", "Claim_Amount", "Claim_Status").join(repeated, "Claim_ID")
+            .groupBy("Claim_ID", "n_rows").agg(
                 F.count_distinct("Claim_Amount").alias("n_amounts"),
-                F.count_distinct("Claim_Status").alias("n_statuses"))
-            .filter(F.col("n_rows") >= 2))
+                F.count_distinct("Claim_Status").alias("n_statuses")))
 
 
 def resent_claim_changes(loads: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimkit import jobs
 from claimkit.functions import rules
-from claimkit.operators import graph, models, sketches
+from claimkit.operators import graph, models, reports, sketches
 from claimkit.plans import layers, materialize, publish
 
 
@@ -84,6 +84,15 @@ def test_components_of_a_long_chain(spark):
     assert {(r.component, r.component_size) for r in out.collect()} == {("c00", 60)}
 
 
+def test_only_repeated_claims_reach_the_distinct_counts(spark):
+    # Made-up claims: c1 in three versions, the others in one.
+    rows = [("c1", 10, "Pending"), ("c1", 10, "Approved"), ("c1", None, "Approved"), ("c2", 5, "Pending"), ("", 1, "Pending"), ("", 2, "Pending")]
+    found = reports.duplicate_claim_ids(spark.createDataFrame(rows, "Claim_ID string, Claim_Amount int, Claim_Status string"))
+    assert [tuple(r) for r in found.collect()] == [("c1", 3, 1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Expand") < plan.index("Join")  # the join comes first: plans are printed from their end
+
+
 def test_hot_hubs_and_components_are_split(spark, tmp_path):
     """Made-up graph in which one hub holds half of all edges, so that its
     component is a hot key too.  Every join on such a key must be split."""
