@@ -8,6 +8,9 @@ customer the smallest label among its policies.  Labels start as the
 customer ids, so on convergence each customer's label is the smallest
 customer id of its component.
 
+Most policies have a single customer and link nobody.  They are left out
+before the first round, and so are the customers that no other policy links.
+
 A group policy with hundreds of thousands of members, or the component it
 forms, is a hot key of every join below.  Each join therefore reads both of
 its sides from written tables: only between two plain shuffles can adaptive
@@ -53,7 +56,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
     every node, linked or not.  The component is the smallest node id
     reachable through shared hubs."""
     edges = _written(edges.select("node", "hub").distinct(), f"{work_dir}/edges")
-    labels = _written(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work_dir}/nodes")
+    shared = _written(edges.groupBy("hub").count().filter("count > 1").select("hub"), f"{work_dir}/shared")
+    edges = _written(edges.join(shared, "hub", "left_semi").select("node", "hub"), f"{work_dir}/linking")
+    labels = _written(edges.select("node").distinct().withColumn("label", F.col("node")), f"{work_dir}/linked")
     for rnd in count():
         out = f"{work_dir}/round-{rnd:05d}"
         hub_label = _written(edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")),
@@ -65,7 +70,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame
         updated = _written(jump(stepped), f"{out}/labels")
         labels = updated.select("node", F.col("next").alias("label"))
         if updated.filter(F.col("next") < F.col("label")).isEmpty():
-            return labels.withColumnRenamed("label", "component")
+            return _written(nodes.select("node").distinct().join(labels, "node", "left")
+                            .select("node", F.coalesce("label", "node").alias("component")), f"{work_dir}/components")
 
 
 def with_component_sizes(components: DataFrame, work_dir: str) -> DataFrame:

@@ -84,6 +84,14 @@ def test_components_of_a_long_chain(spark):
     assert {(r.component, r.component_size) for r in out.collect()} == {("c00", 60)}
 
 
+def test_customers_that_no_policy_links_take_no_part_in_the_rounds(spark, tmp_path):
+    # Made-up ids: one shared policy among many with a single customer.
+    edges = spark.range(50).selectExpr("concat('c', id) node", "if(id < 2, 'shared', concat('p', id)) hub")
+    out = graph.connected_components(spark, edges, edges, str(tmp_path))
+    assert {r.node: r.component for r in out.collect()} == {f"c{i}": "c0" if i < 2 else f"c{i}" for i in range(50)}
+    assert spark.read.parquet(f"{tmp_path}/round-00000/labels").count() == 2
+
+
 def test_only_repeated_claims_reach_the_distinct_counts(spark):
     # Made-up claims: c1 in three versions, the others in one.
     rows = [("c1", 10, "Pending"), ("c1", 10, "Approved"), ("c1", None, "Approved"), ("c2", 5, "Pending"), ("", 1, "Pending"), ("", 2, "Pending")]
