@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from claimkit.functions import parse, standardize
+from claimkit.functions import parse, rules, standardize
 from claimkit.sources import broker_csv
 
 NBSP = " "
@@ -34,6 +34,12 @@ def test_parse_money(spark):
                    None, Decimal("1234.00")]
 
 
+def test_parse_money_does_not_map_single_characters(spark):
+    """`translate` looks up every character, which took most of the time of staging."""
+    read = spark.range(1).select(parse.parse_money(F.lit("R 1,234.50")), parse.parse_money(F.col("id").cast("string")))
+    assert "translate(" not in read._jdf.queryExecution().toString()
+
+
 def test_parse_date(spark):
     got = apply(spark, parse.parse_date, ["2023-06-07", "2023/06/07", "07-Jun-2023", "07-JUN-2023",
                                           "07-jun-2023", " 2023-06-07", "2023-6-7", "07/06/2023",
@@ -43,6 +49,18 @@ def test_parse_date(spark):
     assert got == [d, d, d, d, d] + [None] * 11
 
 
+def test_listed_date_layouts_need_no_datetime_pattern(spark):
+    """They read as a datetime pattern would, which takes several times longer."""
+    days = spark.sql("SELECT explode(sequence(DATE'1899-12-01', DATE'2101-01-31', INTERVAL 9 DAYS)) AS day")
+    for layout in rules.DATE_LAYOUTS:
+        texts = days.select("day", F.date_format("day", layout[1]).alias("raw"))
+        read = texts.select("day", parse.parse_date("raw").alias("value"))
+        assert "gettimestamp" not in read._jdf.queryExecution().toString().lower()
+        assert read.filter(~F.col("day").eqNullSafe(F.col("value"))).count() == 0
+    other = ((r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z", "dd/MM/yyyy"),)
+    assert apply(spark, lambda c: parse.parse_date(c, other), ["07/06/2023", "2023-06-07"]) == [datetime.date(2023, 6, 7), None]
+
+
 def test_gender(spark):
     got = apply(spark, standardize.standardize_gender,
                 [None, "", "  ", " male ", "M", "f", "FEMALE", "Other", "X", f"Male{NBSP}", "\tm"])
