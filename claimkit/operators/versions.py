@@ -56,11 +56,13 @@ def status_periods(versions: DataFrame) -> DataFrame:
 
     When reports of one load disagree, the status on most of them counts, then
     the smallest.  A policy has at most one report per load time after that,
-    however many claims it has, which bounds the work per policy."""
+    however many claims it has, which bounds the work per policy.  All steps
+    after the counts share one shuffle by policy and one sort."""
     votes = (versions.filter(has_id("Policy_ID") & (F.col("Policy_Status") != rules.UNKNOWN))
              .groupBy("Policy_ID", "first_loaded_at", "Policy_Status").agg(F.count("*").alias("n")))
-    reports = (votes.groupBy("Policy_ID", "first_loaded_at")
-               .agg(F.min(F.struct(-F.col("n"), "Policy_Status"))["Policy_Status"].alias("Policy_Status")))
+    load = Window.partitionBy("Policy_ID", "first_loaded_at").orderBy(F.desc("n"), "Policy_Status")
+    reports = (votes.repartition("Policy_ID").withColumn("place", F.row_number().over(load)).filter("place = 1")
+               .select("Policy_ID", "first_loaded_at", "Policy_Status"))
     policy = Window.partitionBy("Policy_ID").orderBy("first_loaded_at")
     changed = ~F.col("Policy_Status").eqNullSafe(F.lag("Policy_Status").over(policy))
     starts = reports.withColumn("changed", changed).filter("changed").withColumnRenamed("first_loaded_at", "valid_from")

@@ -123,3 +123,9 @@ def test_a_changed_spelling_drifts_most(spark):
     found = drift.field_drift(raw, ["Province", "Gender"], ["Claim_ID"]).orderBy(F.desc("drift")).collect()
     assert found[0] == ("Province", "2024-02", 1.0, 200, "Kwa-Zulu")
     assert bag(r for r in found if r.field == "Gender") == bag([("Gender", "2024-02", 0.0, 0, None), ("Gender", "2024-03", 0.0, 0, None)])
+
+
+def test_status_periods_shuffle_counts_once(spark, small_dir):
+    periods = versions.status_periods(layers.first_loads(jobs.raw_claims(spark, small_dir)).localCheckpoint())
+    plan = periods._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
