@@ -80,13 +80,23 @@ def on_inactive_policies(claims: DataFrame, periods: DataFrame) -> DataFrame:
     return approved.join(judged, ["Policy_ID", "Claim_Date"]).select(*CLAIM, "status_then", "status_since", "Claim_Amount")
 
 
+def possible_doubles(claims: DataFrame) -> DataFrame:
+    """Claims of known customers that share customer and amount with another:
+    the only ones that `double_claims` can pair, usually a small part."""
+    rows = (claims.filter(known_customer() & (F.col("Claim_Amount") > 0))
+            .select("Customer_ID", "Claim_Amount", "Claim_Date", "Claim_ID").distinct())
+    shared = rows.groupBy("Customer_ID", "Claim_Amount").count().filter("count > 1")
+    return rows.join(shared, ["Customer_ID", "Claim_Amount"], "left_semi")
+
+
 def double_claims(claims: DataFrame) -> DataFrame:
     """Pairs of claim numbers that seem to be one claim: same customer and
     amount, the same date or none on either, and different numbers or one
     missing.  `id_edits` counts the characters between the two numbers.
 
     Pairs are joined by customer, amount and date; only claims without a date
-    are compared with all of the same customer and amount."""
+    are compared with all of the same customer and amount.  Give large tables
+    as the written rows of `possible_doubles`, since each join reads them anew."""
     rows = (claims.filter(known_customer() & (F.col("Claim_Amount") > 0))
             .select("Customer_ID", "Claim_Amount", "Claim_Date", F.nullif("Claim_ID", F.lit("")).alias("Claim_ID")).distinct())
     first = rows.filter(F.col("Claim_ID").isNotNull())

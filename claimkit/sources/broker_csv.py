@@ -43,7 +43,7 @@ def strip_line_end(line: Column) -> Column:
 
 def strip_bom(text: Column) -> Column:
     """The text without a leading byte-order mark."""
-    return F.regexp_replace(text, r"\A" + BOM, "")
+    return F.when(text.startswith(BOM), F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
 def split_tokens(body: Column) -> Column:
@@ -55,10 +55,11 @@ def _unquote(t: Column) -> Column:
     closed = F.concat(F.replace(F.regexp_extract(t, _CLOSED_PARTS, 1), F.lit('""'), F.lit('"')),
                       F.regexp_extract(t, _CLOSED_PARTS, 2))
     open_ = F.replace(F.substring(t, 2, 1 << 30), F.lit('""'), F.lit('"'))
-    return (F.when(t.startswith('"') & t.rlike(_CLOSED), closed)
-            .when(t.startswith('"'), open_)
-            .when(t == "", F.lit(None).cast("string"))
-            .otherwise(t))
+    # Most quoted fields hold no further quote, and need no regular expression.
+    plain = F.locate('"', t, 2) == F.length(t)
+    quoted = (F.when(plain & (F.length(t) > 1), F.substring(t, F.lit(2), F.length(t) - 2))
+              .when(t.rlike(_CLOSED), closed).otherwise(open_))
+    return F.when(t.startswith('"'), quoted).when(t != "", t)
 
 
 def field_values(tokens: Column) -> Column:
@@ -69,7 +70,8 @@ def field_values(tokens: Column) -> Column:
 
 def has_unterminated_quote(tokens: Column) -> Column:
     """True when a quoted field never closes (it is always the last token)."""
-    return F.exists(tokens, lambda t: t.startswith('"') & ~t.rlike(_CLOSED))
+    last = F.element_at(tokens, -1)
+    return last.startswith('"') & ~last.rlike(_CLOSED)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -85,34 +87,39 @@ def _lower_names(fields: Column) -> Column:
     return F.transform(fields, lambda f: F.lower(strip_bom(F.coalesce(f, F.lit("")))))
 
 
+def places_of(header: Column, names: Sequence[str] = rules.CLAIM_FIELDS) -> Column:
+    """Position of each claim field in a header (case ignored), 0 when it lacks it."""
+    return F.array(*[F.array_position(header, F.lit(name.lower())).cast("int") for name in names])
+
+
 def classify_lines(lines: DataFrame, n_fields: int = len(rules.CLAIM_FIELDS)) -> DataFrame:
-    """Every line after each file's line 1, with its file's header names and
-    `reason`: NULL when the line is ingested, else the first of 'empty',
+    """Every line after each file's line 1, with its file's header names, the
+    `places` of the claim fields among them (found once per file) and `reason`: NULL when the line is ingested, else the first of 'empty',
     'header', 'unterminated_quote', 'field_count' that applies."""
     names = _lower_names(field_values(split_tokens(strip_bom(strip_line_end(F.col("line"))))))
-    headers = lines.filter(F.col("line_no") == 1).select("source_file", names.alias("header"))
+    headers = (lines.filter(F.col("line_no") == 1).select("source_file", names.alias("header"))
+               .withColumn("places", places_of(F.col("header"))))
     # Raw lines are joined and parsed afterwards, so a shuffle moves each text once.
     data = parse_lines(lines.filter(F.col("line_no") > 1).join(headers, "source_file", "left"))
+    # Claims differ from the header in the first field, which spares them the others.
+    first = [F.element_at(names, 1) for names in (_lower_names(F.slice("fields", 1, 1)), F.col("header"))]
+    repeats_header = (first[0] == first[1]) & (_lower_names(F.col("fields")) == F.col("header"))
     reason = (F.when(F.col("body") == "", F.lit("empty"))
-              .when(_lower_names(F.col("fields")) == F.col("header"), F.lit("header"))
+              .when(repeats_header, F.lit("header"))
               .when(has_unterminated_quote(F.col("tokens")), F.lit("unterminated_quote"))
               .when(F.size("fields") != n_fields, F.lit("field_count")))
     return data.withColumn("reason", reason)
 
 
-def map_by_header(fields: Column, header: Column, names: Sequence[str] = rules.CLAIM_FIELDS) -> list[Column]:
-    """One column per claim field, taken from the position its name has in
-    the file's header (case ignored); NULL when the header lacks it."""
-    out = []
-    for name in names:
-        pos = F.array_position(header, F.lit(name.lower())).cast("int")
-        out.append(F.when(pos > 0, F.element_at(fields, pos)).alias(name))
-    return out
+def map_by_header(fields: Column, places: Column, names: Sequence[str] = rules.CLAIM_FIELDS) -> list[Column]:
+    """One column per claim field, taken from its place in the file's header
+    (see `places_of`); NULL when the header lacks it."""
+    return [F.when(places[i] > 0, F.get(fields, places[i] - 1)).alias(name) for i, name in enumerate(names)]
 
 
 def _accepted(classified: DataFrame) -> DataFrame:
     return (classified.filter(F.col("reason").isNull())
-            .select("source_file", "line_no", "loaded_at", *map_by_header(F.col("fields"), F.col("header"))))
+            .select("source_file", "line_no", "loaded_at", *map_by_header(F.col("fields"), F.col("places"))))
 
 
 def _refused(classified: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimkit import jobs
 from claimkit.functions import rules
@@ -98,3 +99,16 @@ def test_lines_are_parsed_after_they_are_shuffled(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     join = plan.index("Join")
     assert "tokens" not in plan[join:] and "fields" not in plan[join:]
+
+
+def test_headers_are_searched_once_per_file(spark, small_dir, tmp_path):
+    broker_csv.classify_lines(tables.read_claim_feed_lines(spark, small_dir)).write.parquet(f"{tmp_path}/classified")
+    claims = broker_csv._accepted(spark.read.parquet(f"{tmp_path}/classified"))
+    assert "array_position" not in claims._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_quoted_fields_keep_their_text(spark):
+    # Made-up fields: plain, empty, with doubled quotes, with text after the quote, unclosed.
+    texts = {'"a,b"': "a,b", '""': "", '"a""b"': 'a"b', '""""': '"', '"a"b""': 'ab""', '"': "", '"a""': 'a"', "": None, 'a"b"': 'a"b"'}
+    df = spark.createDataFrame([(list(texts),)], "tokens array<string>")
+    assert df.select(broker_csv.field_values(F.col("tokens"))).first()[0] == list(texts.values())

@@ -129,3 +129,14 @@ def test_status_periods_shuffle_counts_once(spark, small_dir):
     periods = versions.status_periods(layers.first_loads(jobs.raw_claims(spark, small_dir)).localCheckpoint())
     plan = periods._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_only_claims_sharing_customer_and_amount_are_compared(spark):
+    # Made-up claims: the first two share customer and amount, the others share one of them or neither.
+    rows = [("C1", "10", "A"), ("C1", "10", None), ("C1", "11", "B"), ("C2", "10", "C"), ("C2", "10", "C")]
+    claims = (spark.createDataFrame(rows, "Customer_ID string, Claim_Amount string, Claim_ID string")
+              .withColumn("Claim_Amount", F.col("Claim_Amount").cast("decimal(18,2)"))
+              .withColumn("Claim_Date", F.lit("2024-01-01").cast("date")))
+    possible = verification.possible_doubles(claims)
+    assert {(r.Customer_ID, r.Claim_ID) for r in possible.collect()} == {("C1", "A"), ("C1", None)}
+    assert bag(verification.double_claims(possible).collect()) == bag(verification.double_claims(claims).collect())
