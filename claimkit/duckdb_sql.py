@@ -575,8 +575,8 @@ FINAL_CLAIMS_FORECAST_SQL = (
     "coalesce(sum(new_amount) FILTER (WHERE dev_month <= k + 1)::DOUBLE / nullif(sum(new_amount) FILTER (WHERE dev_month <= k), 0)::DOUBLE, 1) AS ga "
     "FROM k JOIN c ON age_months > k GROUP BY k) "
     "SELECT claim_month, age_months, sum(new_claims) AS claims_to_date, CAST(sum(new_amount) AS DECIMAL(28,2)) AS amount_to_date, "
-    "sum(new_claims) * coalesce((SELECT product(gc) FROM g WHERE k >= age_months), 1) AS expected_claims, "
-    "sum(new_amount)::DOUBLE * coalesce((SELECT product(ga) FROM g WHERE k >= age_months), 1) AS expected_amount "
+    "sum(new_claims) * coalesce((SELECT product(gc ORDER BY k DESC) FROM g WHERE k >= age_months), 1) AS expected_claims, "
+    "sum(new_amount)::DOUBLE * coalesce((SELECT product(ga ORDER BY k DESC) FROM g WHERE k >= age_months), 1) AS expected_amount "
     "FROM c GROUP BY claim_month, age_months")
 
 # Verification's work list; double claims are read from the table `claims` of
